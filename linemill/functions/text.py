@@ -52,13 +52,27 @@ def hour_start(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def epoch_millis(ts: Column | str) -> Column:
-    """Milliseconds since 1970-01-01 of a zone-less wall-clock timestamp, truncated.
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less wall-clock timestamp.
 
     Computed from calendar fields, independent of the session time zone.
     """
     t = _col(ts)
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
-    millis_of_day = (F.hour(t).cast("bigint") * 3600000 + F.minute(t).cast("bigint") * 60000
-                     + F.floor(F.date_part(F.lit("SECOND"), t) * 1000).cast("bigint"))
-    return days * 86400000 + millis_of_day
+    micros_of_day = (F.hour(t).cast("bigint") * 3600000000 + F.minute(t).cast("bigint") * 60000000
+                     + (F.date_part(F.lit("SECOND"), t) * 1000000).cast("bigint"))
+    return days * 86400000000 + micros_of_day
+
+
+def epoch_millis(ts: Column | str) -> Column:
+    """Milliseconds since 1970-01-01 of a zone-less timestamp, truncated."""
+    return F.floor(epoch_micros(ts) / 1000).cast("bigint")
+
+
+def event_time(ts: Column | str) -> Column:
+    """The instant (TIMESTAMP) of a zone-less UTC wall-clock timestamp.
+
+    Watermarks need an instant; this reads the wall clock as UTC whatever
+    the session time zone is.
+    """
+    return F.timestamp_micros(epoch_micros(ts))

@@ -193,53 +193,72 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
         (F.col("l." + lpos_col) + F.coalesce(F.col("r.offset"), F.lit(0))).alias(pos))
 
 
+def _segments(batches: Iterator, keys: Sequence[str]) -> Iterator:
+    """Split Arrow batches into runs of equal key: ``(key_tuple, pandas slice)``."""
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        starts = _run_starts(pdf, keys, None)
+        cut = list(starts.nonzero()[0]) + [len(pdf)]
+        for a, b in zip(cut[:-1], cut[1:]):
+            key = tuple(_plain(pdf[k].iloc[a]) for k in keys)
+            yield key, pdf.iloc[a:b]
+
+
+def _plain(v):
+    """A hashable, comparable Python value (nulls become None)."""
+    if _isnull(v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def stream_groups(batches: Iterator, keys: Sequence[str], consumer, names: Sequence[str],
+                  batch_rows: int = 10000) -> Iterator:
+    """Feed each contiguous group of sorted batches to ``consumer(key, chunks)``.
+
+    ``chunks`` lazily pulls the group's slices from the input, so a group
+    larger than memory streams through; a group split across batches is
+    seen as one.  The consumer yields tuples or pandas DataFrames; output
+    is re-batched into DataFrames of about ``batch_rows`` rows.
+    """
+    import itertools
+
+    import pandas as pd
+
+    buf: list = []
+    for key, segs in itertools.groupby(_segments(batches, keys), key=lambda s: s[0]):
+        for item in consumer(key, (seg for _, seg in segs)) or ():
+            if isinstance(item, pd.DataFrame):
+                if buf:
+                    yield pd.DataFrame(buf, columns=list(names))
+                    buf = []
+                yield item[list(names)]
+            else:
+                buf.append(tuple(item))
+                if len(buf) >= batch_rows:
+                    yield pd.DataFrame(buf, columns=list(names))
+                    buf = []
+    if buf:
+        yield pd.DataFrame(buf, columns=list(names))
+
+
 def map_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       consumer: Callable[[tuple, Iterator], Iterable], schema,
                       num_partitions: int | None = None) -> DataFrame:
-    """Call ``consumer(key, rows)`` once per group with its rows in ``order``.
+    """Call ``consumer(key, chunks)`` once per group with its rows in ``order``.
 
-    ``rows`` is an iterator of pandas DataFrames (Arrow batches) holding
-    the group's rows in order; the consumer yields output tuples or pandas
-    DataFrames matching ``schema``.  Groups arrive contiguously because of
-    ``sorted_groups``; a large group is streamed batch by batch and is
+    ``chunks`` is an iterator of pandas DataFrames holding the group's rows
+    in order; the consumer yields output tuples or pandas DataFrames
+    matching ``schema``.  Groups arrive contiguously because of
+    ``sorted_groups``; a large group is streamed slice by slice and is
     never materialised whole.
     """
-    import pandas as pd
-
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     names = out_schema.fieldNames()
     keys = list(keys)
 
     def run(batches: Iterator) -> Iterator:
-        pending: list = []
-        current = None
-
-        def flush(key, chunks):
-            rows = consumer(key, iter(chunks))
-            buf = []
-            for item in rows or ():
-                if isinstance(item, pd.DataFrame):
-                    yield item[names]
-                else:
-                    buf.append(tuple(item))
-            if buf:
-                yield pd.DataFrame(buf, columns=names)
-
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            starts = _run_starts(pdf, keys, current)
-            cut = list(starts.nonzero()[0]) + [len(pdf)]
-            if cut[0] != 0:
-                pending.append(pdf.iloc[: cut[0]])
-            for a, b in zip(cut[:-1], cut[1:]):
-                if pending:
-                    yield from flush(current, pending)
-                pending = [pdf.iloc[a:b]]
-                current = tuple(pdf[k].iloc[a] for k in keys)
-            current = tuple(pdf[k].iloc[-1] for k in keys)
-        if pending:
-            yield from flush(current, pending)
+        yield from stream_groups(batches, keys, consumer, names)
 
     grouped = sorted_groups(df, keys, order, num_partitions)
     return grouped.mapInPandas(run, out_schema)

@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, or None when unset."""
+    """The session's shared checkpoint folder, or None when unset.
+
+    A local-mode session without one gets a fresh folder on its own disk;
+    a cluster session must name a shared folder.
+    """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
@@ -23,6 +27,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: its own disk is the shared file system.
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="linemill-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
     return None
 
 
