@@ -22,6 +22,7 @@ from linemill.plans.jobs import (
     write_records_by_band as write_banded,
     write_word_count,
 )
+from linemill.plans.record_queries import _PARSED
 from linemill.plans.text_queries import SHARED_LOG
 from linemill.session import new_work_dir
 from linemill.sinks.text import OutputOverlapError
@@ -50,6 +51,12 @@ def rerun_overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_key_value_output(spark, out, "word", "cnt")
 
 
+WRITE_RECORDS_BY_BAND_SQL = f"""
+WITH {_PARSED}
+SELECT band, name, age, sex, score FROM banded
+"""
+
+
 def write_records_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid records written one folder per age band, read back."""
     out = new_work_dir(spark, "bands") + "/records"

@@ -273,8 +273,3 @@ def score_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score file: lines, valid, invalid and positive-scoring lines."""
     return sc.score_file_quality(_lines(spark, data_dir))
 
-
-WRITE_RECORDS_BY_BAND_SQL = f"""
-WITH {_PARSED}
-SELECT band, name, age, sex, score FROM banded
-"""
