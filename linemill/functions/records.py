@@ -36,10 +36,27 @@ def split_fields(line: Column | str, sep: str = FIELD_SEPARATOR) -> Column:
 
 
 def field(fields: Column, position: int) -> Column:
-    """Field at 1-based ``position``; null when the record is shorter."""
+    """Field at 1-based ``position`` of a split array; null when the record is shorter."""
     return F.get(fields, position - 1)
 
 
+def separator_count(line: Column | str, sep: str = FIELD_SEPARATOR) -> Column:
+    """Number of separators in the line (fields minus one), without splitting."""
+    c = _col(line)
+    return F.length(c) - F.length(F.replace(c, F.lit(sep), F.lit("")))
+
+
+def field_of(line: Column | str, position: int, sep: str = FIELD_SEPARATOR) -> Column:
+    """Field at 1-based ``position`` read in place, null when the line is shorter.
+
+    Two ``substring_index`` calls cut the field out of the line without
+    building an array of all fields, which keeps per-row parsing cheap.
+    """
+    c = _col(line)
+    value = F.substring_index(F.substring_index(c, sep, position), sep, -1)
+    return F.when(separator_count(c, sep) >= position - 1, value)
+
+
 def strict_int(text: Column | str) -> Column:
     """Parse a 32-bit integer strictly, null for anything else.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.records import field, split_fields, strict_int
+from linemill.functions.records import field_of, separator_count, strict_int
 
 RECORD_SCHEMA = "name STRING, age INT, sex STRING, score INT"
 
@@ -21,20 +21,23 @@ BAD_INTEGER = "bad_integer"
 
 
 def parse_record_fields(line: str = "line") -> dict:
-    """Columns derived from a raw line: fields, typed values, validity, reason."""
-    fields = split_fields(line)
-    n_fields = F.size(fields)
-    age = strict_int(field(fields, 2))
-    score = strict_int(field(fields, 4))
+    """Columns derived from a raw line: field count, typed values, validity, reason.
+
+    Fields are cut out of the line in place (``field_of``) rather than
+    through a split array, so the validity filter and the projection stay
+    cheap even though the optimizer evaluates them separately.
+    """
+    n_fields = separator_count(line) + 1
+    age = strict_int(field_of(line, 2))
+    score = strict_int(field_of(line, 4))
     valid = (n_fields >= 4) & age.isNotNull() & score.isNotNull()
     reason = (F.when(n_fields < 4, F.lit(MISSING_FIELD))
                .when(age.isNull() | score.isNull(), F.lit(BAD_INTEGER)))
     return {
-        "fields": fields,
         "n_fields": n_fields,
-        "name": field(fields, 1),
+        "name": field_of(line, 1),
         "age": age,
-        "sex": field(fields, 3),
+        "sex": field_of(line, 3),
         "score": score,
         "valid": valid,
         "reason": reason,
