@@ -8,6 +8,8 @@ read.  Repeated identical cells never add rows.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,12 +61,32 @@ def lookup_rows(requests: DataFrame, cells: DataFrame, request_id: str = "reques
 
 def missing_keys(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
                  key: str = "row_key") -> DataFrame:
-    """Requests whose key is null or names no row of the cell table."""
-    present = cells.select("row_key").distinct()
+    """Requests whose key is null or names no row of the cell table.
+
+    Only the requested keys are looked for in the cell table (a semi join
+    first), so the distinct step runs over matching cells, not the whole
+    table.
+    """
     req = requests.select(request_id, F.col(key).alias("row_key"))
+    wanted = req.where(F.col("row_key").isNotNull()).select("row_key").distinct()
+    present = cells.select("row_key").join(wanted, "row_key", "left_semi").distinct()
     return req.join(present, "row_key", "left_anti").select(request_id, "row_key")
 
 
+def write_cell_table(cells: DataFrame, path: str, keys: Sequence[str] = COLUMN_KEY,
+                     num_partitions: int | None = None) -> None:
+    """Write cells as a Parquet table clustered by key.
+
+    Rows are range-partitioned and sorted by ``keys``, so every file and
+    row group covers a narrow key range: an equality lookup on
+    ``row_key`` skips almost all row groups by their min/max statistics.
+    """
+    n = num_partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(k) for k in keys]
+    (cells.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+     .write.mode("errorifexists").parquet(path))
+
+
 def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requested_at",
                       request_id: str = "request_id", key: str = "row_key") -> DataFrame:
     """Point-in-time lookup: each request sees its row as of its own time.

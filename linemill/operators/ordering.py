@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from linemill.session import require_checkpoint_dir
 
 
+
 def _sort_exprs(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -132,16 +133,21 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     """Add ``pos``: the 1-based position of each row within its group in ``order``.
 
     Rows equal in all group and order columns get distinct, interchangeable
-    positions.  Skew-safe: one shuffle (a range exchange on group + order),
-    one Arrow-batched pass that numbers rows within each task, and a
-    summary of at most one row per task broadcast back as offsets - its
-    size is bounded by the number of tasks, not by the data.
-
-    The numbered rows are checkpointed to the session's checkpoint folder
-    so that the summary and the final pass see the same task layout.
+    positions.  Skew-safe and single-shuffle:
+
+    1. one range exchange on (group, order, row hash) with an explicit
+       partition count - adaptive execution never coalesces such an
+       exchange, so partition ids are stable;
+    2. an Arrow-batched pass numbers the rows of each group within each
+       task;
+    3. an aggregate over the same numbered rows - Spark reuses the one
+       exchange for both uses, so both see the same range bounds -
+       summarises each task by its first group, last group and the size
+       of the last group: at most one row per task;
+    4. a window over that summary gives the offset of each slice inside
+       its group, broadcast back (its size is bounded by the task count).
     """
     spark = df.sparkSession
-    require_checkpoint_dir(spark)
     # A hash of the whole row ends the range key: rows tied on group and
     # order then spread over several tasks instead of one.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
@@ -155,19 +161,26 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
         T.StructField(lpos_col, T.LongType(), False),
     ])
     local = ranged.mapInPandas(_local_positions(list(groups), pid_col, lpos_col), schema)
-    local = local.checkpoint(eager=True)
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both uses of ``local`` below must read one and the same range
+        # exchange (range bounds are sampled per exchange).  Without exchange
+        # reuse, pin the numbered rows in the shared checkpoint folder.
+        require_checkpoint_dir(spark)
+        local = local.checkpoint(eager=True)
 
-    # Per task: its first group, its last group and how many rows of the
-    # last group it holds (the largest local position of that group).  At
-    # most one row per task, so the summary is bounded by the task count.
     gkey = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_"))
-    per_task = local.groupBy(pid_col).agg(
-        F.min(gkey).alias("first_g"),
-        F.max(F.struct(gkey.alias("g"), F.col(lpos_col).alias("n"))).alias("last"),
+    # Per task: its first group, its last group and how many of its rows
+    # belong to the last group.  Counting per (task, group) is combined
+    # inside each task before its tiny shuffle.
+    per_group = local.groupBy(pid_col, gkey.alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    per_task = per_group.groupBy(pid_col).agg(
+        F.min("g").alias("first_g"),
+        F.max(F.struct(F.col("g"), F.col("n"))).alias("last"),
     ).select(pid_col, "first_g", F.col("last.g").alias("last_g"), F.col("last.n").alias("last_n"))
     # Rows of a task's first group that precede it sit in the maximal run of
     # immediately preceding tasks whose last group is that group (sorted
     # order forces every task inside that run to hold only that group).
+    # The windows below run over at most one row per task.
     w = Window.orderBy(pid_col)
     chain = per_task.withColumn(
         "seg_break",
@@ -179,18 +192,17 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     chain = chain.withColumn("prev_last_g", F.lag("last_g").over(w)).withColumn(
         "prev_cum", F.lag("cum").over(w))
     offsets = chain.where(F.col("prev_last_g").eqNullSafe(F.col("first_g"))).select(
-        pid_col, F.col("first_g").alias("__g"), F.col("prev_cum").cast("bigint").alias("offset"))
+        F.col(pid_col).alias("__opid"), F.col("first_g").alias("__og"),
+        F.col("prev_cum").cast("bigint").alias("__offset"))
 
-    left = local.withColumn("__g", gkey).alias("l")
-    right = F.broadcast(offsets.withColumnRenamed(pid_col, "__opid")).alias("r")
-    joined = left.join(
-        right,
-        (F.col("l." + pid_col) == F.col("r.__opid")) & F.col("l.__g").eqNullSafe(F.col("r.__g")),
+    joined = local.withColumn("__g", gkey).join(
+        F.broadcast(offsets),
+        (F.col(pid_col) == F.col("__opid")) & F.col("__g").eqNullSafe(F.col("__og")),
         "left")
     names = [f.name for f in df.schema.fields]
     return joined.select(
-        *[F.col("l." + c) for c in names],
-        (F.col("l." + lpos_col) + F.coalesce(F.col("r.offset"), F.lit(0))).alias(pos))
+        *[F.col(c) for c in names],
+        (F.col(lpos_col) + F.coalesce(F.col("__offset"), F.lit(0))).alias(pos))
 
 
 def _segments(batches: Iterator, keys: Sequence[str]) -> Iterator:

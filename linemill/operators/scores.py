@@ -78,6 +78,13 @@ def sum_score_by_name(records: DataFrame) -> DataFrame:
     )
 
 
+def sum_scores_by(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """64-bit score totals per arbitrary key columns."""
+    from linemill.operators.wordcount import sum_by_key
+
+    return sum_by_key(records, keys, "score")
+
+
 def band_sex_summary(records: DataFrame) -> DataFrame:
     """Per (age band, sex): count, 64-bit total, min, max and positive count."""
     return with_band(records).groupBy("band", "sex").agg(

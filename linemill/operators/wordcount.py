@@ -9,6 +9,8 @@ one row per occurrence.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def token_rows(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = (),
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(position), word)
 
 
+def sum_by_key(df: DataFrame, keys: Sequence[str] | str, value: str,
+               total: str = "total") -> DataFrame:
+    """64-bit sum of ``value`` per key; partial sums are combined map-side.
+
+    Integers are widened to bigint before summing, so totals never wrap.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(total))
+
+
 def word_count(lines: DataFrame, text: str = "line", by: tuple[str, ...] = (),
                word: str = "word", count: str = "cnt",
                normalize=None) -> DataFrame:

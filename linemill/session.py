@@ -51,3 +51,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint folder for one run."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/linemill-{purpose}-{uuid.uuid4().hex}"
+
+
+# Settings these jobs are designed for.  Adaptive execution re-plans
+# joins and partition counts from runtime sizes and splits skewed join
+# partitions; the RocksDB state store keeps large streaming state
+# (running word counts) off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.exchange.reuse": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended_conf(builder):
+    """Add ``RECOMMENDED_CONF`` to a ``SparkSession.Builder`` and return it."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder

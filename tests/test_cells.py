@@ -81,3 +81,20 @@ def test_stats_and_width(spark):
     width = {r["row_key"]: tuple(r)[1:] for r in co.row_width(_cells(spark)).collect()}
     assert width["blog3"] == (3, 5, 2, 5)
     assert co.dedupe_cells(_cells(spark)).count() == len(CELLS) - 1
+
+
+def test_written_cell_table_is_clustered_by_key(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    rows = [(f"r{i % 50:02d}", "f", f"q{i % 7}", i, str(i)) for i in range(2000)]
+    path = os.path.join(scratch_dir, "cells")
+    co.write_cell_table(spark.createDataFrame(rows, SCHEMA), path, num_partitions=4)
+    back = spark.read.parquet(path)
+    assert back.count() == len(rows)
+    ranges = (back.groupBy(F.input_file_name().alias("f"))
+              .agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
+              .orderBy("lo").collect())
+    assert len(ranges) > 1
+    assert all(a["hi"] <= b["lo"] for a, b in zip(ranges, ranges[1:]))

@@ -60,3 +60,22 @@ def test_secondary_sort_delivers_groups_contiguously_in_order(spark):
     got = {r["k"]: (r["n"], r["ordered"]) for r in out.collect()}
     want = {k: sum(1 for kk, _ in rows if kk == k) for k in "pqr"}
     assert got == {k: (n, True) for k, n in want.items()}
+
+
+def test_positions_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 5000).select(F.lit("hot").alias("g"), (F.col("id") % 13).alias("s"))
+        got = positions_within_groups(df, ["g"], [F.col("s")], num_partitions=8)
+        assert sorted(r["pos"] for r in got.select("pos").collect()) == list(range(1, 5001))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_sort_by_key_is_byte_order(spark):
+    from linemill.operators.ordering import sort_by_key
+
+    words = ["b", "a", "Z", "é", "e", "aa", ""]
+    df = spark.createDataFrame([(w,) for w in words], "w STRING").repartition(3)
+    got = [r["w"] for r in sort_by_key(df, "w").collect()]
+    assert got == sorted(words, key=lambda w: w.encode("utf-8"))

@@ -152,3 +152,11 @@ def test_banded_files_hold_one_band_sorted_by_sex(spark, scratch_dir):
         assert band_sexes == sorted(band_sexes)
         total += len(band_sexes)
     assert total == len(rows)
+
+
+def test_sum_by_key_widens_to_64_bit(spark):
+    from linemill.operators.wordcount import sum_by_key
+
+    df = spark.createDataFrame([("k", 2147483647), ("k", 1), ("j", -3)], "key STRING, value INT")
+    got = {r["key"]: r["total"] for r in sum_by_key(df, "key", "value").collect()}
+    assert got == {"k": 2147483648, "j": -3}
