@@ -108,7 +108,7 @@ def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requeste
     events = probes.select(
         *COLUMN_KEY, F.col("__t").alias("__ts"), F.lit(1).alias("__kind"), request_id,
         F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"),
-    ).unionByName(versions.dropDuplicates(list(COLUMN_KEY) + ["version"]).select(
+    ).unionByName(dedupe_cells(versions).select(
         *COLUMN_KEY, F.col("version").alias("__ts"), F.lit(0).alias("__kind"),
         F.lit(None).cast("bigint").alias(request_id), "version", "value",
     ))
@@ -124,8 +124,13 @@ def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requeste
 
 
 def dedupe_cells(cells: DataFrame) -> DataFrame:
-    """One row per (row_key, family, qualifier, version); copies are identical."""
-    return cells.dropDuplicates(list(COLUMN_KEY) + ["version"])
+    """One row per (row_key, family, qualifier, version).
+
+    Copies of a cell version are identical, so a ``distinct`` over the
+    cell columns keeps one per key; it plans as a hash aggregation that
+    drops copies inside each task before the shuffle.
+    """
+    return cells.select(*COLUMN_KEY, "version", "value").distinct()
 
 
 def cell_version_stats(cells: DataFrame) -> DataFrame:

@@ -63,10 +63,12 @@ def dedup_deliveries(lines: DataFrame, identity: tuple[str, ...] = ("file_path",
                      text: str = "line") -> DataFrame:
     """Keep one copy of each line identified by ``identity`` columns.
 
-    Copies are identical, so any copy may be kept.  The aggregation drops
-    copies within each task before the shuffle.
+    Copies of a line are identical, so de-duplicating the (identity, text)
+    rows keeps exactly one per identity; as a plain ``distinct`` it is a
+    hash aggregation that drops copies inside each task before the
+    shuffle.
     """
-    return lines.groupBy(*identity).agg(F.first(text).alias(text))
+    return lines.select(*identity, text).distinct()
 
 
 def hourly_word_count(lines: DataFrame, ts: str = "ingest_ts", text: str = "line",

@@ -232,7 +232,8 @@ SELECT band, sex, CAST(rank AS INTEGER) AS rank, name, age, score FROM (
 
 def top_three_scorers_per_band_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three best records per (band, sex); a repeated line counts once."""
-    lines = _lines(spark, data_dir).dropDuplicates(list(_KEEP))
+    # Copies of a line are identical: distinct keeps one per (file, offset).
+    lines = _lines(spark, data_dir).select(*_KEEP, "line").distinct()
     return sc.top_scorers(valid_records(lines), n=3, rank="rank")
 
 
