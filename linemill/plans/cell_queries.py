@@ -169,3 +169,29 @@ def tag_term_counts_case_folded(spark: SparkSession, data_dir: str) -> DataFrame
         SELECT to_lower(term) AS term_lower, count(*) AS n, count(DISTINCT row_key) AS n_rows
         FROM tag_terms WHERE term IS NOT NULL
         GROUP BY to_lower(term)""")
+
+
+# Share of all stored cells above which a row key counts as hot.
+HOT_ROW_SHARE = 0.01
+
+HOT_ROW_KEYS_SQL = f"""
+SELECT row_key, count(*) AS n_cells, count(*) / (SELECT count(*) FROM blog_cells) AS share
+FROM blog_cells GROUP BY row_key
+HAVING count(*) > {HOT_ROW_SHARE} * (SELECT count(*) FROM blog_cells)
+"""
+
+
+def hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row keys holding more than 1% of all stored cells, with their share.
+
+    These are the keys worth salting in lookups and joins.  The total comes
+    from the same per-key partial counts, so the table is scanned once.
+    """
+    from pyspark.sql import Window
+
+    per_key = _cells(spark, data_dir).groupBy("row_key").agg(F.count(F.lit(1)).alias("n_cells"))
+    # Rows of ``per_key`` are few next to the cells; its total is a window
+    # over the aggregate, not a second scan.
+    total = F.sum("n_cells").over(Window.partitionBy())
+    shares = per_key.select("row_key", "n_cells", (F.col("n_cells") / total).alias("share"))
+    return shares.where(F.col("share") > HOT_ROW_SHARE)

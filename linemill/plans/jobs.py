@@ -87,6 +87,23 @@ def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = Non
     return output
 
 
+def top_scorer_lines_job(lines: DataFrame, output: str, inputs: Sequence[str] = (),
+                         quarantine: str | None = None, strict: bool = False) -> str:
+    """Top-scorer job over a table of raw lines (``file_path, byte_offset, line``).
+
+    Like ``top_scorer_job``, but the quarantine also records each bad
+    line's byte offset, which a line table carries and plain text files
+    do not.
+    """
+    check_no_overlap(lines.sparkSession, output, inputs)
+    keep = ("file_path", "byte_offset")
+    if quarantine is not None and not strict:
+        check_no_overlap(lines.sparkSession, quarantine, inputs)
+        invalid_records(lines, keep=keep).write.mode("overwrite").parquet(quarantine)
+    write_top_scorers(valid_records(lines, strict=strict, keep=keep), output, inputs)
+    return output
+
+
 def write_records_by_band(records: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
     """Write every record into one folder per age band, each file sorted by sex.
 

@@ -274,3 +274,18 @@ def score_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score file: lines, valid, invalid and positive-scoring lines."""
     return sc.score_file_quality(_lines(spark, data_dir))
 
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_PARSED}
+SELECT file_path, CASE WHEN n_fields < 4 THEN 'missing_field' ELSE 'bad_integer' END AS reason,
+       count(*) AS n_lines
+FROM parsed WHERE NOT (n_fields >= 4 AND age IS NOT NULL AND score IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score file and failure reason, how many lines the parser sets aside."""
+    bad = invalid_records(_lines(spark, data_dir), keep=("file_path",))
+    return bad.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

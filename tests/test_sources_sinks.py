@@ -160,3 +160,17 @@ def test_sum_by_key_widens_to_64_bit(spark):
     df = spark.createDataFrame([("k", 2147483647), ("k", 1), ("j", -3)], "key STRING, value INT")
     got = {r["key"]: r["total"] for r in sum_by_key(df, "key", "value").collect()}
     assert got == {"k": 2147483648, "j": -3}
+
+
+def test_line_table_job_quarantines_with_offsets(spark, scratch_dir):
+    from linemill.plans.jobs import read_report_output, top_scorer_lines_job
+
+    lines = spark.createDataFrame(
+        [("/s.csv", 0, "a,30,f,5"), ("/s.csv", 9, "a, 5,f,7"), ("/s.csv", 18, "b,70,m,8")],
+        "file_path STRING, byte_offset BIGINT, line STRING")
+    out, q = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "q")
+    top_scorer_lines_job(lines, out, quarantine=q)
+    got = sorted(tuple(r) for r in read_report_output(spark, out).collect())
+    assert got == [(1, "a", 30, "f", 5), (2, "b", 70, "m", 8)]
+    bad = [(r["file_path"], r["byte_offset"], r["reason"]) for r in spark.read.parquet(q).collect()]
+    assert bad == [("/s.csv", 9, "bad_integer")]
