@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import epoch_millis
+from linemill.operators.ordering import fill_forward_within_groups
+from linemill.operators.skew import hot_keys, salt_count, salted_join
 
 COLUMN_KEY = ("row_key", "family", "qualifier")
 
@@ -44,18 +46,25 @@ def lookup_row_as_of(cells: DataFrame, row_key: str, as_of_ms: int) -> DataFrame
 
 
 def lookup_rows(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
-                key: str = "row_key") -> DataFrame:
+                key: str = "row_key", hot_share: float = 0.01,
+                salts: int | None = None) -> DataFrame:
     """Batch lookup: for each request, the current columns of its row.
 
     The snapshot is restricted to requested keys with a semi join before it
     is aggregated, then joined to the requests.  Requests for the same key
-    each get the full set; null or unknown keys get nothing.  A hot key is
-    split by adaptive skew-join handling of the final equi-join.
+    each get the full set; null or unknown keys get nothing.  Keys asked
+    for by more than ``hot_share`` of the requests are salted: their
+    requests spread over ``salts`` buckets and only their snapshot rows
+    are repeated, so one hot key's answers are produced by many tasks.
+    (Finding the hot keys runs one small aggregation when the plan is
+    built.)
     """
-    wanted = requests.where(F.col(key).isNotNull()).select(F.col(key).alias("row_key")).distinct()
-    snapshot = latest_cells(cells.join(wanted, "row_key", "left_semi"))
     req = requests.where(F.col(key).isNotNull()).select(request_id, F.col(key).alias("row_key"))
-    return req.join(snapshot, "row_key").select(
+    wanted = req.select("row_key").distinct()
+    snapshot = latest_cells(cells.join(wanted, "row_key", "left_semi"))
+    hot = hot_keys(req, "row_key", hot_share)
+    n = salts or salt_count(requests.sparkSession)
+    return salted_join(req, snapshot, "row_key", [request_id], hot, n).select(
         request_id, "row_key", "family", "qualifier", "version", "value")
 
 
@@ -88,39 +97,46 @@ def write_cell_table(cells: DataFrame, path: str, keys: Sequence[str] = COLUMN_K
 
 
 def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requested_at",
-                      request_id: str = "request_id", key: str = "row_key") -> DataFrame:
+                      request_id: str = "request_id", key: str = "row_key",
+                      hot_share: float = 0.01, salts: int | None = None) -> DataFrame:
     """Point-in-time lookup: each request sees its row as of its own time.
 
-    The request time is truncated to whole epoch milliseconds.  Implemented
-    as an as-of merge rather than a range join: requests are fanned out
-    to the columns of their row (distinct columns, not versions), unioned
-    with the cell versions, and a running ``last(value)`` over each column
-    ordered by time picks the newest version at or before each request.
-    The work is proportional to (requests x columns + versions), never to
-    requests x versions.
+    The request time is truncated to whole epoch milliseconds.  This is an
+    as-of merge, not a range join:
+
+    1. each request is fanned out to the distinct columns of its row (a
+       salted join, so a hot row's requests are spread over many tasks);
+    2. these probes are unioned with the cell versions of the requested
+       rows and ordered per column by time, cells before probes at equal
+       time (a version equal to the request time is visible);
+    3. a skew-safe forward fill (``fill_forward_within_groups``) hands
+       every probe the newest version at or before it.
+
+    Work grows with (requests x columns + versions), never with
+    requests x versions, and no column's history is funnelled through a
+    single task.
     """
     req = (requests.where(F.col(key).isNotNull())
-           .select(request_id, F.col(key).alias("row_key"),
-                   epoch_millis(at).alias("__t")))
-    columns = cells.select(*COLUMN_KEY).distinct()
-    probes = req.join(columns.join(req.select("row_key").distinct(), "row_key", "left_semi"), "row_key")
-    versions = cells.join(req.select("row_key").distinct(), "row_key", "left_semi")
+           .select(request_id, F.col(key).alias("row_key"), epoch_millis(at).alias("__t")))
+    wanted = req.select("row_key").distinct()
+    versions = dedupe_cells(cells.join(wanted, "row_key", "left_semi"))
+    columns = versions.select(*COLUMN_KEY).distinct()
+    hot = hot_keys(req, "row_key", hot_share)
+    n = salts or salt_count(requests.sparkSession)
+    probes = salted_join(req, columns, "row_key", [request_id], hot, n)
     events = probes.select(
-        *COLUMN_KEY, F.col("__t").alias("__ts"), F.lit(1).alias("__kind"), request_id,
+        *COLUMN_KEY, F.col("__t").alias("__ts"), F.lit(False).alias("__cell"), request_id,
         F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"),
-    ).unionByName(dedupe_cells(versions).select(
-        *COLUMN_KEY, F.col("version").alias("__ts"), F.lit(0).alias("__kind"),
+    ).unionByName(versions.select(
+        *COLUMN_KEY, F.col("version").alias("__ts"), F.lit(True).alias("__cell"),
         F.lit(None).cast("bigint").alias(request_id), "version", "value",
     ))
-    # Cells sort before requests at the same time: a version equal to the
-    # request time is visible to it.
-    w = (Window.partitionBy(*COLUMN_KEY).orderBy("__ts", "__kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    last_cell = F.last(F.when(F.col("__kind") == 0, F.struct("version", "value")), ignorenulls=True)
-    merged = events.withColumn("__cell", last_cell.over(w))
-    return (merged.where((F.col("__kind") == 1) & F.col("__cell").isNotNull())
+    order = [F.col("__ts"), F.when(F.col("__cell"), 0).otherwise(1)]
+    filled = fill_forward_within_groups(events, list(COLUMN_KEY), order, "__cell",
+                                        ["version", "value"], prefix="__last_")
+    return (filled.where(~F.col("__cell") & F.col("__last_version").isNotNull())
             .select(request_id, "family", "qualifier",
-                    F.col("__cell.version").alias("version"), F.col("__cell.value").alias("value")))
+                    F.col("__last_version").alias("version"), F.col("__last_value").alias("value")))
 
 
 def dedupe_cells(cells: DataFrame) -> DataFrame:

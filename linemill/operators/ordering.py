@@ -274,3 +274,130 @@ def map_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     grouped = sorted_groups(df, keys, order, num_partitions)
     return grouped.mapInPandas(run, out_schema)
+
+
+def _forward_fill(keys: Sequence[str], flag: str, values: Sequence[str], pid_col: str,
+                  lpos_col: str, found_col: str, prefix: str):
+    """mapInArrow function: latest flagged row's values within each group run of a task."""
+
+    def run(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pandas as pd
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        previous = None
+        carry = None  # one-row table of the last flagged values of the open group
+        seen = 0
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            key_frame = rb.select(list(keys)).to_pandas() if keys else pd.DataFrame(index=range(n))
+            starts = _run_starts(key_frame, keys, previous)
+            run_id = np.cumsum(starts)
+            flagged = np.asarray(rb.column(flag).fill_null(False).to_numpy(zero_copy_only=False),
+                                 dtype=bool)
+            marks = np.where(flagged, np.arange(1, n + 1), 0)
+            filled = pd.Series(marks).groupby(run_id).cummax().to_numpy()
+            head = carry if carry is not None else pa.Table.from_batches(
+                [pa.RecordBatch.from_arrays(
+                    [pa.nulls(1, rb.schema.field(v).type) for v in values], names=list(values))])
+            table = pa.concat_tables([head, pa.Table.from_batches([rb.select(list(values))])])
+            use_carry = (run_id == 0) & (filled == 0) & (carry is not None)
+            idx = np.where(filled > 0, filled, np.where(use_carry, 0, -1))
+            taken = table.take(pa.array(idx, mask=idx < 0))
+            if filled[-1] > 0:
+                carry = table.slice(int(filled[-1]), 1)
+            elif run_id[-1] != 0:
+                carry = None
+            previous = tuple(_plain(key_frame[k].iloc[-1]) for k in keys)
+            cols = list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)),
+                                       pa.array(np.arange(seen, seen + n, dtype=np.int64)),
+                                       pa.array(idx >= 0)]
+            names = list(rb.schema.names) + [pid_col, lpos_col, found_col]
+            for v in values:
+                cols.append(taken.column(v).combine_chunks())
+                names.append(prefix + v)
+            seen += n
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return run
+
+
+def fill_forward_within_groups(df: DataFrame, groups: Sequence[str],
+                               order: Sequence[Column | str], flag: str,
+                               values: Sequence[str], prefix: str = "last_",
+                               num_partitions: int | None = None) -> DataFrame:
+    """For every row, the ``values`` of the latest flagged row of its group.
+
+    "Latest" is in ``order``, up to and including the row itself; rows
+    before any flagged row of their group get nulls.  This is the core of
+    an as-of join: flag the fact rows, add probe rows, fill forward.
+
+    Skew-safe like ``positions_within_groups``: one range exchange splits a
+    large group over many tasks, an Arrow pass fills forward within each
+    task, and the last flagged values of each task's final group are
+    carried into the following tasks through a summary of at most one row
+    per task (broadcast).  Output columns: the input columns plus
+    ``prefix + v`` for every value column.
+    """
+    spark = df.sparkSession
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    sort_cols = [F.col(g) for g in groups] + _sort_exprs(order) + [tiebreak]
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+
+    pid_col, lpos_col, found_col = "__pid", "__lpos", "__found"
+    fields = list(df.schema.fields) + [
+        T.StructField(pid_col, T.IntegerType(), False),
+        T.StructField(lpos_col, T.LongType(), False),
+        T.StructField(found_col, T.BooleanType(), False),
+    ] + [T.StructField(prefix + v, df.schema[v].dataType, True) for v in values]
+    local = ranged.mapInArrow(
+        _forward_fill(list(groups), flag, list(values), pid_col, lpos_col, found_col, prefix),
+        T.StructType(fields))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        require_checkpoint_dir(spark)
+        local = local.checkpoint(eager=True)
+
+    gkey = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_"))
+    filled = F.struct(*[F.col(prefix + v).alias(v) for v in values])
+    # Per task: first group, last group, and whether (and with which values)
+    # its last row found a flagged row of that group inside the task.
+    per_task = local.groupBy(pid_col).agg(
+        F.min(gkey).alias("first_g"),
+        F.max_by(F.struct(gkey.alias("g"), filled.alias("v"), F.col(found_col).alias("f")),
+                 F.col(lpos_col)).alias("last"),
+    ).select(pid_col, "first_g", F.col("last.g").alias("last_g"),
+             F.when(F.col("last.f"), F.struct(F.col("last.v").alias("v"))).alias("last_v"))
+    # The carry into task p for its first group g: the most recent found
+    # values over the run of immediately preceding tasks whose last group
+    # is g.  Windows over at most one row per task.
+    w = Window.orderBy(pid_col)
+    chain = per_task.withColumn(
+        "seg_break",
+        F.when(F.col("last_g").eqNullSafe(F.lag("last_g").over(w)), 0).otherwise(1))
+    chain = chain.withColumn(
+        "seg", F.sum("seg_break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    wseg = Window.partitionBy("seg").orderBy(pid_col).rowsBetween(Window.unboundedPreceding, 0)
+    chain = chain.withColumn("run_v", F.last("last_v", ignorenulls=True).over(wseg))
+    chain = chain.withColumn("prev_last_g", F.lag("last_g").over(w)).withColumn(
+        "prev_run_v", F.lag("run_v").over(w))
+    carries = chain.where(F.col("prev_last_g").eqNullSafe(F.col("first_g"))
+                          & F.col("prev_run_v").isNotNull()).select(
+        F.col(pid_col).alias("__cpid"), F.col("first_g").alias("__cg"),
+        F.col("prev_run_v.v").alias("__carry"))
+
+    joined = local.withColumn("__g", gkey).join(
+        F.broadcast(carries),
+        (F.col(pid_col) == F.col("__cpid")) & F.col("__g").eqNullSafe(F.col("__cg")),
+        "left")
+    # A row that found no flagged row before it inside its task takes the
+    # carry, which exists only for the first group of the task.
+    out = [F.col(c) for c in df.columns]
+    for v in values:
+        out.append(F.when(F.col(found_col), F.col(prefix + v))
+                   .otherwise(F.col("__carry." + v)).alias(prefix + v))
+    return joined.select(*out)

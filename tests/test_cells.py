@@ -98,3 +98,26 @@ def test_written_cell_table_is_clustered_by_key(spark, scratch_dir):
               .orderBy("lo").collect())
     assert len(ranges) > 1
     assert all(a["hi"] <= b["lo"] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_salting_hot_keys_keeps_results(spark):
+    from linemill.operators.skew import hot_keys
+
+    cells = spark.createDataFrame(
+        [("hot", "f", f"q{i % 30}", i, f"v{i}") for i in range(300)]
+        + [("cold", "f", "q", 1, "c")], SCHEMA)
+    req = spark.createDataFrame([(i, "hot" if i % 10 else "cold") for i in range(200)],
+                                "request_id BIGINT, row_key STRING")
+    assert hot_keys(req, "row_key", 0.2) == ["hot"]
+    plain = co.lookup_rows(req, cells, hot_share=1.0)
+    salted = co.lookup_rows(req, cells, hot_share=0.2, salts=7)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == 180 * 30 + 20
+
+
+def test_hot_key_list_is_bounded(spark):
+    from linemill.operators.skew import hot_keys
+
+    df = spark.range(0, 1000).selectExpr("CAST(id % 500 AS STRING) AS k")
+    assert len(hot_keys(df, "k", 0.01)) <= 101
+    assert hot_keys(df, "k", 0.01) == []

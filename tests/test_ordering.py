@@ -79,3 +79,37 @@ def test_sort_by_key_is_byte_order(spark):
     df = spark.createDataFrame([(w,) for w in words], "w STRING").repartition(3)
     got = [r["w"] for r in sort_by_key(df, "w").collect()]
     assert got == sorted(words, key=lambda w: w.encode("utf-8"))
+
+
+def _brute_fill(rows):
+    """rows: (g, t, flag, v); latest flagged v at or before each row, per group."""
+    out = []
+    by_g = {}
+    for r in rows:
+        by_g.setdefault(r[0], []).append(r)
+    for g, items in by_g.items():
+        items.sort(key=lambda r: (r[1], not r[2]))
+        last = None
+        found = False
+        for gg, t, flag, v in items:
+            if flag:
+                last, found = v, True
+            out.append((gg, t, flag, v, last if found else None))
+    return sorted(out, key=repr)
+
+
+def test_fill_forward_on_a_hot_group_matches_brute_force(spark):
+    from linemill.operators.ordering import fill_forward_within_groups
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(6000):
+        g = "hot" if rng.random() < 0.7 else rng.choice(["a", "b", "c"])
+        flag = rng.random() < 0.05
+        rows.append((g, i, flag, (f"v{i}" if rng.random() < 0.9 else None) if flag else None))
+    df = spark.createDataFrame(rows, "g STRING, t BIGINT, flag BOOLEAN, v STRING")
+    got = fill_forward_within_groups(df, ["g"], [F.col("t"), (~F.col("flag")).cast("int")],
+                                     "flag", ["v"], num_partitions=16)
+    got_rows = sorted(((r["g"], r["t"], r["flag"], r["v"], r["last_v"]) for r in got.collect()),
+                      key=repr)
+    assert got_rows == _brute_fill(rows)
