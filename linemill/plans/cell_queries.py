@@ -184,14 +184,13 @@ HAVING count(*) > {HOT_ROW_SHARE} * (SELECT count(*) FROM blog_cells)
 def hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row keys holding more than 1% of all stored cells, with their share.
 
-    These are the keys worth salting in lookups and joins.  The total comes
-    from the same per-key partial counts, so the table is scanned once.
+    These are the keys worth salting in lookups and joins.  The total is
+    one number (a global count, combined across tasks); the per-key counts
+    are a partial aggregation, and at most 100 keys can pass the filter.
     """
-    from pyspark.sql import Window
-
-    per_key = _cells(spark, data_dir).groupBy("row_key").agg(F.count(F.lit(1)).alias("n_cells"))
-    # Rows of ``per_key`` are few next to the cells; its total is a window
-    # over the aggregate, not a second scan.
-    total = F.sum("n_cells").over(Window.partitionBy())
-    shares = per_key.select("row_key", "n_cells", (F.col("n_cells") / total).alias("share"))
+    cells = _cells(spark, data_dir)
+    total = cells.count()
+    per_key = cells.groupBy("row_key").agg(F.count(F.lit(1)).alias("n_cells"))
+    shares = per_key.select("row_key", "n_cells",
+                            (F.col("n_cells") / F.lit(float(max(total, 1)))).alias("share"))
     return shares.where(F.col("share") > HOT_ROW_SHARE)
