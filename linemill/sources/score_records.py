@@ -20,25 +20,38 @@ MISSING_FIELD = "missing_field"
 BAD_INTEGER = "bad_integer"
 
 
+# A whole record line in one pass: at least four comma-separated fields,
+# fields 2 (age) and 4 (score) an optional sign and ASCII digits.
+RECORD_PATTERN = r"\A[^,]*,[+-]?[0-9]+,[^,]*,[+-]?[0-9]+(?:,|\z)"
+
+
 def parse_record_fields(line: str = "line") -> dict:
     """Columns derived from a raw line: field count, typed values, validity, reason.
 
-    Fields are cut out of the line in place (``field_of``) rather than
-    through a split array, so the validity filter and the projection stay
-    cheap even though the optimizer evaluates them separately.
+    Validity is one anchored pattern over the line (field count and
+    integer syntax together) followed by ``try_cast`` for the 32-bit
+    range; ``try_cast`` only ever sees digit strings, because the pattern
+    test comes first and ``AND`` short-circuits.  Fields are cut out of
+    the line in place (``substring_index``), so no array is built per row.
     """
+    c = F.col(line)
+    syntax = c.rlike(RECORD_PATTERN)
+    age = field_of(line, 2).try_cast("int")
+    score = field_of(line, 4).try_cast("int")
+    valid = syntax & age.isNotNull() & score.isNotNull()
     n_fields = separator_count(line) + 1
-    age = strict_int(field_of(line, 2))
-    score = strict_int(field_of(line, 4))
-    valid = (n_fields >= 4) & age.isNotNull() & score.isNotNull()
-    reason = (F.when(n_fields < 4, F.lit(MISSING_FIELD))
-               .when(age.isNull() | score.isNull(), F.lit(BAD_INTEGER)))
+    reason = (F.when(valid, F.lit(None).cast("string"))
+              .when(n_fields < 4, F.lit(MISSING_FIELD))
+              .otherwise(F.lit(BAD_INTEGER)))
     return {
         "n_fields": n_fields,
         "name": field_of(line, 1),
-        "age": age,
+        "age": F.when(syntax, age),
         "sex": field_of(line, 3),
-        "score": score,
+        "score": F.when(syntax, score),
+        # Casts without the pattern guard: only for rows already known valid.
+        "age_checked": age,
+        "score_checked": score,
         "valid": valid,
         "reason": reason,
     }
@@ -63,8 +76,8 @@ def valid_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] =
     p = parse_record_fields(line)
     cond = _strict_guard(p["valid"], line, list(keep)) if strict else p["valid"]
     return (lines.where(cond)
-            .select(*keep, p["name"].alias("name"), p["age"].alias("age"),
-                    p["sex"].alias("sex"), p["score"].alias("score")))
+            .select(*keep, p["name"].alias("name"), p["age_checked"].alias("age"),
+                    p["sex"].alias("sex"), p["score_checked"].alias("score")))
 
 
 def invalid_records(lines: DataFrame, line: str = "line",
