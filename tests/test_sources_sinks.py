@@ -174,3 +174,27 @@ def test_line_table_job_quarantines_with_offsets(spark, scratch_dir):
     assert got == [(1, "a", 30, "f", 5), (2, "b", 70, "m", 8)]
     bad = [(r["file_path"], r["byte_offset"], r["reason"]) for r in spark.read.parquet(q).collect()]
     assert bad == [("/s.csv", 9, "bad_integer")]
+
+
+def test_command_line_word_count(spark, scratch_dir):
+    from linemill.plans.jobs import main
+
+    src = os.path.join(scratch_dir, "in.txt")
+    _write(src, b"b a b")
+    out = os.path.join(scratch_dir, "out")
+    assert main(["wordcount", src, out]) == 0
+    assert _text(out) == b"a\t1\nb\t2\n"
+    assert main(["unknown"]) == 2
+
+
+def test_open_cells_by_table_name(spark):
+    from linemill.operators.cells import lookup_row
+    from linemill.sources.cells import open_cells
+
+    spark.createDataFrame(
+        [("blog3", "post", "title", 1, "x", "extra")],
+        "row_key STRING, family STRING, qualifier STRING, version BIGINT, value STRING, more STRING",
+    ).createOrReplaceTempView("blog")
+    cells = open_cells(spark, "blog")
+    assert cells.columns == ["row_key", "family", "qualifier", "version", "value"]
+    assert [tuple(r) for r in lookup_row(cells, "blog3").collect()] == [("blog3", "post", "title", 1, "x")]
