@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from linemill.session import require_checkpoint_dir
 
 
-
 def _sort_exprs(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -97,20 +96,27 @@ def _isnull(v) -> bool:
 
 
 def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
-    """mapInPandas function: position of each row within its group's run in this task."""
+    """mapInArrow function: position of each row within its group's run in this task.
+
+    Columns pass through as Arrow arrays (types and nulls untouched); only
+    the key columns are viewed through pandas to find where runs start.
+    """
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
+        import pandas as pd
+        import pyarrow as pa
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
         previous = None
         carry = 0
-        for pdf in batches:
-            n = len(pdf)
+        for rb in batches:
+            n = rb.num_rows
             if n == 0:
                 continue
-            starts = _run_starts(pdf, keys, previous)
+            key_frame = rb.select(list(keys)).to_pandas() if keys else pd.DataFrame(index=range(n))
+            starts = _run_starts(key_frame, keys, previous)
             idx = np.arange(n, dtype=np.int64)
             start_idx = np.maximum.accumulate(np.where(starts, idx, -1))
             lpos = idx - start_idx + 1
@@ -118,11 +124,10 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
             cont = start_idx < 0
             lpos[cont] = idx[cont] + 1 + carry
             carry = int(lpos[-1])
-            previous = tuple(pdf[k].iloc[-1] for k in keys)
-            out = pdf.copy()
-            out[pid_col] = np.int32(pid)
-            out[lpos_col] = lpos
-            yield out
+            previous = tuple(_plain(key_frame[k].iloc[-1]) for k in keys)
+            yield pa.RecordBatch.from_arrays(
+                list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)), pa.array(lpos)],
+                names=list(rb.schema.names) + [pid_col, lpos_col])
 
     return run
 
@@ -138,8 +143,7 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     1. one range exchange on (group, order, row hash) with an explicit
        partition count - adaptive execution never coalesces such an
        exchange, so partition ids are stable;
-    2. an Arrow-batched pass numbers the rows of each group within each
-       task;
+    2. an Arrow pass numbers the rows of each group within each task;
     3. an aggregate over the same numbered rows - Spark reuses the one
        exchange for both uses, so both see the same range bounds -
        summarises each task by its first group, last group and the size
@@ -160,7 +164,7 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
         T.StructField(pid_col, T.IntegerType(), False),
         T.StructField(lpos_col, T.LongType(), False),
     ])
-    local = ranged.mapInPandas(_local_positions(list(groups), pid_col, lpos_col), schema)
+    local = ranged.mapInArrow(_local_positions(list(groups), pid_col, lpos_col), schema)
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         # Both uses of ``local`` below must read one and the same range
         # exchange (range bounds are sampled per exchange).  Without exchange

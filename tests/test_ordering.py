@@ -113,3 +113,11 @@ def test_fill_forward_on_a_hot_group_matches_brute_force(spark):
     got_rows = sorted(((r["g"], r["t"], r["flag"], r["v"], r["last_v"]) for r in got.collect()),
                       key=repr)
     assert got_rows == _brute_fill(rows)
+
+
+def test_positions_keep_wide_nullable_integers(spark):
+    big = 2**62 + 1
+    df = spark.createDataFrame([("g", big, 1), ("g", None, 2), ("h", -big, 3)],
+                               "g STRING, v BIGINT, o INT")
+    got = {(r["g"], r["o"]): (r["v"], r["pos"]) for r in positions_within_groups(df, ["g"], ["o"]).collect()}
+    assert got == {("g", 1): (big, 1), ("g", 2): (None, 2), ("h", 3): (-big, 1)}
