@@ -107,7 +107,7 @@ def distinct_word_total(lines: DataFrame, text: str = "line") -> DataFrame:
         F.sum(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, 1).otherwise(0)).alias("_lines"),
     )
     return per_word.agg(
-        F.sum("_lines").cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.sum("_cnt"), F.lit(0)).cast("bigint").alias("n_tokens"),
         F.count("_word").cast("bigint").alias("n_distinct"),
     )

@@ -198,3 +198,12 @@ def test_open_cells_by_table_name(spark):
     cells = open_cells(spark, "blog")
     assert cells.columns == ["row_key", "family", "qualifier", "version", "value"]
     assert [tuple(r) for r in lookup_row(cells, "blog3").collect()] == [("blog3", "post", "title", 1, "x")]
+
+
+def test_recursive_reading_descends_into_folders(spark, scratch_dir):
+    d = os.path.join(scratch_dir, "in")
+    _write(os.path.join(d, "top.txt"), b"a")
+    _write(os.path.join(d, "sub", "deep.txt"), b"b")
+    flat = sorted(r["line"] for r in read_lines(spark, d).collect())
+    deep = sorted(r["line"] for r in read_lines(spark, d, recursive=True).collect())
+    assert flat == ["a"] and deep == ["a", "b"]
