@@ -95,7 +95,7 @@ def _isnull(v) -> bool:
         return False
 
 
-def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
+def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col: str):
     """mapInArrow function: position of each row within its group's run in this task.
 
     Columns pass through as Arrow arrays (types and nulls untouched); only
@@ -111,6 +111,7 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
         pid = TaskContext.get().partitionId()
         previous = None
         carry = 0
+        seen = 0
         for rb in batches:
             n = rb.num_rows
             if n == 0:
@@ -118,6 +119,8 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
             key_frame = rb.select(list(keys)).to_pandas() if keys else pd.DataFrame(index=range(n))
             starts = _run_starts(key_frame, keys, previous)
             idx = np.arange(n, dtype=np.int64)
+            seq = idx + seen
+            seen += n
             start_idx = np.maximum.accumulate(np.where(starts, idx, -1))
             lpos = idx - start_idx + 1
             # Rows before the first start continue the previous batch's run.
@@ -126,8 +129,9 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str):
             carry = int(lpos[-1])
             previous = tuple(_plain(key_frame[k].iloc[-1]) for k in keys)
             yield pa.RecordBatch.from_arrays(
-                list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)), pa.array(lpos)],
-                names=list(rb.schema.names) + [pid_col, lpos_col])
+                list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)), pa.array(lpos),
+                                    pa.array(seq)],
+                names=list(rb.schema.names) + [pid_col, lpos_col, seq_col])
 
     return run
 
@@ -159,12 +163,13 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
 
-    pid_col, lpos_col = "__pid", "__lpos"
+    pid_col, lpos_col, seq_col = "__pid", "__lpos", "__seq"
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField(pid_col, T.IntegerType(), False),
         T.StructField(lpos_col, T.LongType(), False),
+        T.StructField(seq_col, T.LongType(), False),
     ])
-    local = ranged.mapInArrow(_local_positions(list(groups), pid_col, lpos_col), schema)
+    local = ranged.mapInArrow(_local_positions(list(groups), pid_col, lpos_col, seq_col), schema)
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         # Both uses of ``local`` below must read one and the same range
         # exchange (range bounds are sampled per exchange).  Without exchange
@@ -174,12 +179,10 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
 
     gkey = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_"))
     # Per task: its first group, its last group and how many of its rows
-    # belong to the last group.  Counting per (task, group) is combined
-    # inside each task before its tiny shuffle.
-    per_group = local.groupBy(pid_col, gkey.alias("g")).agg(F.count(F.lit(1)).alias("n"))
-    per_task = per_group.groupBy(pid_col).agg(
-        F.min("g").alias("first_g"),
-        F.max(F.struct(F.col("g"), F.col("n"))).alias("last"),
+    # belong to the last group - the local position on the task's last row.
+    per_task = local.groupBy(pid_col).agg(
+        F.min(gkey).alias("first_g"),
+        F.max_by(F.struct(gkey.alias("g"), F.col(lpos_col).alias("n")), F.col(seq_col)).alias("last"),
     ).select(pid_col, "first_g", F.col("last.g").alias("last_g"), F.col("last.n").alias("last_n"))
     # Rows of a task's first group that precede it sit in the maximal run of
     # immediately preceding tasks whose last group is that group (sorted
