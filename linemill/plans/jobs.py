@@ -16,7 +16,7 @@ output only once the new one is complete.
 Command line::
 
     python -m linemill.plans.jobs wordcount IN [IN ...] OUT
-    python -m linemill.plans.jobs topscorer [--strict] [--quarantine Q] IN [IN ...] OUT
+    python -m linemill.plans.jobs topscorer [--strict] [--flat] [--quarantine Q] IN [IN ...] OUT
 """
 
 from __future__ import annotations
@@ -27,11 +27,17 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.records import format_report
+from linemill.functions.records import BAND_STARTS, format_report
 from linemill.operators.mapreduce import map_reduce
 from linemill.operators.scores import top_scorers, with_band
 from linemill.operators.wordcount import word_count
-from linemill.sinks.text import check_no_overlap, key_value_line, write_key_value, write_lines
+from linemill.sinks.text import (
+    check_no_overlap,
+    key_value_line,
+    write_band_files,
+    write_key_value,
+    write_lines,
+)
 from linemill.sources.score_records import invalid_records, valid_records
 from linemill.sources.text_files import read_lines
 
@@ -58,15 +64,25 @@ def word_count_job(spark: SparkSession, *args: str) -> str:
     return output
 
 
-def write_top_scorers(records: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
-    """Write the best scorer per (band, sex): one folder per band, sorted by sex."""
+def write_top_scorers(records: DataFrame, output: str, inputs: Sequence[str] = (),
+                      flat: bool = False) -> None:
+    """Write the best scorer per (band, sex), each band sorted by sex.
+
+    By default one ``band=N`` folder per band; with ``flat`` band N is the
+    single file ``part-0000N`` (the winners are one row per group, so a
+    file per band stays small).
+    """
     winners = top_scorers(records)
     line = key_value_line(F.col("name"), format_report("name", "age", "sex", "score"))
-    write_lines(winners, line, output, inputs=inputs, order=["sex"], band="band")
+    if flat:
+        write_band_files(winners, line, output, "band", len(BAND_STARTS) + 1, order=["sex"],
+                         inputs=inputs)
+    else:
+        write_lines(winners, line, output, inputs=inputs, order=["sex"], band="band")
 
 
 def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = None,
-                   strict: bool = False) -> str:
+                   strict: bool = False, flat: bool = False) -> str:
     """``top_scorer_job(spark, in1, [in2, ...], out)``; returns the output path.
 
     With ``quarantine`` invalid lines are written there with their file
@@ -83,7 +99,7 @@ def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = Non
     if quarantine is not None and not strict:
         invalid_records(lines, keep=("file_path",)).write.mode("overwrite").parquet(quarantine)
     records = valid_records(lines, strict=strict, keep=("file_path",))
-    write_top_scorers(records, output, inputs)
+    write_top_scorers(records, output, inputs, flat=flat)
     return output
 
 
@@ -185,12 +201,15 @@ def main(argv: Sequence[str]) -> int:
     strict = "--strict" in args
     if strict:
         args.remove("--strict")
+    flat = "--flat" in args
+    if flat:
+        args.remove("--flat")
     quarantine = None
     if "--quarantine" in args:
         i = args.index("--quarantine")
         quarantine = args[i + 1]
         del args[i:i + 2]
-    top_scorer_job(spark, *args, quarantine=quarantine, strict=strict)
+    top_scorer_job(spark, *args, quarantine=quarantine, strict=strict, flat=flat)
     return 0
 
 

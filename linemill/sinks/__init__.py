@@ -4,6 +4,7 @@ from linemill.sinks.text import (
     OutputOverlapError,
     check_no_overlap,
     key_value_line,
+    write_band_files,
     write_key_value,
     write_lines,
 )
@@ -12,6 +13,7 @@ __all__ = [
     "OutputOverlapError",
     "check_no_overlap",
     "key_value_line",
+    "write_band_files",
     "write_key_value",
     "write_lines",
 ]

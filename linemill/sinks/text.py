@@ -126,6 +126,25 @@ def write_lines(df: DataFrame, line: Column, output: str, inputs: Sequence[str]
     _replace(spark, staged, output)
 
 
+def write_band_files(df: DataFrame, line: Column, output: str, band: str, num_bands: int,
+                     order: Sequence[Column | str] = (), inputs: Sequence[str] = ()) -> None:
+    """Write band N to the single file ``part-0000N`` (flat layout), sorted by ``order``.
+
+    Every row of a band goes to one task, so use this only for outputs
+    whose size is bounded (such as one winner per group); large outputs
+    belong in ``write_lines(..., band=...)``, which splits a crowded band.
+    Bands must be integers in ``[0, num_bands)``.
+    """
+    spark = df.sparkSession
+    check_no_overlap(spark, output, inputs)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    shaped = (df.repartitionById(num_bands, F.col(band).cast("int"))
+              .sortWithinPartitions(*order_cols).select(line.alias("value")))
+    staged = _staging_path(output)
+    shaped.write.mode("errorifexists").text(staged)
+    _replace(spark, staged, output)
+
+
 def write_key_value(df: DataFrame, output: str, key: str, value: str,
                     inputs: Sequence[str] = (), order: Sequence[Column | str] | None = None,
                     band: str | None = None) -> None:

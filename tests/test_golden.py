@@ -67,3 +67,16 @@ def test_top_scorer_golden(spark, scratch_dir):
         assert hashlib.md5(data).hexdigest() == md5, (band, data)
     first = _read_parts(os.path.join(out, "band=0")).decode().splitlines()
     assert first == ["Nance\tNance,age-7,sex-female,score-98", "Adam\tAdam,age-9,sex-male,score-37"]
+
+
+def test_top_scorer_golden_flat_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "age.txt"), "w") as f:
+        f.write(AGE_SAMPLE)
+    out = os.path.join(scratch_dir, "out")
+    top_scorer_job(spark, src, out, flat=True)
+    for band, md5 in BAND_MD5.items():
+        part = glob.glob(os.path.join(out, f"part-{band:05d}-*"))
+        assert len(part) == 1
+        assert hashlib.md5(open(part[0], "rb").read()).hexdigest() == md5
