@@ -64,6 +64,17 @@ def word_count_job(spark: SparkSession, *args: str) -> str:
     return output
 
 
+def single_file_word_count_job(spark: SparkSession, *args: str) -> str:
+    """``single_file_word_count_job(spark, input, output)``: exactly one input.
+
+    The single-input form of the word count; anything but one input and
+    one output is refused before reading.
+    """
+    if len(args) != 2:
+        raise ValueError("usage: single_file_word_count_job(spark, input, output)")
+    return word_count_job(spark, *args)
+
+
 def write_top_scorers(records: DataFrame, output: str, inputs: Sequence[str] = (),
                       flat: bool = False) -> None:
     """Write the best scorer per (band, sex), each band sorted by sex.

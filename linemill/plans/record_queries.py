@@ -14,7 +14,7 @@ from linemill.functions.records import age_band, field, format_report, split_fie
 from linemill.operators import scores as sc
 from linemill.operators.ordering import positions_within_groups
 from linemill.sinks.text import key_value_line
-from linemill.sources.score_records import invalid_records, valid_records
+from linemill.sources.score_records import invalid_records, key_by_field, valid_records
 from linemill.sources.tables import read_table
 
 _KEEP = ("file_path", "byte_offset")
@@ -110,9 +110,7 @@ WHERE len(f) >= 3
 
 def key_lines_by_third_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with three or more fields keyed by its third field."""
-    fields = split_fields("line")
-    return (_lines(spark, data_dir).where(F.size(fields) >= 3)
-            .select(*_KEEP, field(fields, 3).alias("key"), F.col("line").alias("value")))
+    return key_by_field(_lines(spark, data_dir), 3, keep=_KEEP)
 
 
 AGE_BAND_OF_RECORDS_SQL = f"""

@@ -107,3 +107,18 @@ def read_score_files(spark: SparkSession, *paths: str, quarantine: str | None =
         (invalid_records(lines, keep=("file_path",))
          .write.mode("overwrite").parquet(quarantine))
     return valid_records(lines, strict=strict, keep=("file_path",)).drop("file_path")
+
+
+def key_by_field(lines: DataFrame, position: int = 3, line: str = "line",
+                 keep: tuple[str, ...] = (), quarantine: str | None = None) -> DataFrame:
+    """Key each line by its field at ``position``; the whole line is the value.
+
+    Lines with fewer than ``position`` fields have no key: they are left
+    out, and with ``quarantine`` they are first written there (Parquet,
+    with the ``keep`` columns and the line).
+    """
+    has_field = separator_count(line) >= position - 1
+    if quarantine is not None:
+        lines.where(~has_field).select(*keep, line).write.mode("overwrite").parquet(quarantine)
+    return lines.where(has_field).select(
+        *keep, field_of(line, position).alias("key"), F.col(line).alias("value"))

@@ -103,3 +103,39 @@ def test_top_three_ranks(spark):
     recs = _records(spark, [(c, 30, "f", s) for c, s in zip("abcde", [5, 9, 9, 1, 7])])
     got = [(r["rank"], r["name"]) for r in top_scorers(recs, n=3, rank="rank").orderBy("rank").collect()]
     assert got == [(1, "b"), (2, "c"), (3, "e")]
+
+
+def test_key_by_third_field_quarantines_short_lines(spark, scratch_dir):
+    import os
+
+    from linemill.sources.score_records import key_by_field
+
+    df = _lines(spark, ["a,b,c,d", "a,b", "", ",,", "x,y,,z"])
+    q = os.path.join(scratch_dir, "short")
+    got = [(r["key"], r["value"]) for r in key_by_field(df, 3, keep=("byte_offset",), quarantine=q)
+           .orderBy("byte_offset").collect()]
+    assert got == [("c", "a,b,c,d"), ("", ",,"), ("", "x,y,,z")]
+    assert sorted(r["line"] for r in spark.read.parquet(q).collect()) == ["", "a,b"]
+
+
+def test_single_file_job_takes_exactly_one_input(spark, scratch_dir):
+    import os
+
+    from linemill.plans.jobs import single_file_word_count_job
+
+    p = os.path.join(scratch_dir, "a.txt")
+    with open(p, "w") as f:
+        f.write("x x")
+    with pytest.raises(ValueError):
+        single_file_word_count_job(spark, p, p, os.path.join(scratch_dir, "out"))
+    single_file_word_count_job(spark, p, os.path.join(scratch_dir, "out"))
+    assert open(glob_one(os.path.join(scratch_dir, "out"))).read() == "x\t2\n"
+
+
+def glob_one(folder):
+    import glob
+    import os
+
+    parts = [p for p in glob.glob(os.path.join(folder, "part-*")) if os.path.getsize(p)]
+    assert len(parts) == 1
+    return parts[0]
