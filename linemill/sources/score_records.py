@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.records import field_of, separator_count, strict_int
+from linemill.functions.records import field_of, separator_count
 
 RECORD_SCHEMA = "name STRING, age INT, sex STRING, score INT"
 
