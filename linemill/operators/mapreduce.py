@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.operators.ordering import map_sorted_groups, stream_groups
+from linemill.session import ship_package
 
 Mapper = Callable[..., Iterable[tuple]]
 Reducer = Callable[[tuple, Iterator], Iterable[tuple]]
@@ -61,6 +62,7 @@ def map_pairs(df: DataFrame, mapper: Mapper, schema, columns: Sequence[str] | No
             if emitted:
                 yield pd.DataFrame(emitted, columns=names)
 
+    ship_package(df.sparkSession)
     return df.select(*cols).mapInPandas(run, out)
 
 
@@ -89,6 +91,7 @@ def combine_pairs(pairs: DataFrame, keys: Sequence[str], combiner: Reducer) -> D
             if out:
                 yield pd.DataFrame(out, columns=names)
 
+    ship_package(pairs.sparkSession)
     return pairs.mapInPandas(run, schema)
 
 
@@ -131,6 +134,7 @@ def reduce_pairs(pairs: DataFrame, keys: Sequence[str],
         n = num_partitions or pairs.sparkSession.sparkContext.defaultParallelism
         routed = pairs.withColumn("__part", partitioner.cast("int"))
         routed = routed.repartitionById(n, F.col("__part"))
+        ship_package(pairs.sparkSession)
         return routed.sortWithinPartitions("__part", *group_keys, *sort).mapInPandas(
             _walker(["__part"] + group_keys, consume, _schema(schema)), _schema(schema))
     return map_sorted_groups(pairs, group_keys, list(sort), consume, schema, num_partitions)

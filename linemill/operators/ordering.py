@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.session import require_checkpoint_dir
+from linemill.session import require_checkpoint_dir, ship_package
 
 
 def _sort_exprs(cols: Sequence[Column | str]) -> list[Column]:
@@ -156,6 +156,7 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
        its group, broadcast back (its size is bounded by the task count).
     """
     spark = df.sparkSession
+    ship_package(spark)
     # A hash of the whole row ends the range key: rows tied on group and
     # order then spread over several tasks instead of one.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
@@ -279,6 +280,7 @@ def map_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     def run(batches: Iterator) -> Iterator:
         yield from stream_groups(batches, keys, consumer, names)
 
+    ship_package(df.sparkSession)
     grouped = sorted_groups(df, keys, order, num_partitions)
     return grouped.mapInPandas(run, out_schema)
 
@@ -351,6 +353,7 @@ def fill_forward_within_groups(df: DataFrame, groups: Sequence[str],
     ``prefix + v`` for every value column.
     """
     spark = df.sparkSession
+    ship_package(spark)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     sort_cols = [F.col(g) for g in groups] + _sort_exprs(order) + [tiebreak]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -72,3 +72,43 @@ def apply_recommended_conf(builder):
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``linemill`` importable by Python workers (once per SparkContext).
+
+    Operators that run Arrow/pandas functions on executors pickle
+    references to this package, so workers must be able to import it.
+    The installed package is zipped into a fresh folder under the
+    session's checkpoint folder and registered with
+    ``SparkContext.addPyFile``, which hands it to every executor - the
+    same as submitting with ``--py-files``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    ident = sc.applicationId
+    if ident in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    target = new_work_dir(spark, "package") + "/linemill.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(ident)

@@ -121,3 +121,14 @@ def test_positions_keep_wide_nullable_integers(spark):
                                "g STRING, v BIGINT, o INT")
     got = {(r["g"], r["o"]): (r["v"], r["pos"]) for r in positions_within_groups(df, ["g"], ["o"]).collect()}
     assert got == {("g", 1): (big, 1), ("g", 2): (None, 2), ("h", 3): (-big, 1)}
+
+
+def test_package_is_shipped_once_per_context(spark):
+    from linemill.session import _SHIPPED, ship_package
+
+    ship_package(spark)
+    ship_package(spark)
+    assert spark.sparkContext.applicationId in _SHIPPED
+    # Workers import the package (from the shipped archive if nothing else).
+    df = spark.range(0, 10).select(F.lit("g").alias("g"), F.col("id").alias("v"))
+    assert sorted(r["pos"] for r in positions_within_groups(df, ["g"], ["v"]).collect()) == list(range(1, 11))
