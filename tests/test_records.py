@@ -139,3 +139,20 @@ def glob_one(folder):
     parts = [p for p in glob.glob(os.path.join(folder, "part-*")) if os.path.getsize(p)]
     assert len(parts) == 1
     return parts[0]
+
+
+def test_read_score_files_strict_and_quarantine(spark, scratch_dir):
+    import os
+
+    from linemill.sources.score_records import read_score_files
+
+    d = os.path.join(scratch_dir, "in")
+    os.makedirs(d)
+    with open(os.path.join(d, "s.csv"), "w") as f:
+        f.write("a,1,f,2\nname,age,sex,score\n")
+    q = os.path.join(scratch_dir, "q")
+    rows = read_score_files(spark, d, quarantine=q).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, "f", 2)]
+    assert [r["line"] for r in spark.read.parquet(q).collect()] == ["name,age,sex,score"]
+    with pytest.raises(Exception, match="invalid score record"):
+        read_score_files(spark, d, strict=True).select("name").collect()
