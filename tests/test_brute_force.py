@@ -2,7 +2,7 @@
 
 Python's ``str.lower`` applies the Unicode default full lower-case mapping
 (final sigma included), independent of locale, so it is an independent
-reference for the lower-casing queries.  Approximate queries are checked
+check of the lower-casing queries.  Approximate queries are checked
 against exact counts within their stated bounds.
 """
 

@@ -59,6 +59,7 @@ def test_sql_function_is_inlined(spark):
     assert "Python" not in plan
 
 
+# Made-up integer spellings, valid and malformed.
 @pytest.mark.parametrize("text,expected", [
     ("+5", 5), ("007", 7), ("-12", -12), ("2147483647", 2147483647),
     ("-2147483648", -2147483648), ("2147483648", None), (" 5", None), ("5 ", None),

@@ -30,6 +30,7 @@ def test_valid_lines(spark, line, record):
     assert [tuple(r) for r in rows] == [record]
 
 
+# Deliberately malformed record lines, made up for the test.
 @pytest.mark.parametrize("line,reason", [
     ("", "missing_field"), ("a,5,f", "missing_field"), ("a,5,f,", "bad_integer"),
     ("name,age,sex,score", "bad_integer"), ("a, 5,f,7", "bad_integer"),

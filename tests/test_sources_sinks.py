@@ -22,6 +22,7 @@ def _write(path, data: bytes):
 
 
 def test_line_endings_bom_and_hidden_files(spark, scratch_dir):
+    # Made-up file with a byte-order mark and mixed line ends.
     d = os.path.join(scratch_dir, "in")
     _write(os.path.join(d, "a.txt"), b"\xef\xbb\xbfa b\r\nc\rd\n\ne")
     _write(os.path.join(d, "_h"), b"hidden\n")
@@ -37,6 +38,7 @@ def test_gzip_by_extension(spark, scratch_dir):
 
 
 def test_invalid_utf8_becomes_replacement_char(spark, scratch_dir):
+    # Deliberately corrupted bytes, made up for the test.
     p = os.path.join(scratch_dir, "bad.txt")
     _write(p, b"a\xffb\na\xfeb")
     counts = {r["word"]: r["cnt"] for r in word_count(read_lines(spark, p)).collect()}
