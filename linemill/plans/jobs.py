@@ -9,6 +9,7 @@
   quarantine (with file path) or, in strict mode, fail the job before
   anything is written.
 * ``template_job``: the map/reduce job template whose steps emit nothing.
+* ``lookup_job``: the current columns of one row of a cell table.
 
 Every job refuses an output that overlaps an input and replaces an older
 output only once the new one is complete.
@@ -17,6 +18,7 @@ Command line::
 
     python -m linemill.plans.jobs wordcount IN [IN ...] OUT
     python -m linemill.plans.jobs topscorer [--strict] [--flat] [--quarantine Q] IN [IN ...] OUT
+    python -m linemill.plans.jobs lookup TABLE ROW_KEY OUT
 """
 
 from __future__ import annotations
@@ -200,8 +202,24 @@ def read_report_output(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("value", _REPORT_TAIL, 3).cast("int").alias("score"))
 
 
+def lookup_job(spark: SparkSession, table: str, row_key: str, output: str) -> str:
+    """Write the current columns of one row of a cell table to ``output`` (Parquet).
+
+    ``table`` is a catalog table name or a Parquet path holding
+    ``row_key, family, qualifier, version, value`` rows.  A missing key
+    writes an empty result.
+    """
+    from linemill.operators.cells import lookup_row
+    from linemill.sources.cells import open_cells
+
+    inputs = [table] if "/" in table else []
+    check_no_overlap(spark, output, inputs)
+    lookup_row(open_cells(spark, table), row_key).write.mode("errorifexists").parquet(output)
+    return output
+
+
 def main(argv: Sequence[str]) -> int:
-    if not argv or argv[0] not in ("wordcount", "topscorer"):
+    if not argv or argv[0] not in ("wordcount", "topscorer", "lookup"):
         print(__doc__)
         return 2
     spark = SparkSession.builder.appName(f"linemill-{argv[0]}").getOrCreate()
@@ -209,6 +227,12 @@ def main(argv: Sequence[str]) -> int:
     if argv[0] == "wordcount":
         word_count_job(spark, *args)
         return 0
+    if argv[0] == "lookup":
+        if len(args) != 3:
+            print(__doc__)
+            return 2
+        lookup_job(spark, *args)
+        return 0
     strict = "--strict" in args
     if strict:
         args.remove("--strict")

@@ -121,3 +121,17 @@ def test_hot_key_list_is_bounded(spark):
     df = spark.range(0, 1000).selectExpr("CAST(id % 500 AS STRING) AS k")
     assert len(hot_keys(df, "k", 0.01)) <= 101
     assert hot_keys(df, "k", 0.01) == []
+
+
+def test_lookup_command(spark, scratch_dir):
+    import os
+
+    from linemill.plans.jobs import main
+
+    src = os.path.join(scratch_dir, "cells.parquet")
+    _cells(spark).write.parquet(src)
+    out = os.path.join(scratch_dir, "row")
+    assert main(["lookup", src, "blog3", out]) == 0
+    assert {(r["family"], r["qualifier"], r["version"]) for r in spark.read.parquet(out).collect()} == {
+        ("post", "title", 2), ("meta", "title", 1), ("meta", "lang", 5)}
+    assert main(["lookup", src]) == 2
