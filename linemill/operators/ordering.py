@@ -136,6 +136,35 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col:
     return run
 
 
+def _carry_into_tasks(per_task: DataFrame, pid_col: str, value: str, combine: str,
+                      out: str) -> DataFrame:
+    """Per task, what its first group carries in from the tasks before it.
+
+    ``per_task`` has one row per task: ``first_g``, ``last_g`` and the
+    task's ``value`` for its last group.  The rows of a task's first group
+    that precede it sit in the maximal run of immediately preceding tasks
+    whose last group is that group (sorted order forces every task inside
+    that run to hold only that group).  Over that run the values are
+    summed (``combine="sum"``) or the latest non-null one is taken
+    (``combine="last"``).  Returns ``(__cpid, __cg, out)`` for tasks that
+    receive a carry.  The windows run over at most one row per task.
+    """
+    w = Window.orderBy(pid_col)
+    chain = per_task.withColumn(
+        "__break", F.when(F.col("last_g").eqNullSafe(F.lag("last_g").over(w)), 0).otherwise(1))
+    chain = chain.withColumn(
+        "__seg", F.sum("__break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    wseg = Window.partitionBy("__seg").orderBy(pid_col).rowsBetween(Window.unboundedPreceding, 0)
+    run = F.sum(value) if combine == "sum" else F.last(value, ignorenulls=True)
+    chain = chain.withColumn("__run", run.over(wseg))
+    chain = chain.withColumn("__prev_g", F.lag("last_g").over(w)).withColumn(
+        "__prev_run", F.lag("__run").over(w))
+    return chain.where(F.col("__prev_g").eqNullSafe(F.col("first_g"))
+                       & F.col("__prev_run").isNotNull()).select(
+        F.col(pid_col).alias("__cpid"), F.col("first_g").alias("__cg"),
+        F.col("__prev_run").alias(out))
+
+
 def positions_within_groups(df: DataFrame, groups: Sequence[str],
                             order: Sequence[Column | str], pos: str = "pos",
                             num_partitions: int | None = None) -> DataFrame:
@@ -185,27 +214,11 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
         F.min(gkey).alias("first_g"),
         F.max_by(F.struct(gkey.alias("g"), F.col(lpos_col).alias("n")), F.col(seq_col)).alias("last"),
     ).select(pid_col, "first_g", F.col("last.g").alias("last_g"), F.col("last.n").alias("last_n"))
-    # Rows of a task's first group that precede it sit in the maximal run of
-    # immediately preceding tasks whose last group is that group (sorted
-    # order forces every task inside that run to hold only that group).
-    # The windows below run over at most one row per task.
-    w = Window.orderBy(pid_col)
-    chain = per_task.withColumn(
-        "seg_break",
-        F.when(F.col("last_g").eqNullSafe(F.lag("last_g").over(w)), 0).otherwise(1))
-    chain = chain.withColumn(
-        "seg", F.sum("seg_break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wseg = Window.partitionBy("seg").orderBy(pid_col).rowsBetween(Window.unboundedPreceding, 0)
-    chain = chain.withColumn("cum", F.sum("last_n").over(wseg))
-    chain = chain.withColumn("prev_last_g", F.lag("last_g").over(w)).withColumn(
-        "prev_cum", F.lag("cum").over(w))
-    offsets = chain.where(F.col("prev_last_g").eqNullSafe(F.col("first_g"))).select(
-        F.col(pid_col).alias("__opid"), F.col("first_g").alias("__og"),
-        F.col("prev_cum").cast("bigint").alias("__offset"))
+    offsets = _carry_into_tasks(per_task, pid_col, "last_n", "sum", "__offset")
 
     joined = local.withColumn("__g", gkey).join(
         F.broadcast(offsets),
-        (F.col(pid_col) == F.col("__opid")) & F.col("__g").eqNullSafe(F.col("__og")),
+        (F.col(pid_col) == F.col("__cpid")) & F.col("__g").eqNullSafe(F.col("__cg")),
         "left")
     names = [f.name for f in df.schema.fields]
     return joined.select(
@@ -382,23 +395,8 @@ def fill_forward_within_groups(df: DataFrame, groups: Sequence[str],
                  F.col(lpos_col)).alias("last"),
     ).select(pid_col, "first_g", F.col("last.g").alias("last_g"),
              F.when(F.col("last.f"), F.struct(F.col("last.v").alias("v"))).alias("last_v"))
-    # The carry into task p for its first group g: the most recent found
-    # values over the run of immediately preceding tasks whose last group
-    # is g.  Windows over at most one row per task.
-    w = Window.orderBy(pid_col)
-    chain = per_task.withColumn(
-        "seg_break",
-        F.when(F.col("last_g").eqNullSafe(F.lag("last_g").over(w)), 0).otherwise(1))
-    chain = chain.withColumn(
-        "seg", F.sum("seg_break").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wseg = Window.partitionBy("seg").orderBy(pid_col).rowsBetween(Window.unboundedPreceding, 0)
-    chain = chain.withColumn("run_v", F.last("last_v", ignorenulls=True).over(wseg))
-    chain = chain.withColumn("prev_last_g", F.lag("last_g").over(w)).withColumn(
-        "prev_run_v", F.lag("run_v").over(w))
-    carries = chain.where(F.col("prev_last_g").eqNullSafe(F.col("first_g"))
-                          & F.col("prev_run_v").isNotNull()).select(
-        F.col(pid_col).alias("__cpid"), F.col("first_g").alias("__cg"),
-        F.col("prev_run_v.v").alias("__carry"))
+    carries = _carry_into_tasks(per_task, pid_col, "last_v", "last", "__carry")
+    carries = carries.withColumn("__carry", F.col("__carry.v"))
 
     joined = local.withColumn("__g", gkey).join(
         F.broadcast(carries),
