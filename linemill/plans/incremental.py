@@ -2,11 +2,16 @@
 
 Each run merges the lines it has not merged before into a counts table.
 A line is identified by (file_path, byte_offset), so a repeated delivery
-of an already merged line adds nothing.  Layout under ``state_dir``::
+of an already merged line adds nothing.  The table is merge-on-read: a
+run writes only the counts of its new lines (a delta), so its cost grows
+with the new lines, not with the vocabulary; readers add the committed
+deltas to the latest compacted base, and ``compact`` folds them into a
+new base.  Layout under ``state_dir``::
 
-    counts/run=N/attempt=A/   full counts after run N (Parquet)
+    counts/run=N/attempt=A/   delta counts of run N, or a full base
     seen/run=N/attempt=A/     ids of the lines merged by run N
-    commits/run=N/            one row naming the attempt that committed run N
+    commits/run=N/            one row: the attempt that committed run N
+                              and whether it is a delta or a base
 
 A run writes its attempt folders first and its commit row last.  A run
 that fails before committing leaves folders that readers ignore, and a
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from linemill.operators.wordcount import dedup_deliveries, word_count
 
 LINE_ID = ("file_path", "byte_offset")
+DELTA, BASE = "delta", "base"
 
 
 class IncrementalWordCount:
@@ -32,34 +38,32 @@ class IncrementalWordCount:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    def _exists(self, spark: SparkSession, path: str) -> bool:
         jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/commits")
-        if not path.getFileSystem(conf).exists(path):
-            return None
-        return spark.read.parquet(f"{self.state_dir}/commits")
-
-    def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        commits = self._commits(spark)
-        if commits is None:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+    def _committed(self, spark: SparkSession) -> list[tuple[int, str, str]]:
+        """(run, attempt, kind) of every committed run, in run order."""
+        if not self._exists(spark, f"{self.state_dir}/commits"):
             return []
         # One small row per committed run.
-        return sorted((int(r["run"]), r["attempt"]) for r in commits.collect())
+        rows = spark.read.parquet(f"{self.state_dir}/commits").collect()
+        return sorted((int(r["run"]), r["attempt"], r["kind"]) for r in rows)
+
+    def _commit(self, spark: SparkSession, run: int, attempt: str, kind: str) -> None:
+        spark.createDataFrame([(attempt, kind)], "attempt STRING, kind STRING").write.parquet(
+            f"{self.state_dir}/commits/run={run}")
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """The counts table of the last committed run (empty before any)."""
+        """Current counts: the latest base plus every later delta, summed per word."""
         committed = self._committed(spark)
         if not committed:
             return spark.createDataFrame([], "word STRING, cnt BIGINT")
-        run, attempt = committed[-1]
-        return spark.read.parquet(f"{self.state_dir}/counts/run={run}/attempt={attempt}")
-
-    def _seen(self, spark: SparkSession, committed: list[tuple[int, str]]) -> DataFrame | None:
-        if not committed:
-            return None
-        paths = [f"{self.state_dir}/seen/run={r}/attempt={a}" for r, a in committed]
-        return spark.read.parquet(*paths)
+        start = max([i for i, c in enumerate(committed) if c[2] == BASE], default=0)
+        paths = [f"{self.state_dir}/counts/run={r}/attempt={a}" for r, a, _ in committed[start:]]
+        parts = spark.read.schema("word STRING, cnt BIGINT").parquet(*paths)
+        return parts.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
     def merge(self, spark: SparkSession, lines: DataFrame) -> int:
         """Merge the not-yet-merged lines of ``lines``; returns the new run number."""
@@ -67,17 +71,29 @@ class IncrementalWordCount:
         run = committed[-1][0] + 1 if committed else 1
         attempt = uuid.uuid4().hex
         fresh = dedup_deliveries(lines.select(*LINE_ID, "line"))
-        seen = self._seen(spark, committed)
-        if seen is not None:
-            fresh = fresh.join(seen, list(LINE_ID), "left_anti")
+        if committed:
+            seen_paths = [f"{self.state_dir}/seen/run={r}/attempt={a}" for r, a, _ in committed
+                          if self._exists(spark, f"{self.state_dir}/seen/run={r}/attempt={a}")]
+            if seen_paths:
+                seen = spark.read.schema("file_path STRING, byte_offset BIGINT").parquet(*seen_paths)
+                fresh = fresh.join(seen, list(LINE_ID), "left_anti")
         fresh_path = f"{self.state_dir}/seen/run={run}/attempt={attempt}"
         fresh.select(*LINE_ID).write.parquet(fresh_path)
-        # Count only the ids just recorded, so counts and ids always agree.
+        # Count only the ids just recorded, so the delta and the ids agree.
         recorded = spark.read.parquet(fresh_path)
         delta = word_count(fresh.join(recorded, list(LINE_ID), "left_semi"))
-        merged = (self.counts(spark).unionByName(delta)
-                  .groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
-        merged.write.parquet(f"{self.state_dir}/counts/run={run}/attempt={attempt}")
-        spark.createDataFrame([(attempt,)], "attempt STRING").write.parquet(
-            f"{self.state_dir}/commits/run={run}")
+        delta.write.parquet(f"{self.state_dir}/counts/run={run}/attempt={attempt}")
+        self._commit(spark, run, attempt, DELTA)
+        return run
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold the base and its deltas into a new base run; returns its number.
+
+        Merged line ids are kept, so later runs still skip repeats.
+        """
+        committed = self._committed(spark)
+        run = committed[-1][0] + 1 if committed else 1
+        attempt = uuid.uuid4().hex
+        self.counts(spark).write.parquet(f"{self.state_dir}/counts/run={run}/attempt={attempt}")
+        self._commit(spark, run, attempt, BASE)
         return run

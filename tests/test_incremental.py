@@ -33,10 +33,22 @@ def test_uncommitted_attempt_is_ignored(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     job = IncrementalWordCount(state)
     job.merge(spark, lines.where("byte_offset < 100"))
-    # Leftovers of a run that failed before committing.
+    # Leftovers of a run that failed before committing (made up for the test).
     spark.createDataFrame([("a1", 10**6)], "word STRING, cnt BIGINT").write.parquet(
         os.path.join(state, "counts", "run=2", "attempt=dead"))
     spark.createDataFrame([("/f0", 150)], "file_path STRING, byte_offset BIGINT").write.parquet(
         os.path.join(state, "seen", "run=2", "attempt=dead"))
     job.merge(spark, lines)
     assert _counts(job.counts(spark)) == _counts(word_count(dedup_deliveries(lines)))
+
+
+def test_compaction_keeps_counts_and_later_merges(spark, scratch_dir):
+    lines = _lines(spark)
+    job = IncrementalWordCount(os.path.join(scratch_dir, "state"))
+    job.merge(spark, lines.where("byte_offset < 80"))
+    job.merge(spark, lines.where("byte_offset >= 60 AND byte_offset < 120"))
+    job.compact(spark)
+    job.merge(spark, lines)
+    job.compact(spark)
+    job.merge(spark, lines.where("byte_offset >= 150"))
+    assert _counts(job.counts(spark)) == _counts(word_count(dedup_deliveries(lines)))
