@@ -136,6 +136,22 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col:
     return run
 
 
+def _range_sorted(df: DataFrame, sort_cols: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition and sort by ``sort_cols``.
+
+    Without ``num_partitions`` the exchange uses the session's shuffle
+    partitions and adaptive execution may coalesce neighbouring ranges to
+    fit the data; coalescing keeps ranges contiguous and is computed once
+    from the exchange's statistics, so every read of the (reused) exchange
+    sees the same task layout.  An explicit count is kept as given.
+    """
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *sort_cols)
+    else:
+        ranged = df.repartitionByRange(*sort_cols)
+    return ranged.sortWithinPartitions(*sort_cols)
+
+
 def _carry_into_tasks(per_task: DataFrame, pid_col: str, value: str, combine: str,
                       out: str) -> DataFrame:
     """Per task, what its first group carries in from the tasks before it.
@@ -173,9 +189,8 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     Rows equal in all group and order columns get distinct, interchangeable
     positions.  Skew-safe and single-shuffle:
 
-    1. one range exchange on (group, order, row hash) with an explicit
-       partition count - adaptive execution never coalesces such an
-       exchange, so partition ids are stable;
+    1. one range exchange on (group, order, row hash); contiguous ranges
+       may be coalesced by adaptive execution, consistently for every read;
     2. an Arrow pass numbers the rows of each group within each task;
     3. an aggregate over the same numbered rows - Spark reuses the one
        exchange for both uses, so both see the same range bounds -
@@ -190,8 +205,7 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     # order then spread over several tasks instead of one.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     sort_cols = [F.col(g) for g in groups] + _sort_exprs(order) + [tiebreak]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = _range_sorted(df, sort_cols, num_partitions)
 
     pid_col, lpos_col, seq_col = "__pid", "__lpos", "__seq"
     schema = T.StructType(list(df.schema.fields) + [
@@ -369,8 +383,7 @@ def fill_forward_within_groups(df: DataFrame, groups: Sequence[str],
     ship_package(spark)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     sort_cols = [F.col(g) for g in groups] + _sort_exprs(order) + [tiebreak]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = _range_sorted(df, sort_cols, num_partitions)
 
     pid_col, lpos_col, found_col = "__pid", "__lpos", "__found"
     fields = list(df.schema.fields) + [

@@ -132,3 +132,25 @@ def test_package_is_shipped_once_per_context(spark):
     # Workers import the package (from the shipped archive if nothing else).
     df = spark.range(0, 10).select(F.lit("g").alias("g"), F.col("id").alias("v"))
     assert sorted(r["pos"] for r in positions_within_groups(df, ["g"], ["v"]).collect()) == list(range(1, 11))
+
+
+def test_default_partitioning_with_adaptive_coalescing(spark):
+    from linemill.operators.ordering import fill_forward_within_groups
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rng = random.Random(21)
+        rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b"]), rng.randint(0, 9),
+                 rng.choice(["x", "y"])) for _ in range(8000)]
+        df = spark.createDataFrame(rows, "g STRING, s INT, n STRING")
+        got = positions_within_groups(df, ["g"], [F.col("s").desc(), F.col("n")])
+        got_rows = sorted(((r["g"], r["pos"], r["s"], r["n"]) for r in got.collect()), key=repr)
+        assert got_rows == _brute(rows)
+        frows = [(g, i, i % 17 == 0, f"v{i}" if i % 17 == 0 else None) for i, (g, _, _) in enumerate(rows)]
+        fdf = spark.createDataFrame(frows, "g STRING, t BIGINT, flag BOOLEAN, v STRING")
+        filled = fill_forward_within_groups(fdf, ["g"], [F.col("t")], "flag", ["v"])
+        assert sorted(((r["g"], r["t"], r["flag"], r["v"], r["last_v"]) for r in filled.collect()),
+                      key=repr) == _brute_fill(frows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
