@@ -90,10 +90,10 @@ def write_cell_table(cells: DataFrame, path: str, keys: Sequence[str] = COLUMN_K
     row group covers a narrow key range: an equality lookup on
     ``row_key`` skips almost all row groups by their min/max statistics.
     """
-    n = num_partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(k) for k in keys]
-    (cells.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-     .write.mode("errorifexists").parquet(path))
+    ranged = (cells.repartitionByRange(num_partitions, *cols) if num_partitions
+              else cells.repartitionByRange(*cols))
+    ranged.sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
 
 
 def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requested_at",

@@ -109,8 +109,8 @@ def write_lines(df: DataFrame, line: Column, output: str, inputs: Sequence[str]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if band is not None:
         keyed = [F.col(band)] + order_cols
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shaped = (df.repartitionByRange(n, *keyed).sortWithinPartitions(*keyed)
+        # Adaptive execution sizes the range exchange to the data.
+        shaped = (df.repartitionByRange(*keyed).sortWithinPartitions(*keyed)
                   .select(F.col(band), line.alias("value")))
     elif order_cols:
         shaped = df.orderBy(*order_cols).select(line.alias("value"))
