@@ -87,9 +87,10 @@ def _replace(spark: SparkSession, staged: str, output: str) -> None:
 
 
 def _staging_path(output: str) -> str:
+    """A fresh hidden sibling of ``output`` (same folder, name starting with ``_``)."""
     base = output.rstrip("/")
-    head, _, name = base.rpartition("/")
-    return f"{head}/_{name}.staging-{uuid.uuid4().hex}"
+    head, sep, name = base.rpartition("/")
+    return f"{head}{sep}_{name}.staging-{uuid.uuid4().hex}"
 
 
 def write_lines(df: DataFrame, line: Column, output: str, inputs: Sequence[str] = (),

@@ -209,3 +209,12 @@ def test_recursive_reading_descends_into_folders(spark, scratch_dir):
     flat = sorted(r["line"] for r in read_lines(spark, d).collect())
     deep = sorted(r["line"] for r in read_lines(spark, d, recursive=True).collect())
     assert flat == ["a"] and deep == ["a", "b"]
+
+
+def test_staging_folder_is_a_hidden_sibling_of_the_output():
+    from linemill.sinks.text import _staging_path
+
+    assert _staging_path("out").startswith("_out.staging-")
+    assert _staging_path("a/out/").startswith("a/_out.staging-")
+    assert _staging_path("/x/out").startswith("/x/_out.staging-")
+    assert _staging_path("hdfs://nn/x/out").startswith("hdfs://nn/x/_out.staging-")
