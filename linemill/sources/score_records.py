@@ -38,10 +38,11 @@ def parse_record_fields(line: str = "line") -> dict:
     syntax = c.rlike(RECORD_PATTERN)
     age = field_of(line, 2).try_cast("int")
     score = field_of(line, 4).try_cast("int")
-    valid = syntax & age.isNotNull() & score.isNotNull()
+    # A null line is never valid (it has no fields at all).
+    valid = F.coalesce(syntax & age.isNotNull() & score.isNotNull(), F.lit(False))
     n_fields = separator_count(line) + 1
     reason = (F.when(valid, F.lit(None).cast("string"))
-              .when(n_fields < 4, F.lit(MISSING_FIELD))
+              .when(c.isNull() | (n_fields < 4), F.lit(MISSING_FIELD))
               .otherwise(F.lit(BAD_INTEGER)))
     return {
         "n_fields": n_fields,
@@ -60,7 +61,7 @@ def parse_record_fields(line: str = "line") -> dict:
 def _strict_guard(valid, line: str, where_cols: list[str]):
     where = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in where_cols]
     msg = F.concat(F.lit("invalid score record "), *sum(([w, F.lit(" ")] for w in where), []),
-                   F.lit(": "), F.col(line))
+                   F.lit(": "), F.coalesce(F.col(line), F.lit("<null line>")))
     return F.when(valid, F.lit(True)).otherwise(F.raise_error(msg))
 
 

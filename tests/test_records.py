@@ -157,3 +157,13 @@ def test_read_score_files_strict_and_quarantine(spark, scratch_dir):
     assert [r["line"] for r in spark.read.parquet(q).collect()] == ["name,age,sex,score"]
     with pytest.raises(Exception, match="invalid score record"):
         read_score_files(spark, d, strict=True).select("name").collect()
+
+
+def test_null_line_is_invalid(spark):
+    df = spark.createDataFrame([("f", 0, None), ("f", 1, "a,1,f,2")],
+                               "file_path STRING, byte_offset BIGINT, line STRING")
+    assert valid_records(df).count() == 1
+    assert [(r["byte_offset"], r["reason"]) for r in invalid_records(df, keep=("byte_offset",)).collect()] \
+        == [(0, "missing_field")]
+    with pytest.raises(Exception, match="invalid score record"):
+        valid_records(df, strict=True).collect()
