@@ -118,7 +118,7 @@ def key_by_field(lines: DataFrame, position: int = 3, line: str = "line",
     out, and with ``quarantine`` they are first written there (Parquet,
     with the ``keep`` columns and the line).
     """
-    has_field = separator_count(line) >= position - 1
+    has_field = F.coalesce(separator_count(line) >= position - 1, F.lit(False))
     if quarantine is not None:
         lines.where(~has_field).select(*keep, line).write.mode("overwrite").parquet(quarantine)
     return lines.where(has_field).select(

@@ -111,12 +111,12 @@ def test_key_by_third_field_quarantines_short_lines(spark, scratch_dir):
 
     from linemill.sources.score_records import key_by_field
 
-    df = _lines(spark, ["a,b,c,d", "a,b", "", ",,", "x,y,,z"])
+    df = _lines(spark, ["a,b,c,d", "a,b", "", ",,", "x,y,,z", None])
     q = os.path.join(scratch_dir, "short")
     got = [(r["key"], r["value"]) for r in key_by_field(df, 3, keep=("byte_offset",), quarantine=q)
            .orderBy("byte_offset").collect()]
     assert got == [("c", "a,b,c,d"), ("", ",,"), ("", "x,y,,z")]
-    assert sorted(r["line"] for r in spark.read.parquet(q).collect()) == ["", "a,b"]
+    assert sorted(r["line"] or "<null>" for r in spark.read.parquet(q).collect()) == ["", "<null>", "a,b"]
 
 
 def test_single_file_job_takes_exactly_one_input(spark, scratch_dir):
