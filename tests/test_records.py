@@ -116,7 +116,8 @@ def test_key_by_third_field_quarantines_short_lines(spark, scratch_dir):
     got = [(r["key"], r["value"]) for r in key_by_field(df, 3, keep=("byte_offset",), quarantine=q)
            .orderBy("byte_offset").collect()]
     assert got == [("c", "a,b,c,d"), ("", ",,"), ("", "x,y,,z")]
-    assert sorted(r["line"] or "<null>" for r in spark.read.parquet(q).collect()) == ["", "<null>", "a,b"]
+    quarantined = ["<null>" if r["line"] is None else r["line"] for r in spark.read.parquet(q).collect()]
+    assert sorted(quarantined) == ["", "<null>", "a,b"]
 
 
 def test_single_file_job_takes_exactly_one_input(spark, scratch_dir):
