@@ -137,14 +137,24 @@ def test_package_is_shipped_once_per_context(spark):
 def test_default_partitioning_with_adaptive_coalescing(spark):
     from linemill.operators.ordering import fill_forward_within_groups
 
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        # Small targets, so coalescing yields several partitions, not one.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1024",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         rng = random.Random(21)
         rows = [("hot" if rng.random() < 0.5 else rng.choice(["a", "b"]), rng.randint(0, 9),
                  rng.choice(["x", "y"])) for _ in range(8000)]
         df = spark.createDataFrame(rows, "g STRING, s INT, n STRING")
         got = positions_within_groups(df, ["g"], [F.col("s").desc(), F.col("n")])
+        hot_tasks = got.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
+        assert hot_tasks > 1
         got_rows = sorted(((r["g"], r["pos"], r["s"], r["n"]) for r in got.collect()), key=repr)
         assert got_rows == _brute(rows)
         frows = [(g, i, i % 17 == 0, f"v{i}" if i % 17 == 0 else None) for i, (g, _, _) in enumerate(rows)]
@@ -153,4 +163,5 @@ def test_default_partitioning_with_adaptive_coalescing(spark):
         assert sorted(((r["g"], r["t"], r["flag"], r["v"], r["last_v"]) for r in filled.collect()),
                       key=repr) == _brute_fill(frows)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            spark.conf.set(k, v)

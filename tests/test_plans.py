@@ -40,3 +40,15 @@ def test_single_file_filter_reaches_parquet(spark, small_dir):
 def test_sql_function_query_runs_in_the_jvm(spark, small_dir):
     plan = _plan(cell_queries.sql_lower_function(spark, small_dir))
     assert "Python" not in plan and "lower(" in plan
+
+
+def test_group_positions_read_one_range_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from linemill.operators.ordering import positions_within_groups
+
+    df = spark.range(0, 3000).select(F.lit("hot").alias("g"), (F.col("id") % 7).alias("s"))
+    got = positions_within_groups(df, ["g"], [F.col("s")], num_partitions=8)
+    got.collect()
+    final = got._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final and "rangepartitioning" in final
