@@ -85,7 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     The installed package is zipped into a fresh folder under the
     session's checkpoint folder and registered with
     ``SparkContext.addPyFile``, which hands it to every executor - the
-    same as submitting with ``--py-files``.
+    same as submitting with ``--py-files``.  A cluster session without a
+    shared folder is left alone (ship the package with ``--py-files``).
     """
     import io
     import os
@@ -104,6 +105,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
+    if checkpoint_dir(spark) is None:
+        # A cluster session without a shared folder: the package is
+        # expected to arrive with ``--py-files`` as usual.
+        _SHIPPED.add(ident)
+        return
     target = new_work_dir(spark, "package") + "/linemill.zip"
     jvm = sc._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
