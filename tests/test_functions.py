@@ -99,3 +99,19 @@ def test_format_report_rejects_null(spark):
     df = spark.createDataFrame([(None, 7, "f", 3)], "n STRING, a INT, s STRING, c INT")
     with pytest.raises(Exception):
         df.select(format_report("n", "a", "s", "c")).collect()
+
+
+def test_hour_and_epoch_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from linemill.functions import epoch_millis, hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 2, 15, 7, 59, 1, 999999),)], "t TIMESTAMP_NTZ")
+        row = df.select(hour_start("t").alias("h"), epoch_millis("t").alias("ms")).first()
+        assert row["h"] == dt.datetime(2026, 2, 15, 7, 0)
+        assert row["ms"] == 1771113600000 + (7 * 3600 + 59 * 60 + 1) * 1000 + 999
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
