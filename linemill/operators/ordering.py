@@ -95,16 +95,54 @@ def _isnull(v) -> bool:
         return False
 
 
+def _arrow_run_starts(rb, keys: Sequence[str], previous):
+    """Like ``_run_starts`` but straight on an Arrow batch (no pandas copy).
+
+    Two nulls count as equal.  ``previous`` is the last key tuple of the
+    preceding batch of the same task (or None).
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    n = rb.num_rows
+    starts = np.zeros(n, dtype=bool)
+    if n == 0:
+        return starts
+    if not keys:
+        starts[0] = previous is None
+        return starts
+    change = np.zeros(n, dtype=bool)
+    for k in keys:
+        col = rb.column(k)
+        if n > 1:
+            cur, prev = col.slice(1), col.slice(0, n - 1)
+            same = pc.or_kleene(pc.equal(cur, prev),
+                                pc.and_(pc.is_null(cur), pc.is_null(prev)))
+            change[1:] |= ~np.asarray(same.fill_null(False).to_numpy(zero_copy_only=False),
+                                      dtype=bool)
+    if previous is None:
+        change[0] = True
+    else:
+        first = tuple(_plain_arrow(rb.column(k)[0]) for k in keys)
+        change[0] = first != tuple(previous)
+    return change
+
+
+def _plain_arrow(scalar):
+    """Python value of an Arrow scalar (None for null)."""
+    return scalar.as_py()
+
+
 def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col: str):
     """mapInArrow function: position of each row within its group's run in this task.
 
-    Columns pass through as Arrow arrays (types and nulls untouched); only
-    the key columns are viewed through pandas to find where runs start.
+    Columns pass through as Arrow arrays (types and nulls untouched); run
+    starts are found by comparing each key with the previous row in Arrow.
     """
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
-        import pandas as pd
         import pyarrow as pa
         from pyspark import TaskContext
 
@@ -116,8 +154,7 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col:
             n = rb.num_rows
             if n == 0:
                 continue
-            key_frame = rb.select(list(keys)).to_pandas() if keys else pd.DataFrame(index=range(n))
-            starts = _run_starts(key_frame, keys, previous)
+            starts = _arrow_run_starts(rb, keys, previous)
             idx = np.arange(n, dtype=np.int64)
             seq = idx + seen
             seen += n
@@ -127,7 +164,7 @@ def _local_positions(keys: Sequence[str], pid_col: str, lpos_col: str, seq_col:
             cont = start_idx < 0
             lpos[cont] = idx[cont] + 1 + carry
             carry = int(lpos[-1])
-            previous = tuple(_plain(key_frame[k].iloc[-1]) for k in keys)
+            previous = tuple(_plain_arrow(rb.column(k)[n - 1]) for k in keys)
             yield pa.RecordBatch.from_arrays(
                 list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)), pa.array(lpos),
                                     pa.array(seq)],
@@ -330,8 +367,7 @@ def _forward_fill(keys: Sequence[str], flag: str, values: Sequence[str], pid_col
             n = rb.num_rows
             if n == 0:
                 continue
-            key_frame = rb.select(list(keys)).to_pandas() if keys else pd.DataFrame(index=range(n))
-            starts = _run_starts(key_frame, keys, previous)
+            starts = _arrow_run_starts(rb, keys, previous)
             run_id = np.cumsum(starts)
             flagged = np.asarray(rb.column(flag).fill_null(False).to_numpy(zero_copy_only=False),
                                  dtype=bool)
@@ -348,7 +384,7 @@ def _forward_fill(keys: Sequence[str], flag: str, values: Sequence[str], pid_col
                 carry = table.slice(int(filled[-1]), 1)
             elif run_id[-1] != 0:
                 carry = None
-            previous = tuple(_plain(key_frame[k].iloc[-1]) for k in keys)
+            previous = tuple(_plain_arrow(rb.column(k)[n - 1]) for k in keys)
             cols = list(rb.columns) + [pa.array(np.full(n, pid, dtype=np.int32)),
                                        pa.array(np.arange(seen, seen + n, dtype=np.int64)),
                                        pa.array(idx >= 0)]
