@@ -165,3 +165,18 @@ def test_default_partitioning_with_adaptive_coalescing(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_arrow_run_starts_with_nulls_and_batch_boundaries():
+    import pyarrow as pa
+
+    from linemill.operators.ordering import _arrow_run_starts
+
+    rb = pa.RecordBatch.from_arrays(
+        [pa.array(["a", "a", None, None, "b", "b"]), pa.array([1, 1, 1, 1, 2, 3])],
+        names=["k", "j"])
+    assert _arrow_run_starts(rb, ["k", "j"], None).tolist() == [True, False, True, False, True, True]
+    # The first row continues the previous batch's run only if every key matches.
+    assert _arrow_run_starts(rb, ["k", "j"], ("a", 1)).tolist()[0] is False
+    assert _arrow_run_starts(rb, ["k", "j"], ("a", 2)).tolist()[0] is True
+    assert _arrow_run_starts(rb, [], ("x",)).tolist() == [False] * 6
