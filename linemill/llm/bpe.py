@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable
 
@@ -33,7 +34,9 @@ from linemill.llm.columns import by_position, with_names
 #: How text is split before encoding; tokens never cross a match.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Longest word, in characters, whose encoding is remembered, and how many are.
-WORD_CHARS, WORDS = 48, 400_000
+WORD_CHARS, WORDS = 48, 600_000
+#: A space that no visible character follows.
+LOOSE_SPACE = re.compile(r" (?!\S)").search
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,51 +45,99 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge_by_rank(text: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Join the neighbours of lowest rank until none can be joined."""
-    parts = [text[i:i + 1] for i in range(len(text))]
-    while len(parts) > 1:
-        rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
-            break
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-    return parts
+class Remembered(dict):
+    """Results of a function, kept for short strings and up to a fixed number."""
 
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.function(key)
+        if len(key) <= WORD_CHARS:
+            if len(self) >= WORDS:
+                self.clear()
+            self[key] = value
+        return value
 
-class Encoder(dict):
-    """Word -> its token ids as packed little-endian 32-bit integers."""
+
+class Encoder:
+    """Encode and decode with one rank table.
+
+    Encodings are packed little-endian 32-bit token ids, so that those of
+    words can be joined as bytes.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self.fit: dict[tuple[int, int], bool] = {}
         self.finder = ahocorasick.Automaton()
         for token, i in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (i, len(token)))
         self.finder.make_automaton()
         self.split = regex.compile(SPLIT).findall
+        self.words = Remembered(self.encode_word)
+        self.spaced = Remembered(lambda chunk: self.encode_chunk(" " + chunk))
 
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        i = self.ranks.get(data)
-        ids = array("I", [i] if i is not None else self.backtrack(data)).tobytes()
-        if len(word) <= WORD_CHARS:
-            if len(self) >= WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def last_merge(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes ``token``.
+
+        None for single bytes and for tokens that merging never reaches.
+        """
+        if token not in self.halves:
+            data = self.tokens[token]
+            parts = [data[i:i + 1] for i in range(len(data))]
+            while len(parts) > 2:
+                rank, i = min((self.ranks.get(a + b, token), i)
+                              for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank >= token:
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            self.halves[token] = (
+                (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None)
+        return self.halves[token]
+
+    def reachable(self, token: int) -> bool:
+        return len(self.tokens[token]) == 1 or self.last_merge(token) is not None
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left``."""
+        """Whether merging the joined bytes of two tokens gives the two again.
+
+        Undoes their merges, latest first.  If at some stage the tokens that
+        touch could have been joined before the merge just undone, merging
+        would have joined them, and the two tokens can't stand side by side.
+        """
         known = self.fit.get((left, right))
         if known is None:
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.fit[left, right] = merge_by_rank(a + b, self.ranks) == [a, b]
+            known = self.reachable(left) and self.reachable(right) and self._fits(left, right)
+            self.fit[left, right] = known
         return known
 
+    def _fits(self, left: int, right: int) -> bool:
+        before = len(self.ranks)
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < before:
+                return False
+            undo_left, undo_right = self.last_merge(left), self.last_merge(right)
+            if undo_left and (left > right or not undo_right):
+                before, left = left, undo_left[1]
+            elif undo_right:
+                # Of equal ranks the leftmost is merged first.
+                before, right = right + 1, undo_right[0]
+            else:
+                return True
+
+    def encode_word(self, word: str) -> bytes:
+        """One match of the split pattern."""
+        data = word.encode()
+        i = self.ranks.get(data)
+        return array("I", [i] if i is not None else self.backtrack(data)).tobytes()
+
     def backtrack(self, data: bytes) -> list[int]:
-        """Token ids of one word."""
+        """Token ids of one word that is no token itself."""
         size = len(data)
         starting: list[list[tuple[int, int]]] = [[] for _ in range(size)]
         for last, (i, length) in self.finder.iter(data.decode("latin-1")):
@@ -111,9 +162,20 @@ class Encoder(dict):
                 left -= 1
         return [i for _, i, _ in chosen]
 
+    def encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.split(chunk)))
+
     def encode(self, text: str) -> bytes:
-        """Packed token ids of a text."""
-        return b"".join(map(self.__getitem__, self.split(text)))
+        """Packed token ids of a text.
+
+        The split pattern always starts a match at a space before a visible
+        character.  So texts are cut there first, and most chunks are words
+        that were seen before.
+        """
+        if LOOSE_SPACE(text):
+            return self.encode_chunk(text)
+        first, *spaced = text.split(" ")
+        return self.encode_chunk(first) + b"".join(map(self.spaced.__getitem__, spaced))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
