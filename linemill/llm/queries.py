@@ -13,6 +13,7 @@ from linemill.llm.bpe import Tokenizer
 from linemill.llm.columns import only
 from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan
+from linemill.llm.toxicity import held_out, score_toxicity, train
 from linemill.sources.tables import read_table
 
 
@@ -39,3 +40,11 @@ def byte_bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizer.decode(encoded).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, from a model that never saw held-out labels."""
+    docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    model = train(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
