@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from linemill.llm.bpe import Tokenizer
 from linemill.llm.columns import only
+from linemill.llm.forest import link_near_vectors
 from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan
+from linemill.llm.near_dedup import mark_near_duplicates
+from linemill.llm.nearest import nearest_neighbours
 from linemill.llm.toxicity import held_out, score_toxicity, train
 from linemill.sources.tables import read_table
 
@@ -48,3 +51,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document and whether it stays."""
+    docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return mark_near_duplicates(docs).select("doc_id", "group_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each vector to others of cosine 0.9 or more, and its component."""
+    vectors = only(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return link_near_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
