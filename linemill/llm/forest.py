@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from linemill.llm.columns import by_position, with_names
 from linemill.llm.components import connected_components
-from linemill.llm.vectors import matrix, usable_vectors
+from linemill.llm.vectors import spread_least, unit_vectors, usable_vectors
 from linemill.session import require_checkpoint_dir, ship_package
 
-TREES, LEVELS = 6, 4
+TREES, LEVELS = 4, 6
 #: Most vectors in a leaf or in one side of a tile, and in a sample to fit cuts.
-LEAF, SAMPLE = 2048, 4000
+LEAF, SAMPLE = 4096, 4000
 
 
 def direction(tree: int, cell: str, attempt: int, dims: int) -> np.ndarray:
@@ -53,12 +53,18 @@ def overlap(threshold: float, dims: int) -> float:
 
 
 def fit_cuts(vectors: np.ndarray, tree: int, cell: str, rows: float, threshold: float) -> list[dict]:
-    """Cuts of one part and of the parts they make, for ``rows`` vectors like these."""
+    """Cuts of one part and of the parts they make, for ``rows`` vectors like these.
+
+    A part that needs more cuts in another round is listed without a place.
+    """
     dims, cuts, parts = vectors.shape[1], [], [(cell, vectors, rows)]
     strip = overlap(threshold, dims)
     while parts:
         name, some, size = parts.pop()
-        if size <= LEAF or len(some) < 32 or len(name) - len(cell) == LEVELS:
+        if size <= LEAF:
+            continue
+        if len(some) < 32 or len(name) - len(cell) == LEVELS:
+            cuts.append({"cell": name, "attempt": 0, "at": None})
             continue
         best = None
         for attempt in range(4):
@@ -68,7 +74,7 @@ def fit_cuts(vectors: np.ndarray, tree: int, cell: str, rows: float, threshold:
                 if best is None or b - a < best[0]:
                     best = int(b - a), max(int(b), len(along) - int(a)), attempt, float(at)
         if best[1] > 0.85 * len(some):
-            continue
+            continue  # a crowd of near copies
         cuts.append({"cell": name, "attempt": best[2], "at": best[3]})
         along = some @ direction(tree, name, best[2], dims)
         for side, inside in (("0", along <= best[3] + strip), ("1", along >= best[3] - strip)):
@@ -77,60 +83,61 @@ def fit_cuts(vectors: np.ndarray, tree: int, cell: str, rows: float, threshold:
 
 
 def plant(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``tree, cell, vec_id`` of every leaf that each unit vector is in."""
-    strip_of = lambda dims: overlap(threshold, dims)
+    """``tree, cell, vec_id`` of every leaf that each vector is in."""
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    cut = pa.struct([("cell", pa.string()), ("attempt", pa.int32()), ("at", pa.float64())])
 
     def fit(key, table):
         tree, cell = (k.as_py() for k in key)
-        cuts = fit_cuts(matrix(table.column("unit")), tree, cell, table.column("n")[0].as_py(), threshold)
-        return pa.table({"tree": pa.array([tree], pa.int32()), "cell": [cell], "cuts": pa.array(
-            [cuts], pa.list_(pa.struct([("cell", pa.string()), ("attempt", pa.int32()), ("at", pa.float64())])))})
+        cuts = fit_cuts(unit_vectors(table.column("embedding")), tree, cell,
+                        table.column("n")[0].as_py(), threshold)
+        return pa.table({"tree": pa.array([tree], pa.int32()), "cell": [cell],
+                         "cuts": pa.array([cuts], pa.list_(cut))})
 
     def send(batches):
         for batch in batches:
-            ids, units = batch.column("vec_id"), batch.column("unit")
-            trees, cells = batch.column("tree").to_pylist(), batch.column("cell").to_pylist()
+            ids, vectors = batch.column("vec_id"), batch.column("embedding")
             runs: dict[tuple[int, str], list[int]] = {}
-            for row, key in enumerate(zip(trees, cells)):
+            for row, key in enumerate(zip(*(batch.column(c).to_pylist() for c in ("tree", "cell")))):
                 runs.setdefault(key, []).append(row)
             for (tree, cell), rows in runs.items():
                 cuts = {c["cell"]: c for c in batch.column("cuts")[rows[0]].as_py() or ()}
                 rows = np.array(rows)
-                some = matrix(units.take(pa.array(rows)))
+                some = unit_vectors(vectors.take(pa.array(rows)))
+                strip = overlap(threshold, some.shape[1])
                 parts = [(cell, np.arange(len(rows)))]
                 while parts:
                     name, inside = parts.pop()
-                    if cut := cuts.get(name):
-                        along = some[inside] @ direction(tree, name, cut["attempt"], some.shape[1])
-                        strip = strip_of(some.shape[1])
-                        parts += [(name + "0", inside[along <= cut["at"] + strip]),
-                                  (name + "1", inside[along >= cut["at"] - strip])]
-                    elif len(inside):
-                        at = pa.array(rows[inside])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([tree] * len(at), pa.int32()), pa.array([name] * len(at)),
-                             pa.array([name == cell] * len(at)), ids.take(at), units.take(at)],
-                            names=["tree", "cell", "done", "vec_id", "unit"])
-
-    form = "tree int, cell string, done boolean, vec_id long, unit array<double>"
-    open_cells = vectors.select(
+                    known = cuts.get(name)
+                    if known and known["at"] is not None:
+                        along = some[inside] @ direction(tree, name, known["attempt"], some.shape[1])
+                        parts += [(name + "0", inside[along <= known["at"] + strip]),
+                                  (name + "1", inside[along >= known["at"] - strip])]
+                        continue
+                    at = pa.array(rows[inside], pa.int64())
+                    # Only parts that need more cuts carry their vectors on.
+                    kept = vectors.take(at) if known else pa.nulls(len(at), vectors.type)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([tree] * len(at), pa.int32()), pa.array([name] * len(at), pa.string()),
+                         ids.take(at), kept], names=["tree", "cell", "vec_id", "embedding"])
+
+    parts = vectors.select(
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"),
-        F.concat(F.size("unit").cast("string"), F.lit(":")).alias("cell"),
-        F.lit(False).alias("done"), "vec_id", "unit")
+        F.concat(F.size("embedding").cast("string"), F.lit(":")).alias("cell"), "vec_id", "embedding")
     leaves = None
     while True:
-        sizes = open_cells.groupBy("tree", "cell").agg(F.count("*").alias("n"))
+        sizes = parts.groupBy("tree", "cell").agg(F.count("*").alias("n"))
         drawn = (
-            open_cells.join(sizes.where(F.col("n") > LEAF), ["tree", "cell"])
+            parts.join(sizes.where(F.col("n") > LEAF), ["tree", "cell"])
             .where(F.pmod(F.xxhash64("vec_id", "cell"), F.col("n")) < SAMPLE))
-        cuts = drawn.select("tree", "cell", "n", "unit").groupBy("tree", "cell").applyInArrow(
+        cuts = drawn.select("tree", "cell", "n", "embedding").groupBy("tree", "cell").applyInArrow(
             fit, "tree int, cell string, cuts array<struct<cell string, attempt int, at double>>")
-        sent = open_cells.drop("done").join(cuts, ["tree", "cell"], "left").mapInArrow(send, form).checkpoint()
-        # A part that its own cuts left whole is a leaf.
-        ended = sent.where("done").select("tree", "cell", "vec_id")
+        sent = parts.join(cuts, ["tree", "cell"], "left").mapInArrow(
+            send, f"tree int, cell string, vec_id long, embedding {kind}").checkpoint()
+        ended = sent.where(F.col("embedding").isNull()).drop("embedding")
         leaves = ended if leaves is None else leaves.unionByName(ended)
-        open_cells = sent.where("not done")
-        if open_cells.isEmpty():
+        parts = sent.where(F.col("embedding").isNotNull())
+        if parts.isEmpty():
             return leaves
 
 
@@ -140,7 +147,7 @@ def compare_tile(threshold: float):
         tree, here, low, high = (k.as_py() for k in key)
         block = table.column("block").to_numpy()
         ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        units = matrix(table.column("unit"))
+        units = unit_vectors(table.column("embedding"))
         # The leaves before this one, as columns of a 0/1 matrix.
         leaves = table.column("leaves").combine_chunks()
         owner = np.repeat(np.arange(len(ids)), np.diff(leaves.offsets.to_numpy()))
@@ -159,17 +166,8 @@ def compare_tile(threshold: float):
         links[a] += fresh @ copies[b]
         if low != high:
             links[b] += fresh.T @ copies[a]
-        # Spread the least id along the links until nothing changes.
         root = ids.copy()
-        a, b, near = a[near.any(1)], b[near.any(0)], near[near.any(1)][:, near.any(0)]
-        while len(a):
-            old = root.copy()
-            far = np.iinfo(np.int64).max
-            root[a] = np.minimum(root[a], np.where(near, root[b], far).min(1))
-            root[b] = np.minimum(root[b], np.where(near, root[a][:, None], far).min(0))
-            if (root == old).all():
-                break
-        linked = np.union1d(a, b)
+        linked = spread_least(root, a, b, near)
         return pa.table({"vec_id": ids[linked], "root": root[linked], "links": links[linked]})
     return compare
 
@@ -188,17 +186,9 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9) -> DataFrame:
     vectors = usable_vectors(table)
     same = vectors.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     members = vectors.join(same, "embedding").select("vec_id", "first", "copies")
-    # Scaled by the largest component first, so that squares neither vanish nor overflow.
-    wide = F.transform("embedding", lambda x: x.cast("double"))
-    most = F.array_max(F.transform("wide", F.abs))
-    norm = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda s, x: s + x * x))
-    distinct = (
-        same.withColumn("wide", wide).withColumn("most", most)
-        .withColumn("wide", F.transform("wide", lambda x: x / F.col("most"))).withColumn("norm", norm)
-        .select(F.col("first").alias("vec_id"), "copies",
-                F.transform("wide", lambda x: x / F.col("norm")).alias("unit")).checkpoint())
-
-    leaves = plant(distinct.select("vec_id", "unit"), threshold)
+    distinct = same.select(F.col("first").alias("vec_id"), "copies", "embedding").checkpoint()
+
+    leaves = plant(distinct.select("vec_id", "embedding"), threshold)
     sizes = leaves.groupBy("tree", "cell").agg(
         F.ceil(F.count("*") / F.lit(LEAF)).cast("int").alias("blocks"))
     placed = leaves.join(sizes, ["tree", "cell"]).groupBy("vec_id").agg(F.collect_list(F.struct(
@@ -211,7 +201,7 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9) -> DataFrame:
         .withColumn("at", F.explode("places")).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)))
         .select(at["tree"].alias("tree"), at["leaf"].alias("leaf"), F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"), "block", "vec_id", "copies", "unit", "leaves"))
+                F.greatest("block", "other").alias("high"), "block", "vec_id", "copies", "embedding", "leaves"))
     found = tiles.groupBy("tree", "leaf", "low", "high").applyInArrow(
         compare_tile(threshold), "vec_id long, root long, links long").checkpoint()
 

@@ -12,9 +12,9 @@ documents of similarity 0.8 share one with probability 0.997.
 Verification.  Documents with equal sets are one from the start.  The members
 of a bucket are first compared with its smallest one only, which links most
 groups of copies, however large, in linear time.  What is left are members
-unlike that leader.  They are compared with the members of other groups in the
-bucket.  Weighted Jaccard distance is a metric, so members whose distance to
-the leader differs by more than 0.2 can't be linked and aren't compared.
+unlike that leader.  They are compared with all others of the same leader, in
+tiles of bounded size: a tile is one matrix product over the shingles that its
+documents share, and gives back one row per linked document, not one per pair.
 
 Rarity.  Documents per shingle are counted in a table of fixed size, whatever
 the corpus: what is spread evenly over the table is the share of rare shingles
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from linemill.llm.columns import by_position, only, with_names
 from linemill.llm.components import connected_components
 from linemill.llm.shingles import mix, shingle_counts
+from linemill.llm.vectors import spread_least
 from linemill.session import new_work_dir, ship_package
 
 BANDS, DRAWS = 8, 3
@@ -43,6 +44,8 @@ BANDS, DRAWS = 8, 3
 SLOTS, PART = 1 << 20, 1 << 14
 #: Text bytes handled at once in a task, about.
 AT_ONCE = 1 << 20
+#: Documents on one side of a tile, and shingles per matrix product.
+BLOCK, COLUMNS = 2048, 4096
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -199,6 +202,50 @@ def similarities(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
         .mapInArrow(compare, "a long, b long, similarity double"))
 
 
+def compare_crowd(rarity, threshold: float):
+    """Links between different groups among the documents of one tile."""
+    def compare(table: pa.Table) -> pa.Table:
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        ids, group = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+        block, alone = table.column("block").to_numpy(), table.column("alone").to_numpy()
+        links = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)}
+        if len(np.unique(group)) < 2 or not alone.any():
+            return pa.table(links)
+        hashes, counts, owner = [], [], []
+        for first, texts in chunks([x.as_py() or "" for x in table.column("text")]):
+            some, count, starts = shingle_counts(texts)
+            hashes.append(some)
+            counts.append(count)
+            owner.append(np.repeat(np.arange(len(texts)) + first, np.diff(starts)))
+        hashes, counts, owner = map(np.concatenate, (hashes, counts, owner))
+        weight = rarity.value[slot(hashes)]
+        total = np.bincount(owner, counts * weight, len(ids))
+        # A shingle that occurs n times is n shingles; those of one document alone link nothing.
+        again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        with np.errstate(over="ignore"):
+            hashes = np.repeat(hashes, counts) + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        owner, weight = np.repeat(owner, counts), np.repeat(weight, counts)
+        _, column, often = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(often[column] > 1)
+        shared = shared[np.argsort(column[shared], kind="stable")]
+        owner, weight = owner[shared], weight[shared]
+        column = np.unique(column[shared], return_inverse=True)[1]
+
+        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        common = np.zeros((len(a), len(b)))
+        for first in range(0, column.max(initial=-1) + 1, COLUMNS):
+            part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+            has = np.zeros((len(ids), COLUMNS), np.float32)
+            has[owner[part], column[part] - first] = np.sqrt(weight[part])
+            common += has[a] @ has[b].T
+        near = common >= threshold * (total[a][:, None] + total[b] - common) - 1e-4
+        near &= (alone[a][:, None] | alone[b]) & (group[a][:, None] != group[b])
+        root = ids.copy()
+        linked = spread_least(root, a, b, near)
+        return pa.table({"a": ids[linked], "b": root[linked]})
+    return compare
+
+
 def duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, group_id)`` of the documents that have a near duplicate.
 
@@ -228,7 +275,9 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where("n > 1").drop("n"))
     # A bucket is told apart from others by its leader and its key.
     members = stored(placed.join(leaders, ["band", "key"]), "members")
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The ids grow with the corpus: they are merged with the texts, never broadcast.
+    wanted = members.select("doc_id").distinct().hint("merge")
+    texts = stored(docs.join(wanted, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
 
     to_leader = members.where("doc_id != leader").select(
@@ -238,23 +287,24 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = copies.unionByName(led.where(near).select("a", "b"))
     groups = connected_components(links)
 
-    # Members unlike their leader, against members of other groups in the bucket.
+    # Members unlike their leader, against the others of the same leader.
     group = groups.select(F.col("node").alias("doc_id"), "component")
-    known = led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "similarity")
-    within = (
-        members.where("doc_id != leader").join(known, ["doc_id", "leader"])
-        .join(group, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id")))
-    unlike = within.where(~near).select(
-        "band", "key", F.col("doc_id").alias("a"), F.col("component").alias("group_a"),
-        F.col("similarity").alias("similarity_a"))
-    rest = (
-        within.join(unlike, ["band", "key"])
-        .where((F.col("component") != F.col("group_a"))
-               & (F.abs(F.col("similarity") - F.col("similarity_a")) <= 1 - threshold)
-               & (near | (F.col("a") < F.col("doc_id"))))
-        .select("a", F.col("doc_id").alias("b")).distinct())
-    more = stored(similarities(rest, texts, rarity).where(near).select("a", "b"), "more")
+    own = F.coalesce("component", "doc_id")
+    alone = F.col("similarity") < threshold
+    crowd = (
+        led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "similarity")
+        .join(group, "doc_id", "left").withColumns({"component": own, "alone": alone})
+        .join(led.groupBy(F.col("b").alias("leader")).agg(
+            F.count("*").alias("n"), F.count_if(F.col("similarity") < threshold).alias("n_alone"))
+            .where("n > 1 and n_alone > 0"), "leader")
+        .withColumn("blocks", F.ceil(F.col("n") / F.lit(BLOCK)).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    more = stored(
+        crowd.select("leader", "low", "high", "block", "doc_id", "component", "alone")
+        .join(texts, "doc_id").groupBy("leader", "low", "high")
+        .applyInArrow(compare_crowd(rarity, threshold), "a long, b long"), "more")
     if not more.isEmpty():
         groups = connected_components(groups.select(
             F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
