@@ -16,6 +16,7 @@ from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan
 from linemill.llm.near_dedup import mark_near_duplicates
 from linemill.llm.nearest import nearest_neighbours
+from linemill.llm.repeats import drop_repeats
 from linemill.llm.toxicity import held_out, score_toxicity, train
 from linemill.sources.tables import read_table
 
@@ -69,3 +70,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each vector to others of cosine 0.9 or more, and its component."""
     vectors = only(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return link_near_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat earlier text, and the SHA-256 of the rest."""
+    docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return drop_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
