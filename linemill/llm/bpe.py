@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 from array import array
 from collections.abc import Iterable
 
@@ -182,15 +183,15 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_ENCODERS: dict[int, Encoder] = {}
+_ENCODERS: dict[str, Encoder] = {}
 
 
-def encoder_of(shared) -> Encoder:
+def encoder_of(name: str, ranks) -> Encoder:
     """This worker's encoder for a broadcast rank table, built once."""
-    if shared.id not in _ENCODERS:
+    if name not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[shared.id] = Encoder(shared.value)
-    return _ENCODERS[shared.id]
+        _ENCODERS[name] = Encoder(ranks.value)
+    return _ENCODERS[name]
 
 
 def vocabulary_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -207,6 +208,7 @@ class Tokenizer:
 
     def __init__(self, spark, path: str | None = None):
         self.ranks = spark.sparkContext.broadcast(read_ranks(path or vocabulary_path()))
+        self.name = uuid.uuid4().hex
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``tokens``: the ids of ``text`` as little-endian 32-bit integers.
@@ -222,10 +224,10 @@ class Tokenizer:
 
     def _map(self, docs: DataFrame, column: str, added: str, one) -> DataFrame:
         frame, at = by_position(docs, column)
-        ranks, name = self.ranks, at[column]
+        ranks, encoder_name, name = self.ranks, self.name, at[column]
 
         def of_batch(batch: pa.RecordBatch) -> Iterable[pa.Array]:
-            encoder = encoder_of(ranks)
+            encoder = encoder_of(encoder_name, ranks)
             yield pa.array([one(encoder, x.as_py()) for x in batch.column(name)], pa.binary())
 
         return with_names(add_columns(frame, "made binary", of_batch), docs.columns,
