@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.arrow import add_columns
 from linemill.llm.columns import by_position, only, with_names
+from linemill.llm.shingles import shingle_counts
 
 #: Letters per subsequence, the longest span of one, and the weight of a gap.
 ORDER, SPAN, DECAY = 4, 6, 0.6
@@ -75,10 +76,13 @@ def letters(text: str) -> np.ndarray:
 
     Characters that are neither letters nor white space are left out, and so
     are blanks between single letters: ``i.d.i.o.t`` and ``i d i o t`` read as
-    ``idiot``.
+    ``idiot``.  Of a letter drawn out over more than two places, two stay.
     """
     codes = CODE[np.frombuffer(text.encode("utf-16-le", "surrogatepass"), "<u2")]
     codes = np.maximum(np.concatenate([[-1], codes[codes != 0], [-1, -1]]), 0)
+    longer = np.zeros(len(codes), bool)
+    longer[2:] = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] > 0)
+    codes = codes[~longer]
     blank = codes == 0
     single = ~blank[1:-1] & blank[:-2] & blank[2:]
     between = np.zeros(len(codes), bool)
@@ -221,25 +225,26 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-odds))
 
 
-def distinct_texts(texts: list[list[str]]) -> list[int]:
+def distinct_texts(texts: list[str]) -> list[int]:
     """Indices of texts without near copies of earlier ones.
 
     A group of copies would pass its chance words off as shared by many.  Near
-    copies agree in most of their least word hashes.
+    copies agree in most of their least shingle hashes.
     """
     seen, kept = set(), []
-    for i, words in enumerate(texts):
-        prints = {(k, min((zlib.crc32(w.encode(), k) for w in words), default=0)) for k in range(4)}
-        if len(prints & seen) < 2 or not words:
+    for i, text in enumerate(texts):
+        prints = set(shingle_counts([text])[0][:4].tolist())
+        if 2 * len(prints & seen) <= len(prints):
             kept.append(i)
         seen |= prints
     return kept
 
 
 def with_letter(word: str) -> list[str]:
-    """Spellings of a word with a letter put in at each place, chosen by its hash."""
-    letter = chr(97 + zlib.crc32(word.encode()) % 26)
-    return [word[:k] + letter + word[k:] for k in range(1, len(word))]
+    """Two spellings of a word with one letter put in, chosen by its hash."""
+    chance = zlib.crc32(word.encode())
+    at = 1 + chance % (len(word) - 1)
+    return [word[:k] + chr(97 + (chance >> 8) % 26) + word[k:] for k in sorted({at, len(word) - at})]
 
 
 def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: int = 4,
@@ -249,13 +254,18 @@ def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: i
     if y.min(initial=1) == y.max(initial=0):
         raise ValueError("training needs documents of both labels")
     words = [sorted(words_of(t)) for t in texts]
-    kept = distinct_texts(words)
+    kept = distinct_texts(texts)
     learn = [i for k, i in enumerate(kept) if k % 4]
     clean = Counter(w for i in learn if not y[i] for w in words[i])
+    hostile = Counter(w for i in learn if y[i] for w in words[i])
+    # Labels err: a word may stand in a clean document for every twenty toxic ones.
+    clean = {w: n for w, n in clean.items() if 20 * n > hostile[w]}
     toxic = [i for i in learn if y[i] and set(words[i]) - clean.keys()]
     if not toxic:
         raise ValueError("no toxic training document has a word that clean ones lack")
     shared = Counter(w for i in toxic for w in words[i] if w not in clean)
+    # Words that many toxic documents share and no clean one has stay in throughout.
+    telling = [w for w, n in shared.most_common(200) if n >= max(5, 0.03 * len(toxic))]
     common = sorted(clean, key=lambda w: (zlib.crc32(w.encode()), w))
     value = lambda w: (shared[w], -zlib.crc32(w.encode()))
     good = common[:negatives]
@@ -264,8 +274,8 @@ def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: i
             (w for w in words[i] if w not in clean), key=value, reverse=True)[:2])
         # A word that only one or two documents put forward is there by chance.
         support = min(max(2, len(toxic) // 150), chosen.most_common(1)[0][1])
-        bad = [w for w, n in chosen.most_common(3000) if n >= support]
-        table = train_words(bad + [v for w in bad[:100] for v in with_letter(w)], good, landmarks)
+        bad = list(dict.fromkeys(telling + [w for w, n in chosen.most_common(3000) if n >= support]))
+        table = train_words(bad + [v for w in bad[:300] for v in with_letter(w)], good, landmarks)
         pool = sorted({w for i in toxic for w in words[i]})
         score = dict(zip(pool, joined(pool).scores(table)))
         value = lambda w: (score[w] + 0.05 * min(shared[w], 10), shared[w])
@@ -297,7 +307,7 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
     """Fit on at most about ``max_rows`` labelled documents, chosen by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
