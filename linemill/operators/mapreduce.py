@@ -44,26 +44,28 @@ def _schema(s) -> T.StructType:
 def map_pairs(df: DataFrame, mapper: Mapper, schema, columns: Sequence[str] | None = None) -> DataFrame:
     """Flat-map every input row through ``mapper(*values)`` into ``schema`` rows.
 
-    Runs in Arrow batches via ``mapInPandas``; the mapper may emit zero or
-    more tuples per row.
+    The mapper gets exact Python values (``None`` for null) and may emit
+    zero or more tuples per row.
     """
-    import pandas as pd
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
 
     out = _schema(schema)
     names = out.fieldNames()
     cols = list(columns or df.columns)
 
     def run(batches: Iterator) -> Iterator:
-        for pdf in batches:
+        schema = to_arrow_schema(out)
+        for batch in batches:
             emitted = []
-            for values in zip(*(pdf[c] for c in cols)):
+            for values in zip(*(column.to_pylist() for column in batch.columns)):
                 for pair in mapper(*values) or ():
-                    emitted.append(tuple(pair))
+                    emitted.append(dict(zip(names, pair)))
             if emitted:
-                yield pd.DataFrame(emitted, columns=names)
+                yield pa.RecordBatch.from_pylist(emitted, schema=schema)
 
     ship_package(df.sparkSession)
-    return df.select(*cols).mapInPandas(run, out)
+    return df.select(*cols).mapInArrow(run, out)
 
 
 def combine_pairs(pairs: DataFrame, keys: Sequence[str], combiner: Reducer) -> DataFrame:
@@ -116,6 +118,8 @@ def reduce_pairs(pairs: DataFrame, keys: Sequence[str],
         raise ValueError("a Python reducer needs an output schema")
     group_keys = list(grouping or keys)
     value_cols = [c for c in pairs.columns if c not in group_keys and c != "__part"]
+    # Within a group the rest of the full key comes first in the order.
+    sort = [*[k for k in keys if k not in group_keys], *sort]
 
     routed_key = partitioner is not None  # plain bool: the closure is shipped to executors
 

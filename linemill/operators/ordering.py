@@ -226,13 +226,12 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
     Rows equal in all group and order columns get distinct, interchangeable
     positions.  Skew-safe and single-shuffle:
 
-    1. one range exchange on (group, order, row hash); contiguous ranges
-       may be coalesced by adaptive execution, consistently for every read;
-    2. an Arrow pass numbers the rows of each group within each task;
-    3. an aggregate over the same numbered rows - Spark reuses the one
-       exchange for both uses, so both see the same range bounds -
-       summarises each task by its first group, last group and the size
-       of the last group: at most one row per task;
+    1. one range exchange on (group, order, row hash);
+    2. an Arrow pass numbers the rows of each group within each task, and
+       the numbered rows are stored in the shared checkpoint folder;
+    3. an aggregate over the stored rows summarises each task by its first
+       group, last group and the size of the last group: at most one row
+       per task;
     4. a window over that summary gives the offset of each slice inside
        its group, broadcast back (its size is bounded by the task count).
     """
@@ -251,12 +250,10 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str],
         T.StructField(seq_col, T.LongType(), False),
     ])
     local = ranged.mapInArrow(_local_positions(list(groups), pid_col, lpos_col, seq_col), schema)
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both uses of ``local`` below must read one and the same range
-        # exchange (range bounds are sampled per exchange).  Without exchange
-        # reuse, pin the numbered rows in the shared checkpoint folder.
-        require_checkpoint_dir(spark)
-        local = local.checkpoint(eager=True)
+    # Both uses of ``local`` below must see the same slices.  Stored once, they
+    # do, whatever a later coalesce or union makes of the plan.
+    require_checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
 
     gkey = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_"))
     # Per task: its first group, its last group and how many of its rows
@@ -430,9 +427,8 @@ def fill_forward_within_groups(df: DataFrame, groups: Sequence[str],
     local = ranged.mapInArrow(
         _forward_fill(list(groups), flag, list(values), pid_col, lpos_col, found_col, prefix),
         T.StructType(fields))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        require_checkpoint_dir(spark)
-        local = local.checkpoint(eager=True)
+    require_checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
 
     gkey = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_"))
     filled = F.struct(*[F.col(prefix + v).alias(v) for v in values])

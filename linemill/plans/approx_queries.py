@@ -9,11 +9,10 @@ from linemill.operators.scores import with_band
 from linemill.operators.wordcount import token_rows
 from linemill.sources.score_records import valid_records
 from linemill.sources.tables import read_table
-from linemill.sources.text_files import ensure_parallelism
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_rows(ensure_parallelism(read_table(spark, data_dir, "text_lines")))
+    return token_rows(read_table(spark, data_dir, "text_lines"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,14 @@ class IncrementalWordCount:
         if not self._exists(spark, f"{self.state_dir}/commits"):
             return []
         # One small row per committed run.
-        rows = spark.read.parquet(f"{self.state_dir}/commits").collect()
-        return sorted((int(r["run"]), r["attempt"], r["kind"]) for r in rows)
+        rows = spark.read.schema("run INT, kind STRING, attempt STRING").parquet(
+            f"{self.state_dir}/commits").collect()
+        return sorted((r["run"], r["attempt"], r["kind"]) for r in rows)
 
     def _commit(self, spark: SparkSession, run: int, attempt: str, kind: str) -> None:
-        spark.createDataFrame([(attempt, kind)], "attempt STRING, kind STRING").write.parquet(
-            f"{self.state_dir}/commits/run={run}")
+        # A folder of its own for each attempt: one that broke off holds no row and is in nobody's way.
+        spark.createDataFrame([(run, kind)], "run INT, kind STRING").coalesce(1).write.parquet(
+            f"{self.state_dir}/commits/attempt={attempt}")
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Current counts: the latest base plus every later delta, summed per word."""

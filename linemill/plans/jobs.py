@@ -23,6 +23,7 @@ Command line::
 
 from __future__ import annotations
 
+import re
 import sys
 from typing import Sequence
 
@@ -39,6 +40,7 @@ from linemill.sinks.text import (
     write_band_files,
     write_key_value,
     write_lines,
+    replace_output,
 )
 from linemill.sources.score_records import invalid_records, valid_records
 from linemill.sources.text_files import read_lines
@@ -107,7 +109,7 @@ def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = Non
     *inputs, output = args
     check_no_overlap(spark, output, inputs)
     if quarantine is not None:
-        check_no_overlap(spark, quarantine, inputs)
+        check_no_overlap(spark, quarantine, [*inputs, output])
     lines = read_lines(spark, *inputs)
     if quarantine is not None and not strict:
         invalid_records(lines, keep=("file_path",)).write.mode("overwrite").parquet(quarantine)
@@ -127,7 +129,7 @@ def top_scorer_lines_job(lines: DataFrame, output: str, inputs: Sequence[str] =
     check_no_overlap(lines.sparkSession, output, inputs)
     keep = ("file_path", "byte_offset")
     if quarantine is not None and not strict:
-        check_no_overlap(lines.sparkSession, quarantine, inputs)
+        check_no_overlap(lines.sparkSession, quarantine, [*inputs, output])
         invalid_records(lines, keep=keep).write.mode("overwrite").parquet(quarantine)
     write_top_scorers(valid_records(lines, strict=strict, keep=keep), output, inputs)
     return output
@@ -212,9 +214,9 @@ def lookup_job(spark: SparkSession, table: str, row_key: str, output: str) -> st
     from linemill.operators.cells import lookup_row
     from linemill.sources.cells import open_cells
 
-    inputs = [table] if "/" in table else []
-    check_no_overlap(spark, output, inputs)
-    lookup_row(open_cells(spark, table), row_key).write.mode("errorifexists").parquet(output)
+    named = re.fullmatch(r"\w+(\.\w+)*", table) and spark.catalog.tableExists(table)
+    inputs = [] if named else [table]
+    replace_output(lookup_row(open_cells(spark, table), row_key), output, inputs)
     return output
 
 

@@ -14,7 +14,7 @@ from linemill.operators import wordcount as wc
 from linemill.operators.ordering import positions_within_groups
 from linemill.sinks.text import key_value_line
 from linemill.sources.tables import read_table
-from linemill.sources.text_files import ensure_parallelism, union_inputs
+from linemill.sources.text_files import union_inputs
 
 # The single shared log file that several jobs read on its own.
 SHARED_LOG = "/data/wordcount/shared/common.log"
@@ -23,7 +23,7 @@ _TOKENS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensure_parallelism(read_table(spark, data_dir, "text_lines"))
+    return read_table(spark, data_dir, "text_lines")
 
 
 def _file_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -69,7 +69,7 @@ def word_count_repeated_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count when the shared log is listed twice among the inputs."""
     all_lines = read_table(spark, data_dir, "text_lines").select("file_path", "byte_offset", "line")
     again = _file_lines(spark, data_dir, SHARED_LOG).select("file_path", "byte_offset", "line")
-    return wc.word_count(ensure_parallelism(union_inputs(all_lines, again)))
+    return wc.word_count(union_inputs(all_lines, again))
 
 
 UNION_INPUTS_KEEP_DUPLICATES_SQL = f"""

@@ -75,15 +75,30 @@ def check_no_overlap(spark: SparkSession, output: str, inputs: Sequence[str]) ->
 
 
 def _replace(spark: SparkSession, staged: str, output: str) -> None:
+    """Put ``staged`` in the place of ``output``; a failed move keeps the old output."""
     jvm, fs, out = _jvm_fs(spark, output)
     src = jvm.org.apache.hadoop.fs.Path(staged)
-    if fs.exists(out):
-        fs.delete(out, True)
+    old = jvm.org.apache.hadoop.fs.Path(_staging_path(output))
+    replaces = fs.exists(out)
+    if replaces and not fs.rename(out, old):
+        raise IOError(f"could not move the previous output {output!r} aside")
     parent = out.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, out):
+    if not (fs.exists(src) and fs.rename(src, out)):
+        if replaces:
+            fs.rename(old, out)
         raise IOError(f"could not move staged output {staged!r} to {output!r}")
+    if replaces:
+        fs.delete(old, True)
+
+
+def replace_output(df: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet to ``output``, replacing it when complete."""
+    check_no_overlap(df.sparkSession, output, inputs)
+    staged = _staging_path(output)
+    df.write.parquet(staged)
+    _replace(df.sparkSession, staged, output)
 
 
 def _staging_path(output: str) -> str:

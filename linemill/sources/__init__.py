@@ -1,7 +1,7 @@
 """Readers: named tables, line files, score records and cell tables."""
 
 from linemill.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from linemill.sources.text_files import read_lines, union_inputs, ensure_parallelism
+from linemill.sources.text_files import read_lines, union_inputs
 from linemill.sources.score_records import (
     RECORD_SCHEMA,
     parse_record_fields,
@@ -17,7 +17,6 @@ __all__ = [
     "table_path",
     "read_lines",
     "union_inputs",
-    "ensure_parallelism",
     "RECORD_SCHEMA",
     "parse_record_fields",
     "valid_records",

@@ -101,8 +101,11 @@ def read_score_files(spark: SparkSession, *paths: str, quarantine: str | None =
     file path and line) before the records are returned; with ``strict``
     any invalid line fails the job.
     """
+    from linemill.sinks.text import check_no_overlap
     from linemill.sources.text_files import read_lines
 
+    if quarantine is not None:
+        check_no_overlap(spark, quarantine, paths)
     lines = read_lines(spark, *paths, recursive=recursive)
     if quarantine is not None and not strict:
         (invalid_records(lines, keep=("file_path",))

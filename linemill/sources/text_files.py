@@ -42,21 +42,3 @@ def union_inputs(*frames: DataFrame) -> DataFrame:
     if not frames:
         raise ValueError("union_inputs needs at least one input")
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in too few splits over more tasks.
-
-    A large file stored as a single row group is scanned by one task; when
-    the scan has fewer partitions than ``min_partitions`` (default: the
-    cluster's default parallelism) the rows are redistributed round-robin
-    before the expensive per-row work.  Inputs that already have enough
-    splits - the normal case for big tables - are returned unchanged, so
-    no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= target:
-        return df
-    return df.repartition(target)

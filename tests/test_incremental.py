@@ -52,3 +52,14 @@ def test_compaction_keeps_counts_and_later_merges(spark, scratch_dir):
     job.compact(spark)
     job.merge(spark, lines.where("byte_offset >= 150"))
     assert _counts(job.counts(spark)) == _counts(word_count(dedup_deliveries(lines)))
+
+
+def test_a_broken_off_commit_does_not_block_the_next_merge(spark, scratch_dir):
+    state = IncrementalWordCount(f"{scratch_dir}/state")
+    lines = spark.createDataFrame([("f", 0, "a b")], "file_path STRING, byte_offset BIGINT, line STRING")
+    os.makedirs(f"{scratch_dir}/state/commits/attempt=broken/_temporary")
+    assert state.merge(spark, lines) == 1
+    os.makedirs(f"{scratch_dir}/state/commits/attempt=later/_temporary")
+    more = spark.createDataFrame([("f", 4, "b")], lines.schema)
+    assert state.merge(spark, more) == 2
+    assert {(r["word"], r["cnt"]) for r in state.counts(spark).collect()} == {("a", 1), ("b", 2)}

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from linemill.operators.mapreduce import map_reduce
+from linemill.operators.mapreduce import map_pairs, map_reduce, reduce_pairs
 from linemill.operators.wordcount import word_count
 
 TOKEN = re.compile(r"[^ \t\n\r\f]+")
@@ -75,3 +75,17 @@ def test_large_group_streams_through_reducer(spark):
     out = map_reduce(df, lambda k, v: [(k, v)], "k STRING, v BIGINT", ["k"], reducer,
                      out_schema="k STRING, n BIGINT")
     assert [tuple(r) for r in out.collect()] == [("hot", 200000)]
+
+
+def test_mapper_gets_exact_integers_and_none(spark):
+    big = 2**62 + 1
+    df = spark.createDataFrame([(big,), (None,)], "v BIGINT")
+    got = map_pairs(df, lambda v: [(str(v), v)], "k STRING, v BIGINT").collect()
+    assert {tuple(r) for r in got} == {(str(big), big), ("None", None)}
+
+
+def test_grouping_keeps_full_key_order(spark):
+    df = spark.createDataFrame([("a", 2), ("a", 3), ("a", 1)], "k STRING, v BIGINT")
+    got = reduce_pairs(df, ["k", "v"], lambda key, values: [(key[0], ",".join(str(v) for v in values))],
+                       "k STRING, seen STRING", grouping=["k"]).collect()
+    assert [tuple(r) for r in got] == [("a", "1,2,3")]

@@ -180,3 +180,12 @@ def test_arrow_run_starts_with_nulls_and_batch_boundaries():
     assert _arrow_run_starts(rb, ["k", "j"], ("a", 1)).tolist()[0] is False
     assert _arrow_run_starts(rb, ["k", "j"], ("a", 2)).tolist()[0] is True
     assert _arrow_run_starts(rb, [], ("x",)).tolist() == [False] * 6
+
+
+def test_positions_survive_coalesce_and_union(spark):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id % 3 AS g", "id")
+    placed = positions_within_groups(rows, ["g"], ["id"], num_partitions=8)
+    wanted = {(r["g"], r["id"], r["pos"]) for r in placed.collect()}
+    assert len({(g, p) for g, _, p in wanted}) == 20_000
+    for again in (placed.coalesce(1), placed.coalesce(3), placed.unionByName(placed.limit(0))):
+        assert {(r["g"], r["id"], r["pos"]) for r in again.collect()} == wanted

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemill.operators.wordcount import word_count
-from linemill.plans.jobs import read_key_value_output, word_count_job, write_records_by_band
+from linemill.plans.jobs import lookup_job, read_key_value_output, word_count_job, write_records_by_band
 from linemill.sinks.text import OutputOverlapError, key_value_line, write_key_value
+from linemill.sources.score_records import read_score_files
 from linemill.sources.text_files import read_lines
 
 
@@ -218,3 +219,24 @@ def test_staging_folder_is_a_hidden_sibling_of_the_output():
     assert _staging_path("a/out/").startswith("a/_out.staging-")
     assert _staging_path("/x/out").startswith("/x/_out.staging-")
     assert _staging_path("hdfs://nn/x/out").startswith("hdfs://nn/x/_out.staging-")
+
+
+def test_quarantine_over_its_input_is_refused(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.csv"), "w") as f:
+        f.write("ann,20,female,5\nbad\n")
+    for quarantine in (source, scratch_dir, os.path.join(source, "bad")):
+        with pytest.raises(OutputOverlapError):
+            read_score_files(spark, source, quarantine=quarantine)
+    assert read_score_files(spark, source).count() == 1
+
+
+def test_lookup_job_replaces_its_output(spark, scratch_dir):
+    cells = os.path.join(scratch_dir, "cells")
+    spark.createDataFrame([("r", "f", "q", 1, "v")],
+                          "row_key STRING, family STRING, qualifier STRING, version BIGINT, value STRING"
+                          ).write.parquet(cells)
+    for _ in range(2):
+        lookup_job(spark, cells, "r", os.path.join(scratch_dir, "out"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "out")).count() == 1
