@@ -35,7 +35,7 @@ from linemill.llm.columns import by_position, with_names
 #: How text is split before encoding; tokens never cross a match.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Longest word, in characters, whose encoding is remembered, and how many are.
-WORD_CHARS, WORDS = 48, 400_000
+WORD_CHARS, WORDS = 48, 200_000
 #: A space that no visible character follows.
 LOOSE_SPACE = re.compile(r" (?!\S)").search
 
@@ -73,7 +73,7 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fit: dict[tuple[int, int], bool] = {}
+        self.fit: dict[int, bool] = {}
         self.finder = ahocorasick.Automaton()
         for token, i in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (i, len(token)))
@@ -110,10 +110,11 @@ class Encoder:
         touch could have been joined before the merge just undone, merging
         would have joined them, and the two tokens can't stand side by side.
         """
-        known = self.fit.get((left, right))
+        pair = left * len(self.ranks) + right
+        known = self.fit.get(pair)
         if known is None:
             known = self.reachable(left) and self.reachable(right) and self._fits(left, right)
-            self.fit[left, right] = known
+            self.fit[pair] = known
         return known
 
     def _fits(self, left: int, right: int) -> bool:
