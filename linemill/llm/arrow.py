@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from linemill.session import ship_package
 
 
+#: Rows handled at once: bounds what a task holds beside the batch itself.
+ROWS = 1000
+
+
 def add_columns(df: DataFrame, added: str, function: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """``df`` plus the columns of the DDL string ``added``.
 
@@ -22,8 +26,9 @@ def add_columns(df: DataFrame, added: str, function: Callable[[pa.RecordBatch],
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = list(function(batch))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *arrays], names=[*batch.schema.names, *extra.names])
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *function(part)], names=[*part.schema.names, *extra.names])
 
     return df.mapInArrow(each, StructType([*df.schema.fields, *extra.fields]))
