@@ -44,12 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
-    tokenizer = Tokenizer(spark)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = tokenizer.encode(docs.select("doc_id", "source", "text", digest.alias("digest"))).drop("text")
-    return tokenizer.decode(encoded).select(
+    encoded = Tokenizer(spark).encode_and_decode(docs.select("doc_id", "source", "text"))
+    return encoded.select(
         "doc_id", "source", "tokens", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))
+        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("decodes"))
 
 
 STAGES = [

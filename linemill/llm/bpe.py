@@ -16,9 +16,9 @@ encodings of recent words, up to a fixed number.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
-import uuid
 from array import array
 from collections.abc import Iterable
 
@@ -36,6 +36,8 @@ from linemill.llm.columns import by_position, with_names
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Longest word, in characters, whose encoding is remembered, and how many are.
 WORD_CHARS, WORDS = 48, 400_000
+#: Pairs of tokens whose answer is remembered.
+TOKEN_PAIRS = 1_000_000
 #: A space that no visible character follows.
 LOOSE_SPACE = re.compile(r" (?!\S)").search
 
@@ -80,7 +82,7 @@ class Encoder:
         self.finder.make_automaton()
         self.split = regex.compile(SPLIT).findall
         self.words = Remembered(self.encode_word)
-        self.spaced = Remembered(lambda chunk: self.encode_chunk(" " + chunk))
+        self.spaced = Remembered(self.encode_spaced)
 
     def last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``.
@@ -113,6 +115,8 @@ class Encoder:
         pair = left * len(self.ranks) + right
         known = self.fit.get(pair)
         if known is None:
+            if len(self.fit) >= TOKEN_PAIRS:
+                self.fit.clear()
             known = self.reachable(left) and self.reachable(right) and self._fits(left, right)
             self.fit[pair] = known
         return known
@@ -167,6 +171,11 @@ class Encoder:
     def encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split(chunk)))
 
+    def encode_spaced(self, chunk: str) -> bytes:
+        """A chunk with the space before it; a single word isn't remembered twice."""
+        words = self.split(" " + chunk)
+        return self.encode_word(words[0]) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
+
     def encode(self, text: str) -> bytes:
         """Packed token ids of a text.
 
@@ -208,8 +217,10 @@ class Tokenizer:
     """
 
     def __init__(self, spark, path: str | None = None):
-        self.ranks = spark.sparkContext.broadcast(read_ranks(path or vocabulary_path()))
-        self.name = uuid.uuid4().hex
+        ranks = read_ranks(path or vocabulary_path())
+        self.ranks = spark.sparkContext.broadcast(ranks)
+        # Named by content: a worker that has met the vocabulary keeps its encoder.
+        self.name = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``tokens``: the ids of ``text`` as little-endian 32-bit integers.
@@ -217,19 +228,31 @@ class Tokenizer:
         Null and empty texts have no tokens.  Special tokens' strings are
         ordinary text.  All other columns are kept.
         """
-        return self._map(docs, "text", "tokens", lambda e, x: e.encode(x or ""))
+        return self._map(docs, "text", lambda e, x: [e.encode(x or "")], "tokens")
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``decoded``: the bytes that ``tokens`` stand for; null gives none."""
-        return self._map(docs, "tokens", "decoded", lambda e, x: e.decode(x or b""))
+        return self._map(docs, "tokens", lambda e, x: [e.decode(x or b"")], "decoded")
+
+    def encode_and_decode(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``tokens`` of ``text`` and ``decoded``, the bytes that those stand for.
+
+        One pass: chained, the two steps would hold two Python workers per task.
+        """
+        def both(encoder: Encoder, text: str | None) -> list[bytes]:
+            tokens = encoder.encode(text or "")
+            return [tokens, encoder.decode(tokens)]
+
+        return self._map(docs, "text", both, "tokens", "decoded")
 
-    def _map(self, docs: DataFrame, column: str, added: str, one) -> DataFrame:
+    def _map(self, docs: DataFrame, column: str, one, *added: str) -> DataFrame:
         frame, at = by_position(docs, column)
         ranks, encoder_name, name = self.ranks, self.name, at[column]
 
         def of_batch(batch: pa.RecordBatch) -> Iterable[pa.Array]:
             encoder = encoder_of(encoder_name, ranks)
-            yield pa.array([one(encoder, x.as_py()) for x in batch.column(name)], pa.binary())
+            rows = [one(encoder, x.as_py()) for x in batch.column(name)]
+            return [pa.array(values, pa.binary()) for values in zip(*rows)]
 
-        return with_names(add_columns(frame, "made binary", of_batch), docs.columns,
-                          **{added: F.col("made")})
+        made = add_columns(frame, ", ".join(f"made_{a} binary" for a in added), of_batch)
+        return with_names(made, docs.columns, **{a: F.col(f"made_{a}") for a in added})

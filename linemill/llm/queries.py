@@ -39,9 +39,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, SHA-256 of its ids and of the decoded bytes."""
     docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
-    tokenizer = Tokenizer(spark)
-    encoded = tokenizer.encode(docs).select("doc_id", "tokens")
-    return tokenizer.decode(encoded).select(
+    return Tokenizer(spark).encode_and_decode(docs).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -65,6 +65,16 @@ def test_bpe_equals_the_reference_tokenizer():
         assert ours.decode(ids) == text.encode()
 
 
+def test_bpe_in_one_pass_equals_two(spark):
+    texts = ["two words, two words", None, "", "  \n x" * 3000, "é漢😀"]
+    docs, tokenizer = documents(spark, texts), bpe.Tokenizer(spark)
+    once = tokenizer.encode_and_decode(docs).select("doc_id", "tokens", "decoded").collect()
+    twice = tokenizer.decode(tokenizer.encode(docs)).select("doc_id", "tokens", "decoded").collect()
+    assert sorted(once) == sorted(twice)
+    assert [bytes(r.decoded).decode() for r in sorted(once)] == [t or "" for t in texts]
+    assert tokenizer.encode_and_decode(docs.limit(0)).count() == 0
+
+
 def test_near_duplicates_are_grouped(spark):
     base = words(1, 200).split()
     edited = [" ".join(base[:k * 30] + ["changed"] + base[k * 30 + 1:]) for k in range(1, 6)]
