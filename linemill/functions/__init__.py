@@ -20,7 +20,7 @@ from linemill.functions.records import (
     split_fields,
     strict_int,
 )
-from linemill.functions.sql import register_sql_functions
+from linemill.functions.sql import register_sql_function, register_sql_functions
 
 __all__ = [
     "TOKEN_PATTERN",
@@ -39,5 +39,6 @@ __all__ = [
     "strict_int",
     "age_band",
     "format_report",
+    "register_sql_function",
     "register_sql_functions",
 ]

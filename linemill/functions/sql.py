@@ -12,6 +12,15 @@ SQL_FUNCTIONS = {
 }
 
 
+def register_sql_function(spark: SparkSession, name: str, parameters: str, returns: str, body: str) -> None:
+    """Register a scalar function of your own, written as a SQL expression.
+
+    ``register_sql_function(spark, "initial", "s STRING", "STRING", "left(s, 1)")``
+    makes ``initial(s)`` callable from SQL in this session.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS {returns} RETURN {body}")
+
+
 def register_sql_functions(spark: SparkSession) -> list[str]:
     """Register the scalar functions so plain SQL can call them by name.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.text import epoch_millis
 from linemill.operators.ordering import fill_forward_within_groups
-from linemill.operators.skew import hot_keys, salt_count, salted_join
+from linemill.operators.skew import hot_keys, salted_join
 
 COLUMN_KEY = ("row_key", "family", "qualifier")
 
@@ -45,41 +45,41 @@ def lookup_row_as_of(cells: DataFrame, row_key: str, as_of_ms: int) -> DataFrame
     return latest_cells(row).select("row_key", "family", "qualifier", "version", "value")
 
 
+def _requested_cells(req: DataFrame, cells: DataFrame, tasks: int | None) -> DataFrame:
+    """Cells of the requested rows; the cells of a hot row stay spread over many tasks."""
+    return salted_join(cells, req.select("row_key").distinct(), "row_key",
+                       ["family", "qualifier", "version"], hot_keys(cells, "row_key", tasks), "left_semi")
+
+
 def lookup_rows(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
-                key: str = "row_key", hot_share: float = 0.01,
-                salts: int | None = None) -> DataFrame:
+                key: str = "row_key", tasks: int | None = None) -> DataFrame:
     """Batch lookup: for each request, the current columns of its row.
 
     The snapshot is restricted to requested keys with a semi join before it
     is aggregated, then joined to the requests.  Requests for the same key
-    each get the full set; null or unknown keys get nothing.  Keys asked
-    for by more than ``hot_share`` of the requests are salted: their
-    requests spread over ``salts`` buckets and only their snapshot rows
-    are repeated, so one hot key's answers are produced by many tasks.
-    (Finding the hot keys runs one small aggregation when the plan is
-    built.)
+    each get the full set; null or unknown keys get nothing.  Keys that
+    have more than one task's fair share of the requests or of the cells
+    are salted (see ``linemill.operators.skew``), so many tasks produce
+    one hot key's answers.  Finding them counts the keys of both tables
+    when the plan is built.
     """
     req = requests.where(F.col(key).isNotNull()).select(request_id, F.col(key).alias("row_key"))
-    wanted = req.select("row_key").distinct()
-    snapshot = latest_cells(cells.join(wanted, "row_key", "left_semi"))
-    hot = hot_keys(req, "row_key", hot_share)
-    n = salts or salt_count(requests.sparkSession)
-    return salted_join(req, snapshot, "row_key", [request_id], hot, n).select(
+    snapshot = latest_cells(_requested_cells(req, cells, tasks))
+    return salted_join(req, snapshot, "row_key", [request_id], hot_keys(req, "row_key", tasks)).select(
         request_id, "row_key", "family", "qualifier", "version", "value")
 
 
 def missing_keys(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
-                 key: str = "row_key") -> DataFrame:
+                 key: str = "row_key", tasks: int | None = None) -> DataFrame:
     """Requests whose key is null or names no row of the cell table.
 
-    Only the requested keys are looked for in the cell table (a semi join
-    first), so the distinct step runs over matching cells, not the whole
-    table.
+    The cells of a row shrink to one key inside each task before the
+    shuffle, and requests for a hot key are salted.
     """
     req = requests.select(request_id, F.col(key).alias("row_key"))
-    wanted = req.where(F.col("row_key").isNotNull()).select("row_key").distinct()
-    present = cells.select("row_key").join(wanted, "row_key", "left_semi").distinct()
-    return req.join(present, "row_key", "left_anti").select(request_id, "row_key")
+    present = cells.select("row_key").distinct()
+    return salted_join(req, present, "row_key", [request_id], hot_keys(req, "row_key", tasks),
+                       "left_anti").select(request_id, "row_key")
 
 
 def write_cell_table(cells: DataFrame, path: str, keys: Sequence[str] = COLUMN_KEY,
@@ -98,7 +98,7 @@ def write_cell_table(cells: DataFrame, path: str, keys: Sequence[str] = COLUMN_K
 
 def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requested_at",
                       request_id: str = "request_id", key: str = "row_key",
-                      hot_share: float = 0.01, salts: int | None = None) -> DataFrame:
+                      tasks: int | None = None) -> DataFrame:
     """Point-in-time lookup: each request sees its row as of its own time.
 
     The request time is truncated to whole epoch milliseconds.  This is an
@@ -118,12 +118,9 @@ def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requeste
     """
     req = (requests.where(F.col(key).isNotNull())
            .select(request_id, F.col(key).alias("row_key"), epoch_millis(at).alias("__t")))
-    wanted = req.select("row_key").distinct()
-    versions = dedupe_cells(cells.join(wanted, "row_key", "left_semi"))
+    versions = dedupe_cells(_requested_cells(req, cells, tasks))
     columns = versions.select(*COLUMN_KEY).distinct()
-    hot = hot_keys(req, "row_key", hot_share)
-    n = salts or salt_count(requests.sparkSession)
-    probes = salted_join(req, columns, "row_key", [request_id], hot, n)
+    probes = salted_join(req, columns, "row_key", [request_id], hot_keys(req, "row_key", tasks))
     events = probes.select(
         *COLUMN_KEY, F.col("__t").alias("__ts"), F.lit(False).alias("__cell"), request_id,
         F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"),

@@ -108,19 +108,37 @@ def test_salting_hot_keys_keeps_results(spark):
         + [("cold", "f", "q", 1, "c")], SCHEMA)
     req = spark.createDataFrame([(i, "hot" if i % 10 else "cold") for i in range(200)],
                                 "request_id BIGINT, row_key STRING")
-    assert hot_keys(req, "row_key", 0.2) == ["hot"]
-    plain = co.lookup_rows(req, cells, hot_share=1.0)
-    salted = co.lookup_rows(req, cells, hot_share=0.2, salts=7)
+    assert hot_keys(req, "row_key", 5) == {"hot": 5}
+    plain = co.lookup_rows(req, cells, tasks=1)
+    salted = co.lookup_rows(req, cells, tasks=7)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.count() == 180 * 30 + 20
 
 
-def test_hot_key_list_is_bounded(spark):
+def test_buckets_grow_with_the_rows_of_a_key(spark):
     from linemill.operators.skew import hot_keys
 
-    df = spark.range(0, 1000).selectExpr("CAST(id % 500 AS STRING) AS k")
-    assert len(hot_keys(df, "k", 0.01)) <= 101
-    assert hot_keys(df, "k", 0.01) == []
+    df = spark.range(0, 1000).selectExpr("CASE WHEN id < 600 THEN 'a' WHEN id < 900 THEN 'b' ELSE CAST(id AS STRING) END AS k")
+    assert hot_keys(df, "k", 100) == {"a": 60, "b": 30}
+    assert hot_keys(df, "k", 500) == {"a": 300, "b": 150}
+    even = spark.range(0, 1000).selectExpr("CAST(id % 500 AS STRING) AS k")
+    assert hot_keys(even, "k", 100) == {}
+
+
+def test_cells_of_a_hot_row_are_aggregated_by_column(spark):
+    cells = spark.createDataFrame([("hot", "f", f"q{i % 30}", i, f"v{i}") for i in range(300)], SCHEMA)
+    req = spark.createDataFrame([(1, "hot"), (2, "none"), (3, None)], "request_id BIGINT, row_key STRING")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = co.lookup_rows(req, cells)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert any("hashpartitioning(row_key" in x and "family" in x and "qualifier" in x
+                   for x in plan.splitlines() if "Exchange" in x)
+        assert found.count() == 30
+        assert {r.request_id for r in co.missing_keys(req, cells).collect()} == {2, 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_lookup_command(spark, scratch_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.functions import age_band, format_report, lower_case, register_sql_functions
+from linemill.functions import age_band, format_report, lower_case, register_sql_function, register_sql_functions
 from linemill.functions import split_fields, field, strict_int, tokens
 
 
@@ -115,3 +115,9 @@ def test_hour_and_epoch_ignore_the_session_time_zone(spark):
         assert row["ms"] == 1771113600000 + (7 * 3600 + 59 * 60 + 1) * 1000 + 999
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_own_sql_function(spark):
+    register_sql_function(spark, "initial", "s STRING", "STRING", "left(s, 1)")
+    rows = spark.sql("SELECT initial(w) AS i FROM VALUES ('word'), (''), (NULL) AS t(w)").collect()
+    assert [r.i for r in rows] == ["w", "", None]
