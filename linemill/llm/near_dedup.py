@@ -45,7 +45,7 @@ SLOTS, PART = 1 << 20, 1 << 14
 #: Text bytes handled at once in a task, about.
 AT_ONCE = 1 << 20
 #: Documents on one side of a tile, and shingles per matrix product.
-BLOCK, COLUMNS = 2048, 4096
+BLOCK, COLUMNS = 2048, 1024
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -220,25 +220,35 @@ def compare_crowd(rarity, threshold: float):
         hashes, counts, owner = map(np.concatenate, (hashes, counts, owner))
         weight = rarity.value[slot(hashes)]
         total = np.bincount(owner, counts * weight, len(ids))
-        # A shingle that occurs n times is n shingles; those of one document alone link nothing.
+        # A shingle that occurs n times is n shingles.
         again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         with np.errstate(over="ignore"):
             hashes = np.repeat(hashes, counts) + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         owner, weight = np.repeat(owner, counts), np.repeat(weight, counts)
-        _, column, often = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(often[column] > 1)
-        shared = shared[np.argsort(column[shared], kind="stable")]
-        owner, weight = owner[shared], weight[shared]
-        column = np.unique(column[shared], return_inverse=True)[1]
+        del counts, again
+        # Those of one document alone link nothing; each of the others is a column.
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        repeats = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
+        del hashes
+        shared = repeats[:-1] | repeats[1:]
+        order, column = order[shared], np.cumsum(~repeats[:-1][shared]) - 1
+        owner, weight = owner[order], np.sqrt(weight[order])
+        del order
 
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
         common = np.zeros((len(a), len(b)))
         for first in range(0, column.max(initial=-1) + 1, COLUMNS):
             part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
             has = np.zeros((len(ids), COLUMNS), np.float32)
-            has[owner[part], column[part] - first] = np.sqrt(weight[part])
+            has[owner[part], column[part] - first] = weight[part]
             common += has[a] @ has[b].T
-        near = common >= threshold * (total[a][:, None] + total[b] - common) - 1e-4
+        # common >= threshold * (total of a + total of b - common), in place.
+        common *= 1 + threshold
+        common -= threshold * total[a][:, None]
+        common -= threshold * total[b]
+        near = common >= -1e-4
+        del common
         near &= (alone[a][:, None] | alone[b]) & (group[a][:, None] != group[b])
         root = ids.copy()
         linked = spread_least(root, a, b, near)
