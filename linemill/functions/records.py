@@ -57,15 +57,15 @@ def field_of(line: Column | str, position: int, sep: str = FIELD_SEPARATOR) -> C
     return F.when(separator_count(c, sep) >= position - 1, value)
 
 
-def strict_int(text: Column | str) -> Column:
-    """Parse a 32-bit integer strictly, null for anything else.
+def strict_int(text: Column | str, kind: str = "int") -> Column:
+    """Parse a 32-bit integer strictly, null for anything else; 64-bit if ``kind`` is ``bigint``.
 
     ``'+5'`` gives 5 and ``'007'`` gives 7; ``' 5'``, ``'1.5'``, ``''``,
-    non-ASCII digits and values beyond 32 bits give null.  The pattern is
+    non-ASCII digits and values out of range give null.  The pattern is
     checked before ``try_cast`` because Spark's cast would trim blanks.
     """
     c = _col(text)
-    return F.when(c.rlike(STRICT_INT_PATTERN), c.try_cast("int"))
+    return F.when(c.rlike(STRICT_INT_PATTERN), c.try_cast(kind))
 
 
 def age_band(age: Column | str, starts: tuple[int, ...] = BAND_STARTS) -> Column:

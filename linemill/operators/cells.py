@@ -8,12 +8,13 @@ read.  Repeated identical cells never add rows.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.text import epoch_millis
+from linemill.functions.records import strict_int
+from linemill.functions.text import epoch_millis, hour_start
 from linemill.operators.ordering import fill_forward_within_groups
 from linemill.operators.skew import hot_keys, salted_join
 
@@ -172,3 +173,58 @@ def row_width(cells: DataFrame) -> DataFrame:
         F.countDistinct("family").alias("n_families"),
         F.max("__last").alias("last_version"),
     )
+
+
+def rows_as_records(cells: DataFrame, columns: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+    """One typed record per row key from the current values of its cells.
+
+    ``columns`` maps an output name to (family, qualifier, type); the type is
+    ``string``, ``int`` or ``bigint``.  A missing cell, or text that is no such
+    number, gives null.  ``n_comments`` counts the columns of family
+    ``comment``, ``last_version`` is the row's newest version.  Columns are
+    reduced first, so a wide or hot row is put together from partial records.
+    """
+    def value(family: str, qualifier: str, kind: str):
+        wanted = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        text = F.max(F.when(wanted, F.col("value")))
+        return text if kind == "string" else strict_int(text, kind)
+
+    return latest_cells(cells).groupBy("row_key").agg(
+        *(value(*source).alias(name) for name, source in columns.items()),
+        F.count_if(F.col("family") == "comment").alias("n_comments"),
+        F.max("version").alias("last_version"))
+
+
+def changes_between(cells: DataFrame, after_ms: int, until_ms: int) -> DataFrame:
+    """Columns written after one time and not after another, with old and new state.
+
+    One aggregation gives both states: the newest version up to each time.  A
+    column that did not exist at ``after_ms`` has null as its old version.
+    """
+    before = F.when(F.col("version") <= after_ms, F.col("version"))
+    return cells.where(F.col("version") <= until_ms).groupBy(*COLUMN_KEY).agg(
+        F.max(before).alias("old_version"), F.max_by("value", before).alias("old_value"),
+        F.max("version").alias("new_version"), F.max_by("value", "version").alias("new_value"),
+    ).where(F.col("new_version") > after_ms)
+
+
+def lookup_outcomes(requests: DataFrame, cells: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Requests per hour and outcome: ``found``, ``missing key`` or ``no version yet``.
+
+    A row exists from its first version on, so each row's cells shrink to one
+    time before they meet the requests; requests for a hot key are salted.
+    Null keys are missing and don't take part in the join.
+    """
+    req = requests.select("request_id", "row_key", "requested_at")
+    first = cells.groupBy("row_key").agg(F.min("version").alias("first_version"))
+    keyed = salted_join(req.where(F.col("row_key").isNotNull()), first, "row_key", ["request_id"],
+                        hot_keys(req, "row_key", tasks), "left")
+    outcome = (F.when(F.col("first_version").isNull(), "missing key")
+               .when(F.col("first_version") > epoch_millis("requested_at"), "no version yet")
+               .otherwise("found"))
+    return (
+        keyed.select("requested_at", outcome.alias("outcome"))
+        .unionByName(req.where(F.col("row_key").isNull()).select(
+            "requested_at", F.lit("missing key").alias("outcome")))
+        .groupBy(hour_start("requested_at").alias("hour_start"), "outcome")
+        .agg(F.count(F.lit(1)).alias("n")))

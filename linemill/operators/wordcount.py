@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import hour_start, lower_case, token_count, tokens
@@ -131,9 +131,24 @@ def top_words(counts: DataFrame, n: int = 100, word: str = "word", count: str =
     of at most n rows per task (TakeOrderedAndProject), so no task ever
     sorts the whole vocabulary; the rank window then runs over n rows.
     """
-    from pyspark.sql import Window
-
     top = counts.orderBy(F.col(count).desc(), F.col(word)).limit(n)
     w = Window.orderBy(F.col(count).desc(), F.col(word))
     return top.select(F.row_number().over(w).cast("int").alias(rank), word, count)
 
+
+def file_keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` tokens of each file with the highest cnt * ln(files / files holding it).
+
+    Repeated deliveries of a line count once.  Ties go to the smaller word.
+    Only token counts are joined and ranked, and each task keeps its best
+    ``n`` per file before the shuffle.
+    """
+    files = lines.select("file_path").distinct().count()
+    counts = word_count(dedup_deliveries(lines), by=("file_path",))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weight = F.round(F.col("cnt") * F.log(F.lit(float(files)) / F.col("n_files")), 6)
+    best = Window.partitionBy("file_path").orderBy(F.col("weight").desc(), "word")
+    return (
+        counts.join(spread, "word").withColumn("weight", weight)
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+        .select("file_path", "rank", "word", "cnt", "n_files", "weight"))

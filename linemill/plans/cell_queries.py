@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.sql import register_sql_functions
+from linemill.functions.sql import register_sql_function, register_sql_functions
 from linemill.operators import cells as co
 from linemill.operators.ordering import positions_within_groups
+from linemill.session import new_work_dir
 from linemill.sources.cells import open_cells
 from linemill.sources.tables import read_table, table_path
 
@@ -19,12 +20,33 @@ from linemill.sources.tables import read_table, table_path
 # (2026-02-15 00:00:00 UTC in epoch milliseconds).
 BLOG_ROW = "blog3"
 AS_OF_MS = 1771113600000
+# End of the exported changes, which start at AS_OF_MS (2026-03-15 00:00:00 UTC).
+UNTIL_MS = 1773532800000
+# Columns of the analysis table of posts: family, qualifier and type.
+POST_COLUMNS = {
+    "title": ("post", "title", "string"),
+    "body": ("post", "body", "string"),
+    "author": ("post", "author", "string"),
+    "tags": ("post", "tags", "string"),
+    "status": ("post", "status", "string"),
+    "lang": ("meta", "lang", "string"),
+    "created": ("meta", "created", "bigint"),
+    "views": ("stats", "views", "int"),
+    "likes": ("stats", "likes", "int"),
+}
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_cells(spark, table_path(data_dir, "blog_cells"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table in a new shared folder and read it back."""
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _LATEST = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(struct_pack(v := value), version).v AS value
 FROM blog_cells {where}
@@ -52,9 +74,9 @@ CELLS_LATEST_SNAPSHOT_SQL = _LATEST.format(where="")
 
 
 def cells_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest version of every column of every row."""
-    return co.latest_cells(_cells(spark, data_dir)).select(
-        "row_key", "family", "qualifier", "version", "value")
+    """Newest version of every column of every row, written as a table."""
+    return _written(co.latest_cells(_cells(spark, data_dir)).select(
+        "row_key", "family", "qualifier", "version", "value"), "snapshot")
 
 
 MULTI_ROW_LOOKUP_SQL = """
@@ -130,8 +152,8 @@ SELECT DISTINCT row_key, family, qualifier, version, value FROM blog_cells
 
 
 def dedupe_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stored cell version."""
-    return co.dedupe_cells(_cells(spark, data_dir))
+    """One row per stored cell version, written as a table."""
+    return _written(co.dedupe_cells(_cells(spark, data_dir)), "cells")
 
 
 CELL_HISTORY_BY_ROW_SQL = """
@@ -194,3 +216,77 @@ def hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = per_key.select("row_key", "n_cells",
                             (F.col("n_cells") / F.lit(float(max(total, 1)))).alias("share"))
     return shares.where(F.col("share") > HOT_ROW_SHARE)
+
+
+_NUMBER = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS {1}) END"
+_POST_VALUES = ", ".join(
+    (text if kind == "string" else _NUMBER.format(text, kind)) + f" AS {name}"
+    for name, (family, qualifier, kind) in POST_COLUMNS.items()
+    for text in [f"max(value) FILTER (family = '{family}' AND qualifier = '{qualifier}')"])
+
+FLATTEN_BLOG_POSTS_SQL = f"""
+SELECT row_key, {_POST_VALUES},
+       count(*) FILTER (family = 'comment') AS n_comments, max(version) AS last_version
+FROM ({CELLS_LATEST_SNAPSHOT_SQL}) GROUP BY row_key
+"""
+
+
+def flatten_blog_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed record per blog row, written as a table for analysis."""
+    return _written(co.rows_as_records(_cells(spark, data_dir), POST_COLUMNS), "posts")
+
+
+EXPORT_CELL_CHANGES_SQL = f"""
+SELECT n.row_key, n.family, n.qualifier, o.version AS old_version, o.value AS old_value,
+       n.version AS new_version, n.value AS new_value
+FROM ({_LATEST.format(where=f"WHERE version <= {UNTIL_MS}")}) n
+LEFT JOIN ({_LATEST.format(where=f"WHERE version <= {AS_OF_MS}")}) o USING (row_key, family, qualifier)
+WHERE n.version > {AS_OF_MS}
+"""
+
+
+def export_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns written from 2026-02-15 to 2026-03-15 with old and new state, as a table."""
+    return _written(co.changes_between(_cells(spark, data_dir), AS_OF_MS, UNTIL_MS), "changes")
+
+
+LOOKUP_LATENCY_BUCKETS_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour_start,
+       CASE WHEN first_version IS NULL THEN 'missing key'
+            WHEN first_version > epoch_ms(requested_at) THEN 'no version yet' ELSE 'found' END AS outcome,
+       count(*) AS n
+FROM lookup_keys LEFT JOIN (
+  SELECT row_key, min(version) AS first_version FROM blog_cells GROUP BY row_key) USING (row_key)
+GROUP BY ALL
+"""
+
+
+def lookup_latency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup requests per hour and outcome: found, missing key or no version yet."""
+    return co.lookup_outcomes(read_table(spark, data_dir, "lookup_keys"), _cells(spark, data_dir))
+
+
+def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and likes of the rows that carry each tag, whatever the tag's case.
+
+    A row counts once per tag; rows without a number of views or likes add 0.
+    """
+    register_sql_functions(spark)
+    read_table(spark, data_dir, "tag_terms").createOrReplaceTempView("tag_terms")
+    stats = {name: POST_COLUMNS[name] for name in ("views", "likes")}
+    co.rows_as_records(_cells(spark, data_dir).where("family = 'stats'"), stats).createOrReplaceTempView("post_stats")
+    return spark.sql("""
+        SELECT tag, count(row_key) AS n_rows,
+               sum(coalesce(CAST(views AS BIGINT), 0)) AS views, sum(coalesce(CAST(likes AS BIGINT), 0)) AS likes
+        FROM (SELECT DISTINCT to_lower(term) AS tag, row_key FROM tag_terms WHERE term IS NOT NULL)
+        LEFT JOIN post_stats USING (row_key)
+        GROUP BY tag""")
+
+
+def user_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slugs of all tag terms through a SQL function of the user's own."""
+    register_sql_functions(spark)
+    register_sql_function(spark, "tag_slug", "s STRING", "STRING",
+                          "regexp_replace(trim(BOTH ' ' FROM to_lower(s)), ' +', '-')")
+    read_table(spark, data_dir, "tag_terms").createOrReplaceTempView("tag_terms")
+    return spark.sql("SELECT term_id, tag_slug(term) AS slug FROM tag_terms")

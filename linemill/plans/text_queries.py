@@ -213,3 +213,23 @@ LIMIT 100
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent tokens, ties by word."""
     return wc.top_words(wc.word_count(_lines(spark, data_dir)), n=100)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT file_path, word, count(*) AS cnt
+  FROM (SELECT file_path, unnest({_TOKENS}) AS word
+        FROM (SELECT DISTINCT file_path, byte_offset, line FROM text_lines))
+  GROUP BY file_path, word),
+weighed AS (
+  SELECT *, round(cnt * ln((SELECT count(DISTINCT file_path) FROM text_lines) / n_files), 6) AS weight
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM counts))
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY weight DESC, word) AS INTEGER) AS rank,
+       word, cnt, n_files, weight
+FROM weighed QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each file apart from the others."""
+    return wc.file_keywords(read_table(spark, data_dir, "text_lines"))

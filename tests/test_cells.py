@@ -153,3 +153,24 @@ def test_lookup_command(spark, scratch_dir):
     assert {(r["family"], r["qualifier"], r["version"]) for r in spark.read.parquet(out).collect()} == {
         ("post", "title", 2), ("meta", "title", 1), ("meta", "lang", 5)}
     assert main(["lookup", src]) == 2
+
+
+def test_tag_popularity_counts_each_row_once_per_tag(spark, small_dir):
+    from linemill.plans import cell_queries as cq
+
+    posts = {r.row_key: r for r in cq.flatten_blog_posts(spark, small_dir).collect()}
+    tagged = {}
+    for r in spark.read.parquet(f"{small_dir}/tag_terms.parquet").where("term IS NOT NULL").collect():
+        tagged.setdefault(r.term.lower(), set()).add(r.row_key)
+    number = lambda key, name: (posts[key][name] or 0) if key in posts else 0
+    expected = {(tag, len(keys - {None}), sum(number(k, "views") for k in keys), sum(number(k, "likes") for k in keys))
+                for tag, keys in tagged.items()}
+    assert {tuple(r) for r in cq.tag_popularity(spark, small_dir).collect()} == expected
+
+
+def test_user_function_makes_slugs(spark, small_dir):
+    from linemill.plans import cell_queries as cq
+
+    assert cq.user_sql_function(spark, small_dir).where("slug LIKE '% %'").isEmpty()
+    row = spark.sql("SELECT tag_slug('  Big  RED-fox '), tag_slug('  '), tag_slug(NULL), tag_slug('a\tb')").first()
+    assert tuple(row) == ("big-red-fox", "", None, "a\tb")
