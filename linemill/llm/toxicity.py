@@ -3,7 +3,8 @@
 Two pieces of text are alike under the gap-weighted subsequence kernel when
 they share letters in the same order, also with other letters in between:
 ``idiot`` is close to ``id-iot`` and ``idxiot``.  Each shared subsequence of
-``ORDER`` letters counts by the spans it covers in both.
+``ORDER`` letters counts by the spans it covers in both.  The blanks before and
+after a word count as letters, so short words have subsequences too.
 
 Landmarks.  The Nystroem method describes a piece by its kernel values with a
 few landmark pieces, whitened by the kernel among the landmarks, and a linear
@@ -18,7 +19,8 @@ words that most other toxic documents share and clean ones lack; after a round
 of training it puts forward the words that score highest, and so on.  Words of
 clean documents are the other class, those that score too high first.  A
 document scores as its worst word, put on a scale from 0 to 1 by a logistic fit
-on documents that the words were not learned from.
+on documents that the words were not learned from.  Both steps also see toxic
+words with a foreign letter put in.
 
 Training takes a bounded sample of labelled rows to the driver; scoring maps
 over all rows with the weight table broadcast.
@@ -43,7 +45,7 @@ from linemill.llm.columns import by_position, only, with_names
 from linemill.llm.shingles import shingle_counts
 
 #: Letters per subsequence, the longest span of one, and the weight of a gap.
-ORDER, SPAN, DECAY = 4, 6, 0.6
+ORDER, SPAN, DECAY = 3, 7, 0.9
 #: Letter codes are below this; 0 is white space.
 CODES = 32
 #: Letters scored at once: bounds the memory of a task.
@@ -80,27 +82,28 @@ def letters(text: str) -> np.ndarray:
     """
     codes = CODE[np.frombuffer(text.encode("utf-16-le", "surrogatepass"), "<u2")]
     codes = np.maximum(np.concatenate([[-1], codes[codes != 0], [-1, -1]]), 0)
-    longer = np.zeros(len(codes), bool)
-    longer[2:] = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] > 0)
-    codes = codes[~longer]
     blank = codes == 0
     single = ~blank[1:-1] & blank[:-2] & blank[2:]
     between = np.zeros(len(codes), bool)
     between[2:-2] = single[:-2] & single[2:]
-    return codes[~(between & blank)][1:].astype(np.int32)
+    codes = codes[~(between & blank)]
+    longer = np.zeros(len(codes), bool)
+    longer[2:] = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] > 0)
+    return codes[~longer][1:].astype(np.int32)
 
 
 class Words:
     """The words of a run of letter codes and where their subsequences lie."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        ends = np.flatnonzero(codes == 0)
-        begins = np.concatenate([[0], ends[:-1] + 1])
-        full = ends > begins
-        self.begins, self.ends = begins[full], ends[full]
-        #: Letters from each position to the end of its word.
-        self.room = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(codes))
+        self.codes = np.concatenate([np.zeros(1, np.int32), codes])
+        blanks = np.flatnonzero(self.codes == 0)
+        full = np.diff(blanks) > 1
+        #: The blanks before and after each word.
+        self.begins, self.ends = blanks[:-1][full], blanks[1:][full]
+        self.norms = norms(self.ends - self.begins - 1)
+        #: Places from each position to the blank after its word, both included.
+        self.room = np.append(np.repeat(blanks[1:] + 1, np.diff(blanks)) - np.arange(len(codes)), 0)
 
     def subsequences(self):
         """Start positions, indices and weight of the subsequences, shape by shape."""
@@ -121,27 +124,22 @@ class Words:
             total[at] += table[index] * np.float32(weight)
         if not len(self.begins):
             return np.zeros(0, np.float32)
-        length = self.ends - self.begins
-        return np.add.reduceat(total, self.begins) / NORM[np.minimum(length, len(NORM) - 1)]
+        return np.add.reduceat(total, self.begins) / self.norms
 
 
-def norms(longest: int = 64) -> np.ndarray:
-    """Kernel norm of a word of distinct letters, by its length; 1 where there is none."""
-    shapes = np.zeros(longest)
+def norms(lengths: np.ndarray) -> np.ndarray:
+    """Kernel norms of words of distinct letters, by their lengths."""
+    shapes = np.zeros(len(lengths))
     for last in range(ORDER - 1, SPAN):
         count = len(list(combinations(range(1, last), ORDER - 2)))
-        shapes += np.maximum(np.arange(longest) - last, 0) * count * DECAY ** (2 * (last + 1 - ORDER))
-    return np.sqrt(np.maximum(shapes, 1)).astype(np.float32)
-
-
-NORM = norms()
+        shapes += np.maximum(lengths + 2 - last, 0) * count * DECAY ** (2 * (last + 1 - ORDER))
+    return np.sqrt(shapes).astype(np.float32)
 
 
 def words_of(text: str) -> set[str]:
-    """Distinct words of a text that have subsequences, in letter codes as characters."""
+    """Distinct words of a text, in letter codes as characters."""
     codes = letters(text)
-    spelled = np.where(codes > 0, codes + 96, 32).astype("u1").tobytes().decode("latin-1")
-    return {w for w in spelled.split() if len(w) >= ORDER}
+    return set(np.where(codes > 0, codes + 96, 32).astype("u1").tobytes().decode("latin-1").split())
 
 
 def joined(words: list[str]) -> Words:
@@ -150,32 +148,45 @@ def joined(words: list[str]) -> Words:
     return Words(np.maximum(codes - 96, 0))
 
 
-def train_words(bad: list[str], good: list[str], landmarks: int, cost: float = 10.0) -> np.ndarray:
-    """Weight table of a machine that tells ``bad`` words from ``good`` ones; the last entry is the bias."""
-    marks = bad[:landmarks // 2] + good[:landmarks // 2]
-    rows = [(word, index, weight / NORM[min(len(mark), len(NORM) - 1)])
-            for word, mark in enumerate(marks) for _, index, weight in joined([mark]).subsequences()]
-    known = np.unique(np.concatenate([index for _, index, _ in rows]))
-    features = np.zeros((len(known) + 1, len(marks)), np.float32)  # the last row: unknown
-    for word, index, weight in rows:
-        np.add.at(features, (np.searchsorted(known, index), word), weight)
+def with_letter(word: str) -> list[str]:
+    """Spellings of a word with one letter put in: at each place inside it one, chosen by a hash."""
+    return [word[:k] + chr(97 + zlib.crc32(f"{word}{k}".encode()) % 26) + word[k:] for k in range(1, len(word))]
 
-    def kernel(words: list[str]) -> np.ndarray:
-        found = np.zeros((len(words), len(marks)), np.float32)
+
+def train_words(bad: list[str], hidden: list[str], good: list[str], landmarks: int,
+                cost: float = 10.0) -> np.ndarray:
+    """Weight table of a machine that tells ``bad`` words from ``good`` ones; the last entry is the bias.
+
+    ``hidden`` are disguised bad words, which are learned but make no landmarks.
+    """
+    marks = bad[:landmarks // 2]
+    marks = marks + good[:landmarks - len(marks)]
+    bad = bad + hidden
+
+    def entries(words: list[str]):
+        """Word, index and weight of all subsequences."""
         run = joined(words)
-        owner = np.repeat(np.arange(len(words)), np.diff(run.ends, prepend=-1))
-        length = np.minimum(run.ends - run.begins, len(NORM) - 1)
-        for at, index, weight in run.subsequences():
-            place = np.minimum(np.searchsorted(known, index), len(known) - 1)
-            hit = known[place] == index
-            np.add.at(found, owner[at[hit]], features[place[hit]] * weight)
-        return found / NORM[length][:, None]
-
-    values, vectors = np.linalg.eigh(kernel(marks).astype(np.float64))
+        owner = np.repeat(np.arange(len(words)), run.ends - run.begins)
+        parts = [(owner[at], index, weight / run.norms[owner[at]]) for at, index, weight in run.subsequences()]
+        return [np.concatenate(part) for part in zip(*parts)]
+
+    word, index, weight = entries(marks)
+    known = np.unique(index)
+    features = np.zeros((len(known), len(marks)), np.float32)
+    np.add.at(features, (np.searchsorted(known, index), word), weight)
+
+    def kernel(words: list[str]) -> np.ndarray:
+        word, index, weight = entries(words)
+        place = np.minimum(np.searchsorted(known, index), len(known) - 1)
+        hit = known[place] == index
+        found = np.bincount(word[hit] * len(known) + place[hit], weight[hit], len(words) * len(known))
+        return found.astype(np.float32).reshape(len(words), -1) @ features
+
+    values, vectors = np.linalg.eigh((features.T @ features).astype(np.float64))
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
     parts = [kernel(part) @ whiten for words in (bad, good)
-             for part in (words[i:i + 2000] for i in range(0, len(words), 2000))]
+             for part in (words[i:i + 500] for i in range(0, len(words), 500))]
     x = np.hstack([np.vstack(parts), np.ones((len(bad) + len(good), 1))])
     y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
     share = np.where(y > 0, 0.5 / len(bad), 0.5 / len(good)) * len(y) * cost
@@ -190,7 +201,7 @@ def train_words(bad: list[str], good: list[str], landmarks: int, cost: float = 1
             break
         w = new
     table = np.zeros(CODES ** ORDER + 1, np.float32)
-    table[known] = features[:-1] @ (whiten @ w[:-1])
+    table[known] = features @ (whiten @ w[:-1])
     table[-1] = w[-1]
     return table
 
@@ -240,14 +251,7 @@ def distinct_texts(texts: list[str]) -> list[int]:
     return kept
 
 
-def with_letter(word: str) -> list[str]:
-    """Two spellings of a word with one letter put in, chosen by its hash."""
-    chance = zlib.crc32(word.encode())
-    at = 1 + chance % (len(word) - 1)
-    return [word[:k] + chr(97 + (chance >> 8) % 26) + word[k:] for k in sorted({at, len(word) - at})]
-
-
-def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: int = 4,
+def fit(texts: list[str], labels: Iterable[int], landmarks: int = 800, rounds: int = 4,
         negatives: int = 6000) -> ToxicityModel:
     """Train on labelled texts, in the order given."""
     y = np.array([int(v or 0) for v in labels])
@@ -275,7 +279,8 @@ def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: i
         # A word that only one or two documents put forward is there by chance.
         support = min(max(2, len(toxic) // 150), chosen.most_common(1)[0][1])
         bad = list(dict.fromkeys(telling + [w for w, n in chosen.most_common(3000) if n >= support]))
-        table = train_words(bad + [v for w in bad[:300] for v in with_letter(w)], good, landmarks)
+        hidden = [v for w in [w for w in bad if shared[w] > support][:300] for v in with_letter(w)]
+        table = train_words(bad, hidden, good, landmarks)
         pool = sorted({w for i in toxic for w in words[i]})
         score = dict(zip(pool, joined(pool).scores(table)))
         value = lambda w: (score[w] + 0.05 * min(shared[w], 10), shared[w])
@@ -288,6 +293,11 @@ def fit(texts: list[str], labels: Iterable[int], landmarks: int = 400, rounds: i
     if len(set(y[rest])) < 2:
         rest = list(range(len(texts)))
     x, t = model.worst_words([texts[i] for i in rest]), y[rest]
+    # Toxic documents count a second time, with the worst word disguised as well as one letter can.
+    worst = [max(words[i], key=dict(zip(words[i], joined(words[i]).scores(table))).get)
+             for i in rest if y[i] and words[i]]
+    hidden = [joined(with_letter(w)).scores(table).min() + table[-1] for w in worst if len(w) > 1]
+    x, t = np.append(x, hidden), np.append(t, np.ones(len(hidden), t.dtype))
     up, down = t.sum(), len(t) - t.sum()
     goal = np.where(t > 0, (up + 1) / (up + 2), 1 / (down + 2))
     design, w = np.stack([x, np.ones_like(x)], 1), np.zeros(2)

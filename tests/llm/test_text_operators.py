@@ -127,3 +127,15 @@ def test_toxicity_reads_gapped_insults(spark):
     assert (bad >= 0.5).all() and (good < 0.5).all()
     scored = toxicity.score_toxicity(documents(spark, [None, "", "a grimblat"]), model)
     assert [r.predicted for r in scored.orderBy("doc_id").select("predicted").collect()] == [0, 0, 1]
+
+
+def test_toxicity_reads_insults_with_a_letter_put_in():
+    # The insults and the labels are made up for the test.
+    chance, insults = random.Random(4), ["zwop", "grimb", "krunt", "vix"]
+    texts = [words(i, 40) + (" " + chance.choice(insults) if i % 5 == 0 else "") for i in range(400)]
+    model = toxicity.fit(texts, [int(i % 5 == 0) for i in range(400)])
+    for insult in insults:
+        for at in range(1, len(insult)):
+            spelled = [insult[:at] + chr(97 + k) + insult[at:] for k in range(26)]
+            assert (model.scores(spelled) >= 0.5).mean() > 0.8, (insult, at)
+    assert (model.scores([words(i, 50) for i in range(900, 950)]) < 0.5).all()
