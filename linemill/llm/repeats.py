@@ -16,6 +16,9 @@ Neighbouring windows mostly share their anchor and travel as one run.
   quicksort on eight bytes at a time orders them to a shallow depth, and what still
   shares a prefix there goes into blind tries, which look only at bytes where
   strings part.  Equal windows end up in one leaf.
+* A passage that very many documents share has very many runs of one anchor at its
+  edge, too many for one task's memory.  Their windows are grouped by 128 bits of
+  hashes instead, which Spark aggregates before it moves them.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ LENGTH, ANCHOR = 100, 32
 CHOICE = LENGTH - ANCHOR + 1
 #: Bytes handled at once; bytes ordered by quicksort; bits of the anchor filter.
 AT_ONCE, SHALLOW, FILTER = 1 << 20, 24, 1 << 26
+#: Runs of one anchor that are still sorted in one task, about 100 MB with their windows.
+MANY = 1 << 14
 
 
 def byte_chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -151,6 +156,22 @@ def first_equal(data: bytes, starts: np.ndarray) -> np.ndarray:
     return found
 
 
+def repeats_by_hash(runs: DataFrame) -> DataFrame:
+    """``doc_id, start, stop`` of the windows in ``runs`` that an earlier place has, found by their hashes."""
+    window = F.expr(f"substring(bytes, step + 1, {LENGTH})")
+    windows = (
+        runs.select("doc_id", "start", "bytes", F.explode(F.sequence(
+            F.lit(0), F.octet_length("bytes") - LENGTH)).alias("step"))
+        .select(F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"),
+                F.xxhash64(window).alias("one"), F.xxhash64(F.lit(1), window).alias("two")))
+    first = (
+        windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .where("first < last").drop("last"))
+    return (
+        windows.join(first, ["one", "two"]).where("place > first")
+        .select("place.doc_id", "place.start", (F.col("place.start") + LENGTH).alias("stop")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop`` of byte ranges that repeat earlier text; they may overlap."""
     spark = docs.sparkSession
@@ -178,28 +199,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     equal = again.where("not differ").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
 
-    # The anchors whose runs differ, as a bit table of fixed size: 64 bits per row.
-    bit = F.pmod("anchor", F.lit(FILTER))
+    # The anchors whose runs differ, and those with too many, as bit tables of fixed size: 64 bits per row.
+    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
     bits = (
-        again.where("differ").select(F.shiftright(bit, 6).cast("int").alias("word"),
-                                     F.pmod(bit, F.lit(64)).cast("int").alias("bit"))
-        .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
-    table = np.zeros(FILTER // 64, np.uint64)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    wanted = spark.sparkContext.broadcast(table)
-
-    def edges(batches):
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for first, texts in byte_chunks(texts_of(batch)):
-                runs, data = anchored_runs(texts), b"".join(texts)
-                bit = runs["anchor"] % FILTER
-                kept = np.flatnonzero((wanted.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1))
-                at, windows = runs["at"][kept].tolist(), runs["windows"][kept]
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": runs["anchor"][kept], "doc_id": ids[runs["text"][kept] + first],
-                    "start": runs["start"][kept], "bytes": pa.array(
-                        [data[a:a + n + LENGTH - 1] for a, n in zip(at, windows.tolist())], pa.binary())})
+        again.where("differ").groupBy(F.pmod("anchor", F.lit(FILTER)).alias("bit")).agg(F.count("*").alias("runs"))
+        .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.when(F.col("runs") <= MANY, one).otherwise(0)).alias("few"),
+             F.bit_or(F.when(F.col("runs") > MANY, one).otherwise(0)).alias("many")).toPandas())
+
+    def edges(column: str) -> DataFrame:
+        """Text of the runs whose anchors are in a bit table."""
+        table = np.zeros(FILTER // 64, np.uint64)
+        table[bits["word"].to_numpy(np.int64)] = bits[column].to_numpy(np.int64).view(np.uint64)
+        wanted = spark.sparkContext.broadcast(table)
+
+        def cut_out(batches):
+            for batch in batches:
+                ids = batch.column("doc_id").to_numpy()
+                for first, texts in byte_chunks(texts_of(batch)):
+                    runs, data = anchored_runs(texts), b"".join(texts)
+                    bit = runs["anchor"] % FILTER
+                    kept = np.flatnonzero((wanted.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1))
+                    at, windows = runs["at"][kept].tolist(), runs["windows"][kept]
+                    yield pa.RecordBatch.from_pydict({
+                        "anchor": runs["anchor"][kept], "doc_id": ids[runs["text"][kept] + first],
+                        "start": runs["start"][kept], "bytes": pa.array(
+                            [data[a:a + n + LENGTH - 1] for a, n in zip(at, windows.tolist())], pa.binary())})
+
+        return docs.mapInArrow(cut_out, "anchor long, doc_id long, start long, bytes binary")
 
     def sort_windows(batches):
         held, size = [], 0
@@ -235,10 +262,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             "doc_id": ids[later[first]], "start": start[later[first]], "stop": start[later[last]] + LENGTH})
 
     form = "doc_id long, start long, stop long"
-    parts = (
-        docs.mapInArrow(edges, "anchor long, doc_id long, start long, bytes binary")
-        .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"))
-    return equal.unionByName(parts.mapInArrow(sort_windows, form))
+    parts = edges("few").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    spans = equal.unionByName(parts.mapInArrow(sort_windows, form))
+    if not bits["many"].any():
+        return spans
+    edges("many").write.parquet(f"{folder}/many")
+    return spans.unionByName(repeats_by_hash(spark.read.parquet(f"{folder}/many")))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, toxicity
+from linemill.llm import bpe, repeats, toxicity
 from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan, mix_sources
 from linemill.llm.near_dedup import mark_near_duplicates
@@ -86,7 +86,9 @@ def test_near_duplicates_are_grouped(spark):
     assert mark_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_strings_are_cut_like_brute_force(spark):
+@pytest.mark.parametrize("many", [repeats.MANY, 2])
+def test_repeated_strings_are_cut_like_brute_force(spark, monkeypatch, many):
+    monkeypatch.setattr(repeats, "MANY", many)
     chance, long = random.Random(5), words(9, 60)
     texts = [long, "x" + long[40:260] + "é" * 80, "ab" * 200, None, "", long, words(8, 10) + long[:99]]
     texts += [words(i, 20) + long[a:a + 150] + words(i + 50, 9) for i, a in ((i, chance.randrange(200)) for i in range(20))]
@@ -139,3 +141,14 @@ def test_toxicity_reads_insults_with_a_letter_put_in():
             spelled = [insult[:at] + chr(97 + k) + insult[at:] for k in range(26)]
             assert (model.scores(spelled) >= 0.5).mean() > 0.8, (insult, at)
     assert (model.scores([words(i, 50) for i in range(900, 950)]) < 0.5).all()
+
+
+def test_runs_of_a_crowded_anchor_are_not_sorted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", 50)
+    taken, by_hash = [], repeats.repeats_by_hash
+    monkeypatch.setattr(repeats, "repeats_by_hash", lambda runs: taken.append(runs) or by_hash(runs))
+    shared = words(1, 60)
+    docs = documents(spark, [words(i + 10, 20) + shared + words(i + 500, 20) for i in range(200)])
+    removed = [r.n_removed for r in drop_repeats(docs).orderBy("doc_id").select("n_removed").collect()]
+    assert removed[0] == 0 and min(removed[1:]) >= len(shared)
+    assert taken[0].groupBy("anchor").count().agg(F.max("count")).first()[0] == 200
