@@ -80,6 +80,10 @@ class Encoder:
         for token, i in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (i, len(token)))
         self.finder.make_automaton()
+        self.lengths = {i: len(token) for token, i in ranks.items()}
+        # Of each token the longest other one that it starts with, or -1.
+        self.shorter = {i: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), -1)
+                        for token, i in ranks.items()}
         self.split = regex.compile(SPLIT).findall
         self.words = Remembered(self.encode_word)
         self.spaced = Remembered(self.encode_spaced)
@@ -145,28 +149,32 @@ class Encoder:
     def backtrack(self, data: bytes) -> list[int]:
         """Token ids of one word that is no token itself."""
         size = len(data)
-        starting: list[list[tuple[int, int]]] = [[] for _ in range(size)]
+        longest = [-1] * (size + 1)  # the longest token from each position on
         for last, (i, length) in self.finder.iter(data.decode("latin-1")):
-            starting[last + 1 - length].append((i, last + 1))  # shortest first
+            longest[last + 1 - length] = i
         usable = bytearray(b"\x01") * (size + 1)
-        chosen: list[tuple[int, int, int]] = []
-        at, left = 0, len(starting[0]) - 1
+        lengths, shorter, fit, count = self.lengths, self.shorter, self.fit.get, len(self.ranks)
+        chosen: list[int] = []
+        at, i = 0, longest[0]
         while at < size:
-            while left >= 0:
-                i, end = starting[at][left]
-                if usable[end] and (not chosen or self.fits(chosen[-1][1], i)):
-                    chosen.append((at, i, left))
-                    at = end
-                    left = len(starting[at]) - 1 if at < size else 0
-                    break
-                left -= 1
+            while i >= 0:
+                end = at + lengths[i]
+                if usable[end]:
+                    fits = not chosen or fit(chosen[-1] * count + i)
+                    if fits is None:
+                        fits = self.fits(chosen[-1], i)
+                    if fits:
+                        chosen.append(i)
+                        at, i = end, longest[end]
+                        break
+                i = shorter[i]
             else:
                 usable[at] = 0
                 if not chosen:
                     raise ValueError("the vocabulary lacks a byte of this text")
-                at, _, left = chosen.pop()
-                left -= 1
-        return [i for _, i, _ in chosen]
+                at -= lengths[chosen[-1]]
+                i = shorter[chosen.pop()]
+        return chosen
 
     def encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split(chunk)))
