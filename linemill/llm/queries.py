@@ -6,6 +6,8 @@ per document or vector, with check sums in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan
 from linemill.llm.near_dedup import mark_near_duplicates
 from linemill.llm.nearest import nearest_neighbours
+from linemill.llm.pieces import PieceTokenizer
 from linemill.llm.repeats import drop_repeats
 from linemill.llm.toxicity import held_out, score_toxicity, train
+from linemill.llm.vector_codes import VectorCoder
 from linemill.sources.tables import read_table
 
 
@@ -75,3 +79,22 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return drop_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece count of each document, SHA-256 of its ids and of the decoded text."""
+    docs = only(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return PieceTokenizer(spark).encode_and_decode(docs).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code and error, the error of its whole label, and the SHA-256 of the codebooks."""
+    coder = VectorCoder(only(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label"))
+    coded = coder.encode()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    books = ",".join(map(str, coder.codebooks.ravel().tolist()))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(books.encode()).hexdigest()).alias("codebooks_sha256"))
