@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # stay JVM-side and inside whole-stage code generation (no Python UDF).
 SQL_FUNCTIONS = {
     "to_lower": "CREATE OR REPLACE TEMPORARY FUNCTION to_lower(s STRING) "
-                "RETURNS STRING RETURN lower(s)",
+                "RETURNS STRING RETURN lower(s COLLATE UNICODE) COLLATE UTF8_BINARY",
 }
 
 

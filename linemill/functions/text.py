@@ -34,11 +34,12 @@ def token_count(text: Column | str) -> Column:
 def lower_case(text: Column | str) -> Column:
     """Lower-case by the Unicode default full mapping, independent of locale.
 
-    Spark's ``lower`` applies the root-locale full case mapping (with the
-    final-sigma rule and the expanding mapping of dotted capital I), so the
-    result does not depend on the JVM's default locale.  Null stays null.
+    The full mapping includes the final-sigma rule and the expanding mapping of
+    dotted capital I.  Plain ``lower`` would follow the JVM's default locale (a
+    Turkish one makes a dotless i of ``I``); under the UNICODE collation it
+    doesn't.  The result is an ordinary string again.  Null stays null.
     """
-    return F.lower(_col(text))
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def hour_start(ts: Column | str) -> Column:

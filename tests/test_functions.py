@@ -121,3 +121,18 @@ def test_own_sql_function(spark):
     register_sql_function(spark, "initial", "s STRING", "STRING", "left(s, 1)")
     rows = spark.sql("SELECT initial(w) AS i FROM VALUES ('word'), (''), (NULL) AS t(w)").collect()
     assert [r.i for r in rows] == ["w", "", None]
+
+
+def test_lower_case_ignores_a_turkish_default_locale(spark):
+    locale = spark.sparkContext._jvm.java.util.Locale
+    before = locale.getDefault()
+    text = "TITLE İI É ΑΣ"
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        register_sql_functions(spark)
+        df = spark.createDataFrame([(text,)], "s STRING")
+        df.createOrReplaceTempView("shouted")
+        got = [df.select(lower_case("s")).first()[0], spark.sql("SELECT to_lower(s) FROM shouted").first()[0]]
+    finally:
+        locale.setDefault(before)
+    assert got == [text.lower()] * 2

@@ -42,13 +42,15 @@ def test_sql_function_query_runs_in_the_jvm(spark, small_dir):
     assert "Python" not in plan and "lower(" in plan
 
 
-def test_group_positions_read_one_range_exchange(spark):
+def test_group_positions_are_read_from_stored_slices(spark):
     from pyspark.sql import functions as F
 
     from linemill.operators.ordering import positions_within_groups
 
     df = spark.range(0, 3000).select(F.lit("hot").alias("g"), (F.col("id") % 7).alias("s"))
     got = positions_within_groups(df, ["g"], [F.col("s")], num_partitions=8)
-    got.collect()
-    final = got._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final and "rangepartitioning" in final
+    # The exchange ran once, when the slices were stored, so no later plan can deal them anew.
+    assert "rangepartitioning" not in _plan(got)
+    want = list(range(1, 3001))
+    assert sorted(r.pos for r in got.collect()) == want
+    assert sorted(r.pos for r in got.coalesce(2).union(got).collect()) == sorted(2 * want)
