@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.records import strict_int
@@ -228,3 +228,33 @@ def lookup_outcomes(requests: DataFrame, cells: DataFrame, tasks: int | None = N
             "requested_at", F.lit("missing key").alias("outcome")))
         .groupBy(hour_start("requested_at").alias("hour_start"), "outcome")
         .agg(F.count(F.lit(1)).alias("n")))
+
+
+def compact_cells(cells: DataFrame, versions: int = 3) -> DataFrame:
+    """The newest ``versions`` of every column; repeats of a version count once."""
+    newest = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("version").desc())
+    return dedupe_cells(cells).withColumn("__n", F.row_number().over(newest)).where(
+        F.col("__n") <= versions).drop("__n")
+
+
+def write_bucketed_cells(cells: DataFrame, table: str, path: str, buckets: int | None = None) -> None:
+    """Store cells as catalog table ``table`` in ``path``, dealt to buckets by row key.
+
+    Later joins and aggregations by ``row_key`` read each bucket where it lies,
+    without a shuffle of the cells.  Each bucket is one file, sorted by column and
+    version.  By default there are as many as the session has shuffle partitions.
+    """
+    buckets = buckets or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (cells.select(*COLUMN_KEY, "version", "value").repartition(buckets, "row_key")
+     .write.bucketBy(buckets, "row_key").sortBy(*COLUMN_KEY, "version").option("path", path).saveAsTable(table))
+
+
+def stored_rows(requests: DataFrame, table: str, key: str = "row_key") -> DataFrame:
+    """Current columns of all requested rows of a bucketed table, each row once.
+
+    Only the distinct keys travel; the cells stay in their buckets, also while
+    their versions are compared.
+    """
+    asked = requests.select(F.col(key).alias("row_key")).where("row_key IS NOT NULL").distinct()
+    cells = requests.sparkSession.table(table)
+    return latest_cells(cells.join(asked, "row_key", "left_semi")).select(*COLUMN_KEY, "version", "value")

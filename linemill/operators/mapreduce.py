@@ -245,7 +245,7 @@ def register_reduce_step(spark: SparkSession, name: str, step: Callable[..., tup
                          schema: str, end: Callable[[Any], Iterable[tuple]] | None = None) -> None:
     """Make a reducer callable from SQL, with groups and order stated there::
 
-        SELECT * FROM name(TABLE(SELECT ...) PARTITION BY a ORDER BY b)
+        SELECT * FROM name(TABLE(SELECT ...) PARTITION BY a ORDER BY (b, c))
 
     ``step(state, *row)`` gets one row after the other and returns the new state
     and the rows to emit; ``state`` is ``None`` at the start of a group.

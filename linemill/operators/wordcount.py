@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import hour_start, lower_case, token_count, tokens
+from linemill.session import require_checkpoint_dir
 
 
 def token_rows(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = (),
@@ -152,3 +153,24 @@ def file_keywords(lines: DataFrame, n: int = 10) -> DataFrame:
         counts.join(spread, "word").withColumn("weight", weight)
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
         .select("file_path", "rank", "word", "cnt", "n_files", "weight"))
+
+
+def word_collocations(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Pairs of neighbouring tokens, whatever their case: ``first_word, second_word, cnt, lift``.
+
+    ``lift`` is how many times more often the two meet than they would by chance.
+    Pairs are counted before anything else is joined, and stored once; a frequent
+    word then has a row per different neighbour only.
+    """
+    words = F.transform(tokens(text), lower_case)
+    pairs = F.arrays_zip(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))).alias("first_word"),
+                         F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))).alias("second_word"))
+    require_checkpoint_dir(lines.sparkSession)
+    counts = (lines.select(words.alias("words")).select(F.explode(pairs).alias("pair")).select("pair.*")
+              .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint())
+    firsts = counts.groupBy("first_word").agg(F.sum("cnt").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("cnt").alias("n_second"))
+    total = float(firsts.agg(F.coalesce(F.sum("n_first"), F.lit(0))).first()[0])
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "cnt",
+        (F.col("cnt") * total / (F.col("n_first").cast("double") * F.col("n_second"))).alias("lift"))

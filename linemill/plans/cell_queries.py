@@ -6,11 +6,14 @@ Keys are compared exactly: case and blanks matter, so ``Blog3``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.sql import register_sql_function, register_sql_functions
 from linemill.operators import cells as co
+from linemill.operators.history import row_history
 from linemill.operators.ordering import positions_within_groups
 from linemill.session import new_work_dir
 from linemill.sources.cells import open_cells
@@ -290,3 +293,43 @@ def user_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
                           "regexp_replace(trim(BOTH ' ' FROM to_lower(s)), ' +', '-')")
     read_table(spark, data_dir, "tag_terms").createOrReplaceTempView("tag_terms")
     return spark.sql("SELECT term_id, tag_slug(term) AS slug FROM tag_terms")
+
+
+BLOG_POST_HISTORY_SQL = """
+WITH writes AS (
+  SELECT row_key, version, max(struct_pack(v := value)) FILTER (qualifier = 'title') AS t,
+         max(struct_pack(v := value)) FILTER (qualifier = 'author') AS a,
+         max(struct_pack(v := value)) FILTER (qualifier = 'status') AS s
+  FROM blog_cells WHERE family = 'post' AND qualifier IN ('title', 'author', 'status') GROUP BY ALL
+), states AS (
+  SELECT row_key, version, (last_value(t IGNORE NULLS) OVER w).v AS title,
+         (last_value(a IGNORE NULLS) OVER w).v AS author, (last_value(s IGNORE NULLS) OVER w).v AS status
+  FROM writes WINDOW w AS (PARTITION BY row_key ORDER BY version)
+), changes AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY row_key ORDER BY version)
+  QUALIFY lag((title, author, status)) OVER w IS DISTINCT FROM (title, author, status) OR row_number() OVER w = 1
+)
+SELECT row_key, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to,
+       title, author, status
+FROM changes
+"""
+
+
+def blog_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, author and status of every post that were current together, as a table."""
+    columns = {name: POST_COLUMNS[name][:2] for name in ("title", "author", "status")}
+    return _written(row_history(_cells(spark, data_dir), columns), "history")
+
+
+COMPACT_KEYED_TABLE_SQL = """
+SELECT row_key, family, qualifier, version, value
+FROM (SELECT DISTINCT row_key, family, qualifier, version, value FROM blog_cells)
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) <= 3
+"""
+
+
+def compact_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three newest versions of every column, stored in buckets by row key."""
+    table = f"blog_compact_{uuid.uuid4().hex}"
+    co.write_bucketed_cells(co.compact_cells(_cells(spark, data_dir)), table, f"{new_work_dir(spark, 'compact')}/blog")
+    return spark.table(table)

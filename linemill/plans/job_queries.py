@@ -7,13 +7,16 @@ shared file system), and are read back from there.
 from __future__ import annotations
 
 import re
+from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.records import BAND_STARTS
 from linemill.functions.text import TOKEN_PATTERN
-from linemill.operators.mapreduce import map_reduce
+from linemill.operators.mapreduce import map_reduce, reduce_mergeable, register_map_step, register_reduce_step
+from linemill.operators.wordcount import dedup_deliveries
 from linemill.plans.jobs import (
     KEY_VALUE_SCHEMA,
     read_key_value_output,
@@ -96,15 +99,64 @@ def _token_mapper(line):
     return ((tok, 1) for tok in _TOKEN_RE.findall(line))
 
 
+def _total(key, values):
+    """User reducer and combiner: the sum of a key's values."""
+    yield (*key, sum(values))
+
+
 def custom_map_reduce_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count through user map and reduce functions.
+    """Word count through user map and reduce functions, summed in each task before the shuffle."""
+    pairs = "word STRING, cnt BIGINT"
+    return map_reduce(read_table(spark, data_dir, "text_lines"), _token_mapper, pairs, ["word"], _total,
+                      out_schema=pairs, combiner=_total, columns=["line"])
 
-    The mapper is Python; the reducer is a Column sum, so Spark adds a
-    partial (map-side) sum before the shuffle.
-    """
-    lines = read_table(spark, data_dir, "text_lines")
-    return map_reduce(lines, _token_mapper, "word STRING, one BIGINT", ["word"],
-                      {"cnt": F.sum("one")}, columns=["line"])
+
+DAY = timedelta(days=1)
+
+
+def _cache_request(request_id, row_key, requested_at):
+    """User map step: requests without a key ask for nothing."""
+    return [] if row_key is None else [(row_key, requested_at, request_id)]
+
+
+def _ask_cache(stored_at, row_key, requested_at, request_id):
+    """User reduce step: a miss stores the answer for a day; the state is when that was."""
+    hit = stored_at is not None and requested_at - stored_at < DAY
+    return stored_at if hit else requested_at, [(request_id, row_key, hit)]
+
+
+def lookup_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lookups a one-day cache would answer, by user steps called from SQL."""
+    register_map_step(spark, "cache_requests", _cache_request, "row_key STRING, requested_at TIMESTAMP_NTZ, request_id BIGINT")
+    register_reduce_step(spark, "ask_cache", _ask_cache, "request_id BIGINT, row_key STRING, hit BOOLEAN")
+    read_table(spark, data_dir, "lookup_keys").createOrReplaceTempView("lookup_keys")
+    return spark.sql("""
+        SELECT * FROM ask_cache(
+          TABLE(SELECT r.* FROM lookup_keys k, LATERAL cache_requests(k.request_id, k.row_key, k.requested_at) AS r)
+          PARTITION BY row_key ORDER BY (requested_at, request_id))""")
+
+
+def _add_sums(key, values):
+    """User combiner: sums over the points of a group, exact whatever their size."""
+    yield (*key, *[sum(map(int, column)) for column in zip(*values)])
+
+
+def _fit_line(key, values):
+    """User reducer: the least-squares line through all points, from their sums."""
+    n, x, y, xx, xy = (sum(map(int, column)) for column in zip(*values))
+    spread = n * xx - x * x
+    slope = float(Fraction(n * xy - x * y, spread)) if spread else None
+    yield (*key, n, slope, float(Fraction(y * xx - x * xy, spread)) if spread else None)
+
+
+def score_trend_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How scores change with age, per sex; partial sums of a large group come from many tasks."""
+    lines = dedup_deliveries(read_table(spark, data_dir, "score_lines"))
+    age, score = F.col("age").cast("bigint"), F.col("score").cast("bigint")
+    points = valid_records(lines).select(
+        "sex", F.lit(1).cast("bigint").alias("n"), age.alias("x"), score.alias("y"),
+        (age * age).cast("decimal(38,0)").alias("xx"), (age * score).cast("decimal(38,0)").alias("xy"))
+    return reduce_mergeable(points, ["sex"], _add_sums, _fit_line, "sex STRING, n BIGINT, slope DOUBLE, intercept DOUBLE")
 
 
 def _record_mapper(name, age, sex, score):

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from linemill.functions.records import age_band, field, format_report, split_fields, strict_int
 from linemill.operators import scores as sc
 from linemill.operators.ordering import positions_within_groups
+from linemill.plans.deliveries import ScoreDeliveries
+from linemill.session import new_work_dir
 from linemill.sinks.text import key_value_line
 from linemill.sources.score_records import invalid_records, key_by_field, valid_records
 from linemill.sources.tables import read_table
@@ -287,3 +289,20 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score file and failure reason, how many lines the parser sets aside."""
     bad = invalid_records(_lines(spark, data_dir), keep=("file_path",))
     return bad.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+LOAD_SCORES_WITHIN_ERROR_BUDGET_SQL = f"""
+WITH {_PARSED}, lines AS (SELECT DISTINCT * FROM parsed), refused AS (
+  SELECT file_path FROM lines GROUP BY file_path
+  HAVING 200 * count(*) FILTER (NOT (n_fields >= 4 AND age IS NOT NULL AND score IS NOT NULL)) > count(*))
+SELECT DISTINCT file_path, byte_offset, name, age, sex, score
+FROM valid WHERE file_path NOT IN (FROM refused)
+"""
+
+
+def load_scores_within_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the files of which at most one line in 200 is invalid, from the published table."""
+    work = new_work_dir(spark, "scores")
+    deliveries = ScoreDeliveries(f"{work}/scores", f"{work}/quarantine")
+    deliveries.load(_lines(spark, data_dir), "first").write.parquet(f"{work}/refused")
+    return deliveries.records(spark)

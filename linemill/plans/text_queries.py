@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.text import lower_case
+from linemill.functions.text import lower_case, tokens
 from linemill.operators import wordcount as wc
+from linemill.operators.phrases import find_phrases, write_phrase_index
 from linemill.operators.ordering import positions_within_groups
+from linemill.session import new_work_dir
 from linemill.sinks.text import key_value_line
 from linemill.sources.tables import read_table
 from linemill.sources.text_files import union_inputs
@@ -233,3 +235,16 @@ FROM weighed QUALIFY rank <= 10
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each file apart from the others."""
     return wc.file_keywords(read_table(spark, data_dir, "text_lines"))
+
+
+def search_tag_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that mentions a tag of several words, found from a stored index alone."""
+    index = f"{new_work_dir(spark, 'phrases')}/index"
+    write_phrase_index(_lines(spark, data_dir), index)
+    tags = read_table(spark, data_dir, "tag_terms").where(F.size(tokens("term")) > 1)
+    return find_phrases(spark, index, tags, "term")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of neighbouring words with how much more often than chance they meet."""
+    return wc.word_collocations(wc.dedup_deliveries(_lines(spark, data_dir)))
