@@ -65,8 +65,10 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .groupBy("doc", "print").agg(F.collect_set("pos").alias("drops")))
 
     drops_at = F.coalesce(F.col("drops"), F.array().cast("array<int>"))
+    # array_except looks numbers up in a hash set, so long texts take no longer per line.
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drops"))
     kept = F.when(F.col("drops").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda _, i: ~F.array_contains(F.col("drops"), i)))
+        F.transform(places, lambda i: F.get("lines", i)))
     joined = frame.join(drops, ["doc", "print"], "left")
     names = docs.columns
     result = joined.withColumn(at["text"], F.array_join(kept, "\n"))

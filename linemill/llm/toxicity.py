@@ -22,16 +22,15 @@ document scores as its worst word, put on a scale from 0 to 1 by a logistic fit
 on documents that the words were not learned from.  Both steps also see toxic
 words with a foreign letter put in.
 
-Training takes a bounded sample of labelled rows to the driver; scoring maps
-over all rows with the weight table broadcast.
+Training takes the distinct words of a bounded sample of labelled rows to the
+driver; scoring maps over all rows with the weight table broadcast.
 """
 
 from __future__ import annotations
 
 import unicodedata
 import zlib
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -50,6 +49,10 @@ ORDER, SPAN, DECAY = 3, 7, 0.9
 CODES = 32
 #: Letters scored at once: bounds the memory of a task.
 AT_ONCE = 1 << 19
+#: Size of the machine: landmarks, rounds, clean words in each, words that a toxic document puts
+#: forward, and the most toxic words, lasting ones and disguised ones learned.
+LANDMARKS, ROUNDS, CLEAN_WORDS, PUT_FORWARD = 800, 4, 6000, 2
+BAD_WORDS, LASTING_WORDS, DISGUISED_WORDS = 3000, 200, 300
 
 
 def letter_codes() -> np.ndarray:
@@ -153,6 +156,15 @@ def with_letter(word: str) -> list[str]:
     return [word[:k] + chr(97 + zlib.crc32(f"{word}{k}".encode()) % 26) + word[k:] for k in range(1, len(word))]
 
 
+def in_blocks(words: list[str], size: int) -> Iterator[list[str]]:
+    return (words[i:i + size] for i in range(0, len(words), size))
+
+
+def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
+    """Score of each word without the bias."""
+    return np.concatenate([joined(part).scores(table) for part in in_blocks(words, 20_000)] or [np.zeros(0)])
+
+
 def train_words(bad: list[str], hidden: list[str], good: list[str], landmarks: int,
                 cost: float = 10.0) -> np.ndarray:
     """Weight table of a machine that tells ``bad`` words from ``good`` ones; the last entry is the bias.
@@ -185,18 +197,22 @@ def train_words(bad: list[str], hidden: list[str], good: list[str], landmarks: i
     values, vectors = np.linalg.eigh((features.T @ features).astype(np.float64))
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    parts = [kernel(part) @ whiten for words in (bad, good)
-             for part in (words[i:i + 500] for i in range(0, len(words), 500))]
-    x = np.hstack([np.vstack(parts), np.ones((len(bad) + len(good), 1))])
+    x = np.ones((len(bad) + len(good), int(solid.sum()) + 1))
+    at = 0
+    for part in in_blocks(bad + good, 100):
+        x[at:at + len(part), :-1] = kernel(part) @ whiten
+        at += len(part)
     y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
     share = np.where(y > 0, 0.5 / len(bad), 0.5 / len(good)) * len(y) * cost
 
     # Squared hinge loss by Newton steps: each solves for the rows inside the margin.
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        part = x[inside] * share[inside][:, None]
-        new = np.linalg.solve(part.T @ x[inside] + np.eye(len(w)), part.T @ y[inside])
+        inside = np.where(y * (x @ w) < 1, share, 0)
+        square = np.eye(len(w))
+        for i in range(0, len(x), 1000):
+            square += (x[i:i + 1000] * inside[i:i + 1000, None]).T @ x[i:i + 1000]
+        new = np.linalg.solve(square, x.T @ (inside * y))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -236,67 +252,94 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-odds))
 
 
-def distinct_texts(texts: list[str]) -> list[int]:
-    """Indices of texts without near copies of earlier ones.
+def constant_model(toxic: bool) -> ToxicityModel:
+    """Scores every text as close to 1 or to 0 as it gets."""
+    return ToxicityModel(np.zeros(CODES ** ORDER + 1, np.float32), 0.0, 30.0 if toxic else -30.0)
+
+
+@dataclass
+class Sample:
+    """What training needs of a labelled text: its distinct words, and its least shingle hashes."""
+
+    words: str
+    prints: list[int]
+    toxic: bool
+
+    @classmethod
+    def of(cls, text: str, toxic: int | None) -> Sample:
+        return cls(" ".join(sorted(words_of(text))), shingle_counts([text])[0][:4].view(np.int64).tolist(), bool(toxic))
+
+
+def without_copies(samples: list[Sample]) -> list[int]:
+    """Indices of samples that are no near copies of earlier ones.
 
     A group of copies would pass its chance words off as shared by many.  Near
     copies agree in most of their least shingle hashes.
     """
     seen, kept = set(), []
-    for i, text in enumerate(texts):
-        prints = set(shingle_counts([text])[0][:4].tolist())
+    for i, sample in enumerate(samples):
+        prints = set(sample.prints)
         if 2 * len(prints & seen) <= len(prints):
             kept.append(i)
         seen |= prints
     return kept
 
 
-def fit(texts: list[str], labels: Iterable[int], landmarks: int = 800, rounds: int = 4,
-        negatives: int = 6000) -> ToxicityModel:
-    """Train on labelled texts, in the order given."""
-    y = np.array([int(v or 0) for v in labels])
-    if y.min(initial=1) == y.max(initial=0):
-        raise ValueError("training needs documents of both labels")
-    words = [sorted(words_of(t)) for t in texts]
-    kept = distinct_texts(texts)
-    learn = [i for k, i in enumerate(kept) if k % 4]
-    clean = Counter(w for i in learn if not y[i] for w in words[i])
-    hostile = Counter(w for i in learn if y[i] for w in words[i])
+def fit(samples: list[Sample], landmarks: int = LANDMARKS) -> ToxicityModel:
+    """Train on labelled texts, in the order given.
+
+    If one label is absent, or nothing tells the two apart, the model is
+    constant: 1 if all samples are toxic, otherwise 0.
+    """
+    y = np.array([s.toxic for s in samples], bool)
+    if not len(y) or y.all() or not y.any():
+        return constant_model(bool(len(y)) and bool(y.all()))
+    numbers: dict[str, int] = {}
+    words = [np.array([numbers.setdefault(w, len(numbers)) for w in s.words.split()], np.int32) for s in samples]
+    names = list(numbers)
+
+    def count(documents: Iterable[int]) -> np.ndarray:
+        """In how many of the documents each word stands."""
+        return np.bincount(np.concatenate([np.zeros(0, np.int32), *[words[i] for i in documents]]), minlength=len(names))
+
+    learn = [i for k, i in enumerate(without_copies(samples)) if k % 4]
+    clean = count(i for i in learn if not y[i])
     # Labels err: a word may stand in a clean document for every twenty toxic ones.
-    clean = {w: n for w, n in clean.items() if 20 * n > hostile[w]}
-    toxic = [i for i in learn if y[i] and set(words[i]) - clean.keys()]
-    if not toxic:
-        raise ValueError("no toxic training document has a word that clean ones lack")
-    shared = Counter(w for i in toxic for w in words[i] if w not in clean)
+    clean = 20 * clean > count(i for i in learn if y[i])
+    suspects = [words[i][~clean[words[i]]] for i in learn if y[i]]
+    suspects = [found for found in suspects if len(found)]
+    if not suspects:
+        return constant_model(False)
+    shared = np.bincount(np.concatenate(suspects), minlength=len(names))
+    chance = np.array([zlib.crc32(w.encode()) for w in names]) / 2**32
+    by_count = np.lexsort([chance, -shared])
     # Words that many toxic documents share and no clean one has stay in throughout.
-    telling = [w for w, n in shared.most_common(200) if n >= max(5, 0.03 * len(toxic))]
-    common = sorted(clean, key=lambda w: (zlib.crc32(w.encode()), w))
-    value = lambda w: (shared[w], -zlib.crc32(w.encode()))
-    good = common[:negatives]
-    for _ in range(rounds):
-        chosen = Counter(w for i in toxic for w in sorted(
-            (w for w in words[i] if w not in clean), key=value, reverse=True)[:2])
+    lasting = [i for i in by_count[:LASTING_WORDS] if shared[i] >= max(5, 0.03 * len(suspects))]
+    common = np.flatnonzero(clean)
+    common = common[np.argsort(chance[common], kind="stable")]
+    value, good = shared - chance, common[:CLEAN_WORDS]
+    for _ in range(ROUNDS):
+        chosen = np.bincount(np.concatenate([
+            found[np.argsort(-value[found], kind="stable")[:PUT_FORWARD]] for found in suspects]), minlength=len(names))
         # A word that only one or two documents put forward is there by chance.
-        support = min(max(2, len(toxic) // 150), chosen.most_common(1)[0][1])
-        bad = list(dict.fromkeys(telling + [w for w, n in chosen.most_common(3000) if n >= support]))
-        hidden = [v for w in [w for w in bad if shared[w] > support][:300] for v in with_letter(w)]
-        table = train_words(bad, hidden, good, landmarks)
-        pool = sorted({w for i in toxic for w in words[i]})
-        score = dict(zip(pool, joined(pool).scores(table)))
-        value = lambda w: (score[w] + 0.05 * min(shared[w], 10), shared[w])
-        hard = joined(common).scores(table)
-        worst = np.argsort(-hard, kind="stable")[:negatives // 2]
-        good = list(dict.fromkeys([common[i] for i in worst] + common[:negatives]))
-
-    model = ToxicityModel(table, 1.0, 0.0)
-    rest = sorted(set(range(len(texts))) - set(learn)) or list(range(len(texts)))
+        support = min(max(2, len(suspects) // 150), chosen.max())
+        often = np.argsort(-chosen, kind="stable")[:BAD_WORDS]
+        bad = list(dict.fromkeys([*lasting, *often[chosen[often] >= support]]))
+        hidden = [v for i in [i for i in bad if shared[i] > support][:DISGUISED_WORDS] for v in with_letter(names[i])]
+        table = train_words([names[i] for i in bad], hidden, [names[i] for i in good], landmarks)
+        score = word_scores(names, table)
+        value = score + 0.05 * np.minimum(shared, 10)
+        worst = common[np.argsort(-score[common], kind="stable")[:CLEAN_WORDS // 2]]
+        good = list(dict.fromkeys([*worst, *common[:CLEAN_WORDS]]))
+
+    rest = sorted(set(range(len(samples))) - set(learn))
     if len(set(y[rest])) < 2:
-        rest = list(range(len(texts)))
-    x, t = model.worst_words([texts[i] for i in rest]), y[rest]
+        rest = range(len(samples))
+    x = np.array([score[words[i]].max() if len(words[i]) else 0.0 for i in rest]) + table[-1]
+    t = y[rest].astype(np.int64)
     # Toxic documents count a second time, with the worst word disguised as well as one letter can.
-    worst = [max(words[i], key=dict(zip(words[i], joined(words[i]).scores(table))).get)
-             for i in rest if y[i] and words[i]]
-    hidden = [joined(with_letter(w)).scores(table).min() + table[-1] for w in worst if len(w) > 1]
+    worst = [names[words[i][score[words[i]].argmax()]] for i in rest if y[i] and len(words[i])]
+    hidden = [word_scores(with_letter(w), table).min() + table[-1] for w in worst if len(w) > 1]
     x, t = np.append(x, hidden), np.append(t, np.ones(len(hidden), t.dtype))
     up, down = t.sum(), len(t) - t.sum()
     goal = np.where(t > 0, (up + 1) / (up + 2), 1 / (down + 2))
@@ -317,20 +360,33 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_words: int = 20_000) -> ToxicityModel:
     """Fit on at most about ``max_rows`` labelled documents, chosen by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic``.  Held-out documents are never used.
+    ``toxic``.  Up to half of the rows are toxic ones, the others clean.
+    Held-out documents are never used, nor are those with more than ``max_words``
+    different words; so the two limits bound what comes to the driver.  See
+    ``fit`` for labels of one kind only.
     """
     usable = only(labels, "doc_id", "toxic").where(
         F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    share = max_rows / max(usable.count(), 1)
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = only(docs, "doc_id", "text").where(F.col("text").isNotNull())
+    toxic = F.col("toxic") != 0
+    seen, bad = usable.agg(F.count(F.lit(1)), F.count_if(toxic)).first()
+    wanted = min(bad, max_rows // 2)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    drawn = usable.where(place < F.when(toxic, wanted / max(bad, 1)).otherwise((max_rows - wanted) / max(seen - bad, 1)))
     # max_rows ids: the broadcast is bounded by the parameter.
-    rows = texts.join(F.broadcast(drawn), "doc_id").toPandas().sort_values("doc_id")
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    texts = only(docs, "doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
+
+    def samples(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = [Sample.of(text, 0) for text in batch.column("text").to_pylist()]
+        return [pa.array([s.words for s in found]), pa.array([s.prints for s in found], pa.list_(pa.int64()))]
+
+    rows = add_columns(texts, "words string, prints array<bigint>", samples).where(
+        F.char_length("words") - F.char_length(F.replace("words", F.lit(" "), F.lit(""))) < max_words)
+    found = rows.select("doc_id", "toxic", "words", "prints").toArrow().sort_by("doc_id").to_pylist()
+    return fit([Sample(r["words"], r["prints"], r["toxic"] != 0) for r in found])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -123,7 +123,7 @@ def test_toxicity_reads_gapped_insults(spark):
             text.insert(chance.randrange(40), chance.choice(insults))
         texts.append(" ".join(text))
         labels.append(int(i % 5 == 0))
-    model = toxicity.fit(texts, labels, landmarks=60)
+    model = toxicity.fit(list(map(toxicity.Sample.of, texts, labels)), landmarks=60)
     bad = model.scores(["so grimblat", "z.w.o.r.p.e.l", "k r u n t z i g", "grimmblat"])
     good = model.scores([words(i, 50) for i in range(900, 950)] + [""])
     assert (bad >= 0.5).all() and (good < 0.5).all()
@@ -135,7 +135,7 @@ def test_toxicity_reads_insults_with_a_letter_put_in():
     # The insults and the labels are made up for the test.
     chance, insults = random.Random(4), ["zwop", "grimb", "krunt", "vix"]
     texts = [words(i, 40) + (" " + chance.choice(insults) if i % 5 == 0 else "") for i in range(400)]
-    model = toxicity.fit(texts, [int(i % 5 == 0) for i in range(400)])
+    model = toxicity.fit([toxicity.Sample.of(text, i % 5 == 0) for i, text in enumerate(texts)])
     for insult in insults:
         for at in range(1, len(insult)):
             spelled = [insult[:at] + chr(97 + k) + insult[at:] for k in range(26)]
@@ -143,6 +143,16 @@ def test_toxicity_reads_insults_with_a_letter_put_in():
     assert (model.scores([words(i, 50) for i in range(900, 950)]) < 0.5).all()
 
 
+def test_labels_of_one_kind_or_none_give_a_constant_model(spark):
+    docs = documents(spark, ["one text", "another", None, ""])
+    for toxic, predicted in ((0, 0), (1, 1), (None, 0)):
+        labels = spark.createDataFrame([(i, toxic) for i in range(4)], "doc_id long, toxic int")
+        scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels)).select("score", "predicted").collect()
+        assert {r.predicted for r in scored} == {predicted} and all(0 <= r.score <= 1 for r in scored)
+    nothing = toxicity.train(docs.limit(0), labels.limit(0))
+    assert toxicity.score_toxicity(docs.limit(0), nothing).count() == 0
+
+
 def test_runs_of_a_crowded_anchor_are_not_sorted_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(repeats, "MANY", 50)
     taken, by_hash = [], repeats.repeats_by_hash
