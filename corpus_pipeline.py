@@ -7,6 +7,8 @@ encoded.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +21,39 @@ from linemill.session import new_work_dir
 from linemill.sources.tables import read_table
 
 
+#: Columns that the stages work with; any others only pass through.
+WORKED_ON = ("doc_id", "text", "source", "n_chars")
+
+
+def passing_through(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` over ``docs``, whose other columns can't clash with those it adds."""
+    apart = [name if name in WORKED_ON else f"passing_{i}" for i, name in enumerate(docs.columns)]
+    return stage(docs.toDF(*apart)).select(*apart).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts; it is trained on labelled input documents."""
     model = train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return passing_through(docs, lambda d: score_toxicity(d, model).where("predicted = 0"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    lean = drop_common_lines(docs).withColumn(
-        "n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return lean.select(*docs.columns)
+    n_chars = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    return passing_through(docs, lambda d: drop_common_lines(d).withColumn("n_chars", n_chars))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return mark_near_duplicates(docs).where("kept").select(*docs.columns)
+    """One document of each group of near duplicates, once if its row is repeated; rows without id stay."""
+    # What tells rows without id apart; the others are told apart by their id.
+    other = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return passing_through(docs, lambda d: mark_near_duplicates(d).where("kept").withColumn("other", other)
+                           .dropDuplicates(["doc_id", "other"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weights of their sources ask for."""
-    return mix_sources(docs).select(*docs.columns)
+    return passing_through(docs, mix_sources)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
