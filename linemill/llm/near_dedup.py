@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ SLOTS, PART = 1 << 20, 1 << 14
 AT_ONCE = 1 << 20
 #: Documents on one side of a tile, and shingles per matrix product.
 BLOCK, COLUMNS = 2048, 1024
+#: Ranges of hashes by which a tile is compared: one for each value of their first four bits.
+RANGES = 16
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -58,6 +61,14 @@ def chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
             first, size = i + 1, 0
 
 
+def texts_by_size(column: pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]:
+    """Like ``chunks``, but only the texts of one run are Python strings at a time."""
+    runs = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy()) // AT_ONCE
+    starts = np.flatnonzero(np.diff(runs, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(runs)]):
+        yield start, [x or "" for x in column.slice(start, end - start).to_pylist()]
+
+
 def slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
@@ -211,38 +222,39 @@ def compare_crowd(rarity, threshold: float):
         links = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)}
         if len(np.unique(group)) < 2 or not alone.any():
             return pa.table(links)
-        hashes, counts, owner = [], [], []
-        for first, texts in chunks([x.as_py() or "" for x in table.column("text")]):
-            some, count, starts = shingle_counts(texts)
-            hashes.append(some)
-            counts.append(count)
-            owner.append(np.repeat(np.arange(len(texts)) + first, np.diff(starts)))
-        hashes, counts, owner = map(np.concatenate, (hashes, counts, owner))
-        weight = rarity.value[slot(hashes)]
-        total = np.bincount(owner, counts * weight, len(ids))
-        # A shingle that occurs n times is n shingles.
-        again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        with np.errstate(over="ignore"):
-            hashes = np.repeat(hashes, counts) + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        owner, weight = np.repeat(owner, counts), np.repeat(weight, counts)
-        del counts, again
-        # Those of one document alone link nothing; each of the others is a column.
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        repeats = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
-        del hashes
-        shared = repeats[:-1] | repeats[1:]
-        order, column = order[shared], np.cumsum(~repeats[:-1][shared]) - 1
-        owner, weight = owner[order], np.sqrt(weight[order])
-        del order
+        total = np.zeros(len(ids))
+        ranges = [[] for _ in range(RANGES)]
+        for first, texts in texts_by_size(table.column("text")):
+            hashes, counts, starts = shingle_counts(texts)
+            owner = np.repeat(np.arange(len(texts), dtype=np.int32) + first, np.diff(starts))
+            weight = rarity.value[slot(hashes)]
+            total += np.bincount(owner, counts * weight, len(ids))
+            # A shingle that occurs n times is n shingles.
+            again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            with np.errstate(over="ignore"):
+                hashes = np.repeat(hashes, counts) + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            owner, weight = np.repeat(owner, counts), np.repeat(np.sqrt(weight), counts)
+            place = hashes >> np.uint64(60)
+            for k in range(RANGES):
+                here = place == k
+                ranges[k].append((hashes[here], owner[here], weight[here]))
 
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
         common = np.zeros((len(a), len(b)))
-        for first in range(0, column.max(initial=-1) + 1, COLUMNS):
-            part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
-            has = np.zeros((len(ids), COLUMNS), np.float32)
-            has[owner[part], column[part] - first] = weight[part]
-            common += has[a] @ has[b].T
+        while ranges:  # one range of hashes after the other, so that only one is sorted at a time
+            hashes, owner, weight = map(np.concatenate, zip(*ranges.pop()))
+            # Those of one document alone link nothing; each of the others is a column.
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            repeats = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
+            shared = repeats[:-1] | repeats[1:]
+            order, column = order[shared], np.cumsum(~repeats[:-1][shared]) - 1
+            owner, weight = owner[order], weight[order]
+            for first in range(0, column.max(initial=-1) + 1, COLUMNS):
+                part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+                has = np.zeros((len(ids), COLUMNS), np.float32)
+                has[owner[part], column[part] - first] = weight[part]
+                common += has[a] @ has[b].T
         # common >= threshold * (total of a + total of b - common), in place.
         common *= 1 + threshold
         common -= threshold * total[a][:, None]
