@@ -6,7 +6,7 @@
 * ``top_scorer_job``: best scorer per (age band, sex) from headerless
   comma-separated score files, one output folder per band, each sorted by
   sex, lines ``name<TAB>name,age-A,sex-S,score-N``.  Invalid lines go to a
-  quarantine (with file path) or, in strict mode, fail the job before
+  quarantine (with file path and byte offset) or, in strict mode, fail the job before
   anything is written.
 * ``template_job``: the map/reduce job template whose steps emit nothing.
 * ``lookup_job``: the current columns of one row of a cell table.
@@ -42,6 +42,7 @@ from linemill.sinks.text import (
     write_lines,
     replace_output,
 )
+from linemill.sources.offsets import read_lines_with_offsets
 from linemill.sources.score_records import invalid_records, valid_records
 from linemill.sources.text_files import read_lines
 
@@ -101,7 +102,7 @@ def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = Non
     """``top_scorer_job(spark, in1, [in2, ...], out)``; returns the output path.
 
     With ``quarantine`` invalid lines are written there with their file
-    path; with ``strict`` any invalid line fails the job and the previous
+    path and byte offset; with ``strict`` any invalid line fails the job and the previous
     output stays as it was.
     """
     if len(args) < 2:
@@ -110,10 +111,10 @@ def top_scorer_job(spark: SparkSession, *args: str, quarantine: str | None = Non
     check_no_overlap(spark, output, inputs)
     if quarantine is not None:
         check_no_overlap(spark, quarantine, [*inputs, output])
-    lines = read_lines(spark, *inputs)
     if quarantine is not None and not strict:
-        invalid_records(lines, keep=("file_path",)).write.mode("overwrite").parquet(quarantine)
-    records = valid_records(lines, strict=strict, keep=("file_path",))
+        invalid_records(read_lines_with_offsets(spark, *inputs), keep=("file_path", "offset")).write.mode(
+            "overwrite").parquet(quarantine)
+    records = valid_records(read_lines(spark, *inputs), strict=strict, keep=("file_path",))
     write_top_scorers(records, output, inputs, flat=flat)
     return output
 
@@ -122,9 +123,7 @@ def top_scorer_lines_job(lines: DataFrame, output: str, inputs: Sequence[str] =
                          quarantine: str | None = None, strict: bool = False) -> str:
     """Top-scorer job over a table of raw lines (``file_path, byte_offset, line``).
 
-    Like ``top_scorer_job``, but the quarantine also records each bad
-    line's byte offset, which a line table carries and plain text files
-    do not.
+    Like ``top_scorer_job``; the quarantine has the offsets that the table states.
     """
     check_no_overlap(lines.sparkSession, output, inputs)
     keep = ("file_path", "byte_offset")

@@ -14,10 +14,11 @@ from linemill.functions.records import age_band, field, format_report, split_fie
 from linemill.operators import scores as sc
 from linemill.operators.ordering import positions_within_groups
 from linemill.plans.deliveries import ScoreDeliveries
+from linemill.plans.jobs import read_report_output, top_scorer_lines_job
 from linemill.session import new_work_dir
-from linemill.sinks.text import key_value_line
+from linemill.sources.offsets import read_lines_with_offsets
 from linemill.sources.score_records import invalid_records, key_by_field, valid_records
-from linemill.sources.tables import read_table
+from linemill.sources.tables import read_table, table_path
 
 _KEEP = ("file_path", "byte_offset")
 
@@ -30,6 +31,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(_lines(spark, data_dir), keep=_KEEP)
 
 
+def _write_winners(spark: SparkSession, data_dir: str) -> str:
+    """Run the top-scorer job over the table: text per band, invalid lines in a quarantine."""
+    work = new_work_dir(spark, "top-scorer")
+    return top_scorer_lines_job(_lines(spark, data_dir), f"{work}/winners", [table_path(data_dir, "score_lines")],
+                                quarantine=f"{work}/quarantine")
+
+
 # Parsing rules shared by the SQL checks below.
 _PARSED = """
 parsed AS (
@@ -57,7 +65,8 @@ SELECT file_path, byte_offset, name, age, sex, score FROM valid
 
 
 def parse_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of the valid lines; invalid lines are set aside."""
+    """Typed records of the valid lines; the others are written to a quarantine."""
+    invalid_records(_lines(spark, data_dir), keep=_KEEP).write.parquet(f"{new_work_dir(spark, 'records')}/quarantine")
     return _records(spark, data_dir)
 
 
@@ -111,8 +120,8 @@ WHERE len(f) >= 3
 
 
 def key_lines_by_third_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with three or more fields keyed by its third field."""
-    return key_by_field(_lines(spark, data_dir), 3, keep=_KEEP)
+    """Each line keyed by its third field; lines with fewer fields are written to a quarantine."""
+    return key_by_field(_lines(spark, data_dir), 3, keep=_KEEP, quarantine=f"{new_work_dir(spark, 'keyed')}/quarantine")
 
 
 AGE_BAND_OF_RECORDS_SQL = f"""
@@ -217,8 +226,8 @@ QUALIFY row_number() OVER (PARTITION BY band, sex ORDER BY score DESC, name, age
 
 
 def top_scorer_by_band_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best scorer per (age band, sex); ties to smallest name, then age."""
-    return sc.top_scorers(_records(spark, data_dir))
+    """Best scorer per (age band, sex), one text output per band; ties to smallest name, then age."""
+    return read_report_output(spark, _write_winners(spark, data_dir)).select("band", "sex", "name", "age", "score")
 
 
 TOP_THREE_SCORERS_PER_BAND_SEX_SQL = f"""
@@ -249,13 +258,11 @@ FROM winners
 
 
 def top_scorer_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines the top-scorer job writes per band, with their position."""
-    winners = sc.top_scorers(_records(spark, data_dir))
-    lines = winners.select(
-        "band", "sex",
-        key_value_line(F.col("name"), format_report("name", "age", "sex", "score")).alias("line"))
-    ranked = positions_within_groups(lines, ["band"], [F.col("sex")])
-    return ranked.select("band", F.col("pos").cast("int").alias("pos"), "line")
+    """The lines that the top-scorer job writes, numbered as they stand in each band's files."""
+    written = read_lines_with_offsets(spark, _write_winners(spark, data_dir), recursive=True).withColumn(
+        "band", F.regexp_extract("file_path", "/band=([0-9]+)/", 1).cast("int"))
+    return positions_within_groups(written, ["band"], ["file_path", "offset"]).select(
+        "band", F.col("pos").cast("int").alias("pos"), "line")
 
 
 SCORE_FILE_QUALITY_SQL = f"""

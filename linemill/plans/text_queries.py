@@ -13,9 +13,11 @@ from linemill.functions.text import lower_case, tokens
 from linemill.operators import wordcount as wc
 from linemill.operators.phrases import find_phrases, write_phrase_index
 from linemill.operators.ordering import positions_within_groups
+from linemill.plans.jobs import read_key_value_output, write_word_count
 from linemill.session import new_work_dir
 from linemill.sinks.text import key_value_line
-from linemill.sources.tables import read_table
+from linemill.sources.offsets import read_lines_with_offsets
+from linemill.sources.tables import read_table, table_path
 from linemill.sources.text_files import union_inputs
 
 # The single shared log file that several jobs read on its own.
@@ -28,6 +30,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
+def _write_counts(spark: SparkSession, data_dir: str, lines: DataFrame) -> str:
+    """Write the word count of ``lines`` as sorted text to a new shared folder."""
+    output = f"{new_work_dir(spark, 'word-count')}/counts"
+    write_word_count(lines, output, [table_path(data_dir, "text_lines")])
+    return output
+
+
 def _file_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     # Equality on a stored column: pushed to the Parquet reader.
     return read_table(spark, data_dir, "text_lines").where(F.col("file_path") == path)
@@ -41,8 +50,8 @@ GROUP BY word
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of every token over all lines; repeated rows count again."""
-    return wc.word_count(_lines(spark, data_dir))
+    """Occurrences of every token over all lines, written as text; repeated rows count again."""
+    return read_key_value_output(spark, _write_counts(spark, data_dir, _lines(spark, data_dir)))
 
 
 WORD_COUNT_SINGLE_FILE_SQL = f"""
@@ -54,8 +63,8 @@ GROUP BY word
 
 
 def word_count_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count over exactly one input file (the shared log)."""
-    return wc.word_count(_file_lines(spark, data_dir, SHARED_LOG))
+    """Word count over exactly one input file (the shared log), written as text."""
+    return read_key_value_output(spark, _write_counts(spark, data_dir, _file_lines(spark, data_dir, SHARED_LOG)))
 
 
 WORD_COUNT_REPEATED_PATHS_SQL = f"""
@@ -95,15 +104,9 @@ FROM ({WORD_COUNT_SQL})
 
 
 def word_count_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines the word count job writes, with their 1-based output position.
-
-    Positions come from the skew-safe ranking operator: the vocabulary is
-    range-partitioned by word, never funnelled through one task.
-    """
-    counts = wc.word_count(_lines(spark, data_dir))
-    ranked = positions_within_groups(counts, [], [F.col("word")])
-    return ranked.select(F.col("pos").cast("bigint").alias("pos"),
-                         key_value_line("word", "cnt").alias("line"))
+    """The lines that the word count writes, numbered as they stand in its files."""
+    written = read_lines_with_offsets(spark, _write_counts(spark, data_dir, _lines(spark, data_dir)))
+    return positions_within_groups(written, [], ["file_path", "offset"]).select("pos", "line")
 
 
 TOKENIZE_LINES_SQL = f"""

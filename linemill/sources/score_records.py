@@ -98,17 +98,19 @@ def read_score_files(spark: SparkSession, *paths: str, quarantine: str | None =
     """Read headerless score files with the fixed schema name, age, sex, score.
 
     With ``quarantine`` the invalid lines are written there (Parquet, with
-    file path and line) before the records are returned; with ``strict``
+    file path, byte offset and line) before the records are returned; with ``strict``
     any invalid line fails the job.
     """
     from linemill.sinks.text import check_no_overlap
+    from linemill.sources.offsets import read_lines_with_offsets
     from linemill.sources.text_files import read_lines
 
     if quarantine is not None:
         check_no_overlap(spark, quarantine, paths)
     lines = read_lines(spark, *paths, recursive=recursive)
     if quarantine is not None and not strict:
-        (invalid_records(lines, keep=("file_path",))
+        placed = read_lines_with_offsets(spark, *paths, recursive=recursive)
+        (invalid_records(placed, keep=("file_path", "offset"))
          .write.mode("overwrite").parquet(quarantine))
     return valid_records(lines, strict=strict, keep=("file_path",)).drop("file_path")
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from linemill.plans import cell_queries, record_queries, text_queries
+from linemill.operators.scores import top_scorers
+from linemill.operators.wordcount import word_count
+from linemill.plans import cell_queries, text_queries
+from linemill.sources import read_table, valid_records
 
 
 def _plan(df) -> str:
@@ -11,18 +14,18 @@ def _plan(df) -> str:
 
 
 def test_word_count_combines_before_the_shuffle(spark, small_dir):
-    plan = _plan(text_queries.word_count(spark, small_dir))
+    plan = _plan(word_count(read_table(spark, small_dir, "text_lines")))
     assert "partial_count" in plan
     assert "Python" not in plan and "MapInPandas" not in plan
 
 
 def test_word_count_reads_only_the_line_column(spark, small_dir):
-    plan = _plan(text_queries.word_count(spark, small_dir))
+    plan = _plan(word_count(read_table(spark, small_dir, "text_lines")))
     assert "ReadSchema: struct<line:string>" in plan
 
 
 def test_top_scorer_limits_each_group_early(spark, small_dir):
-    plan = _plan(record_queries.top_scorer_by_band_sex(spark, small_dir))
+    plan = _plan(top_scorers(valid_records(read_table(spark, small_dir, "score_lines"))))
     assert plan.count("WindowGroupLimit") >= 2
     assert "Python" not in plan
 
@@ -33,7 +36,7 @@ def test_row_lookup_pushes_the_key_to_parquet(spark, small_dir):
 
 
 def test_single_file_filter_reaches_parquet(spark, small_dir):
-    plan = _plan(text_queries.word_count_single_file(spark, small_dir))
+    plan = _plan(word_count(text_queries._file_lines(spark, small_dir, text_queries.SHARED_LOG)))
     assert "EqualTo(file_path,/data/wordcount/shared/common.log)" in plan
 
 
