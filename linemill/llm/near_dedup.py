@@ -44,7 +44,7 @@ BANDS, DRAWS = 8, 3
 #: Counters of the table of document frequencies, and of one part of it.
 SLOTS, PART = 1 << 20, 1 << 14
 #: Text bytes handled at once in a task, about.
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
 #: Documents on one side of a tile, and shingles per matrix product.
 BLOCK, COLUMNS = 2048, 1024
 #: Ranges of hashes by which a tile is compared: one for each value of their first four bits.

@@ -48,7 +48,7 @@ ORDER, SPAN, DECAY = 3, 7, 0.9
 #: Letter codes are below this; 0 is white space.
 CODES = 32
 #: Letters scored at once: bounds the memory of a task.
-AT_ONCE = 1 << 19
+AT_ONCE = 1 << 17
 #: Size of the machine: landmarks, rounds, clean words in each, words that a toxic document puts
 #: forward, and the most toxic words, lasting ones and disguised ones learned.
 LANDMARKS, ROUNDS, CLEAN_WORDS, PUT_FORWARD = 800, 4, 6000, 2
