@@ -129,7 +129,7 @@ def test_quarantine_holds_bad_lines(spark, scratch_dir):
     q = os.path.join(scratch_dir, "q")
     top_scorer_job(spark, src, os.path.join(scratch_dir, "out"), quarantine=q)
     bad = spark.read.parquet(q).collect()
-    assert sorted(r["line"] for r in bad) == ["", "name,age,sex,score"]
+    assert sorted((r["offset"], r["line"]) for r in bad) == [(9, "name,age,sex,score"), (28, "")]
     assert all(r["file_path"].endswith("a.csv") for r in bad)
 
 
