@@ -15,6 +15,7 @@ import html
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -29,8 +30,9 @@ BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav"
     r"|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+ANCHOR, HREF, BARE = re.compile(r"<a\b", re.I), re.compile(r"\bhref\s*=\s*", re.I), re.compile(r"[^\s>]+")
+CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r?\n")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -47,11 +49,11 @@ def read_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     headers = [(n.strip(), v.strip()) for n, s, v in (x.partition(":") for x in lines) if s]
     named = {n.lower(): v.lower() for n, v in headers}
     if "chunked" in named.get("transfer-encoding", ""):
-        parts, rest = [], body
-        while size := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r?\n", rest):
+        parts, at = [], 0
+        while size := CHUNK.match(body, at):
             length = int(size[1], 16)
-            parts.append(rest[size.end():size.end() + length])
-            rest = rest[size.end() + length:]
+            at = size.end() + length
+            parts.append(body[size.end():at])
             if not length:
                 break
         body = b"".join(parts) or body
@@ -74,9 +76,46 @@ def decode_page(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def closed(page: str) -> int:
+    """Where the last tag of a page ends; a tag that starts later never does."""
+    return page.rfind(">") + 1
+
+
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page, 0, closed(page))
+    end = start and TITLE_END.search(page, start.end())
+    return page[start.end():end.start()] if end else None
+
+
+def page_links(page: str) -> Iterator[str]:
+    """Targets of the links of a page, in one pass from tag to tag."""
+    at, page = 0, page + ">"  # a tag that is cut off ends with the page
+    unclosed = set()  # quotation marks that don't occur again
+    while tag := ANCHOR.search(page, at):
+        at, end = tag.end(), page.find(">", tag.end())
+        while href := HREF.search(page, at, end):
+            at = href.end()
+            mark = page[at]
+            close = page.find(mark, at + 1) if mark in "\"'" and mark not in unclosed else -1
+            if close >= 0:
+                yield page[at + 1:close]
+                at = close + 1
+                break
+            if mark in "\"'":
+                unclosed.add(mark)
+            if bare := BARE.match(page, at):
+                yield bare[0]
+                at = bare.end()
+                break
+        else:
+            at = end
+
+
 def page_text(page: str) -> str:
     """Visible text of a page, one line per block."""
-    plain = html.unescape(TAG.sub("", BREAK.sub("\n", SPACE.sub(" ", HIDDEN.sub(" ", page)))))
+    spaced = SPACE.sub(" ", HIDDEN.sub(" ", page))
+    last = closed(spaced)
+    plain = html.unescape(TAG.sub("", BREAK.sub("\n", spaced[:last])) + spaced[last:])
     return "\n".join(line for line in (SPACE.sub(" ", x).strip() for x in plain.split("\n")) if line)
 
 
@@ -86,14 +125,14 @@ def derive(source: dict[str, str], block: bytes) -> list[tuple[str, str, dict[st
     kind = next((v for n, v in headers if n.lower() == "content-type"), "")
     page, uri = decode_page(body, kind), source.get("WARC-Target-URI", "")
     is_page = "html" in kind.lower() or not kind
-    title = TITLE.search(page) if is_page else None
+    title = page_title(page) if is_page else None
     fields = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers),
               ("source-payload-digest", source.get("WARC-Payload-Digest") or digest(body))]
     if "WARC-Block-Digest" in source:
         fields.append(("source-block-digest", source["WARC-Block-Digest"]))
-    if title:
-        fields.append(("title", html.unescape(title[1])))
-    for link in dict.fromkeys(a or b or c for a, b, c in LINK.findall(page) if is_page):
+    if title is not None:
+        fields.append(("title", html.unescape(title)))
+    for link in dict.fromkeys(page_links(page) if is_page else ()):
         try:
             fields.append(("outlink", urljoin(uri, html.unescape(link))))
         except ValueError:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from linemill.llm.chat import chat_digests, fold_events, format_chats, read_turn
 from linemill.llm.components import connected_components
 from linemill.llm.forest import link_near_vectors
 from linemill.llm.nearest import nearest_neighbours
-from linemill.llm.warc import derive_records, write_warc
+from linemill.llm.warc import derive_records, page_links, page_text, page_title, write_warc
 
 VECTORS = "vec_id long, embedding array<float>, N_LINKS string"
 
@@ -107,3 +109,25 @@ def test_archive_records_refer_to_their_response(spark, scratch_dir):
         assert head.startswith(b"WARC/1.1\r\n") and rest[size:size + 4] == b"\r\n\r\n"
         written, count = rest[size + 4:], count + 1
     assert count == 4
+
+
+def test_links_title_and_text_of_broken_pages():
+    # Made-up markup: quotes and tags that never end, and names that only begin like a link's.
+    page = "<TITLE x>A &lt; b</title><abbr href=no><a id=1 HREF = 'x y'>1</a><a href=\"z><a data-href=w>2<p>3 <a href=end"
+    assert list(page_links(page)) == ["x y", '"z', "w", "end"]
+    assert page_title(page) == "A &lt; b" and page_title("<title>never ends") is None
+    assert page_text("a<br>b <i>c</i> &amp; <p>d <b") == "a\nb c &\nd <b"
+
+
+@pytest.mark.parametrize("part", ["<a href", "<a ", "<title>", "<a href=\"x>", "<p", "<!--", "<a href='"])
+def test_long_broken_pages_take_linear_time(part):
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        page_title(page), list(page_links(page)), page_text(page)
+        return time.process_time() - start
+
+    assert seconds(part * 200_000) < 20 * seconds(part * 40_000) + 0.5
+
+
+def test_no_responses(spark):
+    assert derive_records(spark.createDataFrame([], "headers map<string,string>, block binary")).count() == 0
