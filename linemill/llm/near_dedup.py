@@ -243,6 +243,8 @@ def compare_crowd(rarity, threshold: float):
         common = np.zeros((len(a), len(b)))
         while ranges:  # one range of hashes after the other, so that only one is sorted at a time
             hashes, owner, weight = map(np.concatenate, zip(*ranges.pop()))
+            if not len(hashes):
+                continue
             # Those of one document alone link nothing; each of the others is a column.
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]

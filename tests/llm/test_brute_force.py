@@ -5,13 +5,17 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from fractions import Fraction
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linemill.llm.chat import fold_events, format_chats, read_turns
 from linemill.llm.line_dedup import drop_common_lines
 from linemill.llm.mixing import mix_plan
+from linemill.llm.near_dedup import SLOTS, compare_crowd
 
 BLANKS = " \t\n\v\f\r"
 
@@ -65,6 +69,34 @@ def test_chats_are_folded_like_a_log_read_in_order(spark):
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in read} == want
 
 
+@pytest.mark.parametrize("length", [0, 1, 6, 400])
+def test_crowd_links_are_those_of_all_pairs(length):
+    chance, ids = random.Random(length), list(range(12))
+    base = [f"w{i}" for i in range(length)]
+    texts = []
+    for i in ids:  # some of them near each other, some not
+        edited = list(base)
+        for _ in range(i * length // 150):
+            edited[chance.randrange(length)] = f"x{chance.random()}"
+        texts.append(" ".join(edited))
+    tile = pa.table({"low": [0] * 12, "high": [1] * 12, "doc_id": ids, "component": ids, "block": [i % 2 for i in ids],
+                     "alone": [True] * 12, "text": texts})
+    rarity = SimpleNamespace(value=np.ones(SLOTS, np.float32))
+    got = compare_crowd(rarity, 0.8)(tile)
+
+    shingles = [{" ".join(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))} - {""} for t in texts]
+    near = lambda a, b: (union := len(shingles[a] | shingles[b])) and len(shingles[a] & shingles[b]) >= 0.8 * union
+    root = {i: i for i in ids}
+    for _ in ids:
+        for a in ids[::2]:
+            for b in ids[1::2]:
+                if near(a, b):
+                    root[a] = root[b] = min(root[a], root[b])
+    linked = dict(zip(got["a"].to_pylist(), got["b"].to_pylist()))
+    if length:
+        assert {i: linked.get(i, i) for i in ids} == root and len(set(root.values())) < 12
+
+
 def plain_targets(sizes: dict) -> dict:
     """Shares by weight 3, 1, 2 and so on; what goes beyond twice a source's size is dealt again."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
