@@ -8,21 +8,24 @@ each window of 100 bytes is filed under its anchor, the 32-byte string inside it
 with the least hash.  Equal windows have equal anchors at the same place.
 Neighbouring windows mostly share their anchor and travel as one run.
 
-* Runs are grouped by anchor.  An anchor that occurs once repeats nothing.  If all
-  runs of an anchor are equal, all but the earliest are repeats.  Only hashes are
-  moved for that.
-* Where runs of an anchor differ, at the edges of repeated passages, their text is
-  moved and their windows are sorted as suffixes, deep-shallow: a multikey
-  quicksort on eight bytes at a time orders them to a shallow depth, and what still
-  shares a prefix there goes into blind tries, which look only at bytes where
-  strings part.  Equal windows end up in one leaf.
+* Runs are sorted by anchor and content.  Runs equal to an earlier one are repeats,
+  and an anchor with one run repeats nothing.  Only hashes are moved for that.
+* Where runs of an anchor differ, at the edges of repeated passages, the text of
+  each different run is moved and its windows are sorted as suffixes, deep-shallow:
+  a multikey quicksort on eight bytes at a time orders them to a shallow depth, and
+  what still shares a prefix there goes into blind tries, which look only at bytes
+  where strings part.  Equal windows end up in one leaf.
 * A passage that very many documents share has very many runs of one anchor at its
-  edge, too many for one task's memory.  Their windows are grouped by 128 bits of
-  hashes instead, which Spark aggregates before it moves them.
+  edge.  They are sorted in slices; the first window of each content in a slice
+  then meets those of the other slices by a digest.
+
+All three steps deal sorted ranges to the tasks, so an anchor, a run or a window may
+be as common as it likes.  What a border between tasks leaves open, a later step settles.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,10 +41,8 @@ from linemill.session import new_work_dir, ship_package
 #: Length of a repeated string, of an anchor, and windows per anchor at most.
 LENGTH, ANCHOR = 100, 32
 CHOICE = LENGTH - ANCHOR + 1
-#: Bytes handled at once; bytes ordered by quicksort; bits of the anchor filter.
-AT_ONCE, SHALLOW, FILTER = 1 << 20, 24, 1 << 26
-#: Runs of one anchor that are still sorted in one task, about 100 MB with their windows.
-MANY = 1 << 14
+#: Bytes handled at once; bytes of runs sorted together; bytes ordered by quicksort.
+AT_ONCE, SLICE, SHALLOW = 1 << 20, 1 << 22, 24
 
 
 def byte_chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -156,20 +157,129 @@ def first_equal(data: bytes, starts: np.ndarray) -> np.ndarray:
     return found
 
 
-def repeats_by_hash(runs: DataFrame) -> DataFrame:
-    """``doc_id, start, stop`` of the windows in ``runs`` that an earlier place has, found by their hashes."""
-    window = F.expr(f"substring(bytes, step + 1, {LENGTH})")
-    windows = (
-        runs.select("doc_id", "start", "bytes", F.explode(F.sequence(
-            F.lit(0), F.octet_length("bytes") - LENGTH)).alias("step"))
-        .select(F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"),
-                F.xxhash64(window).alias("one"), F.xxhash64(F.lit(1), window).alias("two")))
-    first = (
-        windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .where("first < last").drop("last"))
-    return (
-        windows.join(first, ["one", "two"]).where("place > first")
-        .select("place.doc_id", "place.start", (F.col("place.start") + LENGTH).alias("stop")))
+def after_previous(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Batches of whole numbers as matrices, each headed by the row before its first.
+
+    The first one is headed by a row that differs from its first row everywhere.
+    """
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.column_stack([column.to_numpy() for column in batch.columns])
+            rows = np.concatenate([~rows[:1] if last is None else last, rows])
+            yield rows
+            last = rows[-1:]
+
+
+def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs that repeat an earlier one, and the first of each content where an anchor has several.
+
+    The first and the last content of a task may go on in its neighbours, so they count as such.
+    """
+    def found(rows: np.ndarray, repeated: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "anchor": rows[:, 0], "doc_id": rows[:, 2], "start": rows[:, 3],
+            "stop": rows[:, 3] + rows[:, 4] + LENGTH - 1, "repeated": np.full(len(rows), repeated)})
+
+    held, open_ended = np.zeros((0, 5), np.int64), True
+    for rows in after_previous(batches):
+        same = rows[1:] == rows[:-1]
+        rows, equal = rows[1:], same[:, 0] & same[:, 1]
+        # A repeated row is the same document.
+        yield found(rows[equal & ~(same[:, 2] & same[:, 3])], True)
+        firsts = np.concatenate([held, rows[~equal]])
+        beside = firsts[1:, 0] == firsts[:-1, 0]
+        several = np.append(beside, False) | np.insert(beside, 0, open_ended)
+        yield found(firsts[:-1][several[:-1]], False)
+        held, open_ended = firsts[-1:], bool(several[-1])
+    yield found(held, False)
+
+
+def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each document's listed runs."""
+    for batch in batches:
+        ids, lists = batch.column("doc_id").to_pylist(), batch.column("runs")
+        for i, text in enumerate(texts_of(batch)):
+            runs = lists[i].values
+            anchors, starts, stops = (runs.field(k).to_numpy() for k in range(3))
+            # Another text under the same id may end before a run does.
+            inside = stops <= len(text)
+            starts, stops = starts[inside], stops[inside]
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchors[inside], "doc_id": np.full(len(starts), ids[i]), "start": starts,
+                "bytes": pa.array([text[a:b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary())})
+
+
+def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that repeat one of the same slice, and the first ones of anchors that go on in another slice."""
+    held, size, open_anchor = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if open_anchor is None:
+            open_anchor = batch.column("anchor")[0].as_py()
+        held.append(batch)
+        size += batch.column("bytes").nbytes
+        if size >= SLICE:
+            rows = pa.Table.from_batches(held)
+            names = rows.column("anchor").to_numpy()
+            # The last anchor may go on in the next batch; one that fills the slice is sorted in several.
+            cut = int(np.searchsorted(names, names[-1]))
+            if not cut:
+                cut, open_anchor = len(names), int(names[-1])
+            yield repeats_among(rows.slice(0, cut), [open_anchor])
+            held = rows.slice(cut).to_batches()
+            size = sum(b.column("bytes").nbytes for b in held)
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield repeats_among(rows, [open_anchor, rows.column("anchor")[-1].as_py()])
+
+
+def repeats_among(rows: pa.Table, open_anchors: list[int]) -> pa.RecordBatch:
+    """Spans of repeated windows, without a digest, and first windows of ``open_anchors``, with one."""
+    texts = rows.column("bytes").to_pylist()
+    lengths = np.array([len(t) for t in texts], np.int64)
+    windows = lengths - LENGTH + 1
+    begins = np.cumsum(lengths) - lengths
+    row = np.repeat(np.arange(len(texts)), windows)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    data, at = b"".join(texts), begins[row] + inside
+    same = first_equal(data, at)
+    ids, start = rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row] + inside
+    later = np.flatnonzero((ids != ids[same]) | (start != start[same]))
+    new = np.concatenate([[True], (np.diff(later) != 1) | (np.diff(row[later]) != 0)])[:len(later)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(later)) - 1 if len(first) else first
+    left = np.flatnonzero((same == np.arange(len(same))) & np.isin(rows.column("anchor").to_numpy(), open_anchors)[row])
+    digests = np.frombuffer(b"".join(
+        hashlib.blake2b(data[a:a + LENGTH], digest_size=16).digest() for a in at[left].tolist()), np.int64)
+    none = pa.nulls(len(first), pa.int64())
+    return pa.RecordBatch.from_pydict({
+        "one": pa.concat_arrays([none, pa.array(digests[::2])]),
+        "two": pa.concat_arrays([none, pa.array(digests[1::2])]),
+        "doc_id": np.concatenate([ids[later[first]], ids[left]]),
+        "start": np.concatenate([start[later[first]], start[left]]),
+        "stop": np.concatenate([start[later[last]], start[left]]) + LENGTH})
+
+
+def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted windows whose content the row before has, and the first and last row of the task."""
+    from pyspark import TaskContext
+
+    def places(rows: np.ndarray, edge: int | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {name: rows[:, k] for k, name in enumerate(("one", "two", "doc_id", "start"))}
+            | {"edge": pa.array([edge] * len(rows), pa.int64())})
+
+    task, last = 2 * TaskContext.get().partitionId(), None
+    for rows in after_previous(batches):
+        if last is None:
+            yield places(rows[1:2], task)
+        same = rows[1:] == rows[:-1]
+        yield places(rows[1:][same[:, 0] & same[:, 1] & ~(same[:, 2] & same[:, 3])], None)
+        last = rows[-1:]
+    if last is not None:
+        yield places(last, task + 1)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -177,6 +287,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = only(docs, "doc_id", "text").where(F.col("doc_id").isNotNull())
+    folder = new_work_dir(spark, "repeats")
 
     def hashes(batches):
         for batch in batches:
@@ -185,89 +296,38 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 runs = anchored_runs(texts)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": runs["anchor"], "run": runs["run"], "doc_id": ids[runs["text"] + first],
-                    "start": runs["start"], "windows": pa.array(runs["windows"], pa.int32())})
-
-    # Rank, not row number: a repeated row is the same document.
-    by_place = Window.partitionBy("anchor").orderBy("doc_id", "start")
-    whole = by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    folder = new_work_dir(spark, "repeats")
-    (docs.mapInArrow(hashes, "anchor long, run long, doc_id long, start long, windows int")
-     .withColumns({"place": F.rank().over(by_place),
-                   "differ": F.min("run").over(whole) != F.max("run").over(whole)})
-     .where("place > 1").drop("run").write.parquet(f"{folder}/again"))
-    again = spark.read.parquet(f"{folder}/again")
-    equal = again.where("not differ").select(
-        "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
-
-    # The anchors whose runs differ, and those with too many, as bit tables of fixed size: 64 bits per row.
-    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    bits = (
-        again.where("differ").groupBy(F.pmod("anchor", F.lit(FILTER)).alias("bit")).agg(F.count("*").alias("runs"))
-        .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.when(F.col("runs") <= MANY, one).otherwise(0)).alias("few"),
-             F.bit_or(F.when(F.col("runs") > MANY, one).otherwise(0)).alias("many")).toPandas())
-
-    def edges(column: str) -> DataFrame:
-        """Text of the runs whose anchors are in a bit table."""
-        table = np.zeros(FILTER // 64, np.uint64)
-        table[bits["word"].to_numpy(np.int64)] = bits[column].to_numpy(np.int64).view(np.uint64)
-        wanted = spark.sparkContext.broadcast(table)
-
-        def cut_out(batches):
-            for batch in batches:
-                ids = batch.column("doc_id").to_numpy()
-                for first, texts in byte_chunks(texts_of(batch)):
-                    runs, data = anchored_runs(texts), b"".join(texts)
-                    bit = runs["anchor"] % FILTER
-                    kept = np.flatnonzero((wanted.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1))
-                    at, windows = runs["at"][kept].tolist(), runs["windows"][kept]
-                    yield pa.RecordBatch.from_pydict({
-                        "anchor": runs["anchor"][kept], "doc_id": ids[runs["text"][kept] + first],
-                        "start": runs["start"][kept], "bytes": pa.array(
-                            [data[a:a + n + LENGTH - 1] for a, n in zip(at, windows.tolist())], pa.binary())})
-
-        return docs.mapInArrow(cut_out, "anchor long, doc_id long, start long, bytes binary")
-
-    def sort_windows(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.column("bytes").nbytes
-            if size >= 4 * AT_ONCE:
-                # The last anchor may go on in the next batch.
-                rows = pa.Table.from_batches(held)
-                names = rows.column("anchor").to_numpy()
-                cut = int(np.searchsorted(names, names[-1]))
-                if cut:
-                    yield from repeats_among(rows.slice(0, cut))
-                held = rows.slice(cut).to_batches()
-                size = sum(b.column("bytes").nbytes for b in held) if cut else 0
-        if held:
-            yield from repeats_among(pa.Table.from_batches(held))
-
-    def repeats_among(rows: pa.Table):
-        texts = rows.column("bytes").to_pylist()
-        lengths = np.array([len(t) for t in texts], np.int64)
-        windows = lengths - LENGTH + 1
-        begins = np.cumsum(lengths) - lengths
-        row = np.repeat(np.arange(len(texts)), windows)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        same = first_equal(b"".join(texts), begins[row] + inside)
-        ids, start = rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row] + inside
-        later = np.flatnonzero((ids != ids[same]) | (start != start[same]))
-        new = np.concatenate([[True], (np.diff(later) != 1) | (np.diff(row[later]) != 0)])[:len(later)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(later)) - 1 if len(first) else first
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": ids[later[first]], "start": start[later[first]], "stop": start[later[last]] + LENGTH})
-
-    form = "doc_id long, start long, stop long"
-    parts = edges("few").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    spans = equal.unionByName(parts.mapInArrow(sort_windows, form))
-    if not bits["many"].any():
-        return spans
-    edges("many").write.parquet(f"{folder}/many")
-    return spans.unionByName(repeats_by_hash(spark.read.parquet(f"{folder}/many")))
+                    "start": runs["start"], "windows": runs["windows"]})
+
+    def in_order(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    runs = docs.mapInArrow(hashes, "anchor long, run long, doc_id long, start long, windows long")
+    runs = stored(in_order(runs, "anchor", "run", "doc_id", "start").mapInArrow(
+        compare_runs, "anchor long, doc_id long, start long, stop long, repeated boolean"), "runs")
+    different = runs.where("not repeated").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
+    pieces = docs.join(different.hint("merge"), "doc_id").mapInArrow(
+        cut_runs, "anchor long, doc_id long, start long, bytes binary")
+    windows = stored(in_order(pieces, "anchor", "doc_id", "start").mapInArrow(
+        sort_windows, "one long, two long, doc_id long, start long, stop long"), "windows")
+    left = windows.where("one is not null").drop("stop")
+    compared = stored(in_order(left, "one", "two", "doc_id", "start").mapInArrow(
+        compare_windows, "one long, two long, doc_id long, start long, edge long"), "compared")
+
+    # Two rows per task: its first window is a repeat if the task before ends with the same content.
+    before = F.lag(F.struct("one", "two", F.struct("doc_id", "start").alias("place"))).over(Window.orderBy("edge"))
+    borders = (
+        compared.where("edge is not null").withColumn("before", before)
+        .where("edge % 2 = 0 and before.one = one and before.two = two and before.place != struct(doc_id, start)"))
+    later = compared.where("edge is null").unionByName(borders.drop("before"))
+    return (
+        runs.where("repeated").select("doc_id", "start", "stop")
+        .unionByName(windows.where("one is null").select("doc_id", "start", "stop"))
+        .unionByName(later.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

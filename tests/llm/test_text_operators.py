@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -86,9 +87,17 @@ def test_near_duplicates_are_grouped(spark):
     assert mark_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("many", [repeats.MANY, 2])
-def test_repeated_strings_are_cut_like_brute_force(spark, monkeypatch, many):
-    monkeypatch.setattr(repeats, "MANY", many)
+@pytest.fixture(params=["true", "false"])
+def joined_ranges(spark, request):
+    """Small ranges joined into one task, then left in several, with their borders between equal rows."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_repeated_strings_are_cut_like_brute_force(spark, joined_ranges):
     chance, long = random.Random(5), words(9, 60)
     texts = [long, "x" + long[40:260] + "é" * 80, "ab" * 200, None, "", long, words(8, 10) + long[:99]]
     texts += [words(i, 20) + long[a:a + 150] + words(i + 50, 9) for i, a in ((i, chance.randrange(200)) for i in range(20))]
@@ -153,12 +162,29 @@ def test_labels_of_one_kind_or_none_give_a_constant_model(spark):
     assert toxicity.score_toxicity(docs.limit(0), nothing).count() == 0
 
 
-def test_runs_of_a_crowded_anchor_are_not_sorted_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "MANY", 50)
-    taken, by_hash = [], repeats.repeats_by_hash
-    monkeypatch.setattr(repeats, "repeats_by_hash", lambda runs: taken.append(runs) or by_hash(runs))
+def test_edges_of_a_passage_in_every_document(spark, joined_ranges):
     shared = words(1, 60)
-    docs = documents(spark, [words(i + 10, 20) + shared + words(i + 500, 20) for i in range(200)])
-    removed = [r.n_removed for r in drop_repeats(docs).orderBy("doc_id").select("n_removed").collect()]
-    assert removed[0] == 0 and min(removed[1:]) >= len(shared)
-    assert taken[0].groupBy("anchor").count().agg(F.max("count")).first()[0] == 200
+    texts = [words(i + 10, 20) + shared + words(i + 500, 20) for i in range(200)]
+    docs = documents(spark, texts + texts[:50])
+    got = {r.doc_id: r for r in drop_repeats(docs.union(docs.limit(20))).select("doc_id", "n_removed", "n_bytes").collect()}
+    assert got[0].n_removed == 0
+    assert all(len(shared) <= got[i].n_removed < len(shared) + 10 for i in range(1, 200))
+    assert all(got[i].n_removed == got[i].n_bytes for i in range(200, 250))
+    assert drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_crowded_anchor_is_sorted_in_slices(monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE", 3000)
+    sizes, sort = [], repeats.repeats_among
+    monkeypatch.setattr(repeats, "repeats_among", lambda rows, names: sizes.append(len(rows)) or sort(rows, names))
+    runs = [(words(i, 4) + words(0, 20) + words(i + 500, 1)).encode() for i in range(300)]
+    batches = [pa.RecordBatch.from_pydict({
+        "anchor": [7] * 10, "doc_id": range(i, i + 10), "start": [0] * 10, "bytes": runs[i:i + 10]})
+        for i in range(0, 300, 10)]
+    found = [r for b in repeats.sort_windows(iter(batches)) for r in b.to_pylist()]
+    places = [(r["doc_id"], s) for r in found for s in range(r["start"], r["stop"] - 99)]
+    assert sorted(places) == [(i, s) for i, run in enumerate(runs) for s in range(len(run) - 99)]
+    assert len(sizes) > 5 and max(sizes) <= 30
+    # A window is left over once from each slice at most.
+    left = [runs[r["doc_id"]][r["start"]:r["stop"]] for r in found if r["one"] is not None]
+    assert max(map(left.count, left)) == len(sizes)
