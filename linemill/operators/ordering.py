@@ -346,6 +346,57 @@ def map_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return grouped.mapInPandas(run, out_schema)
 
 
+def map_group_slices(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
+                     consumer: Callable[[tuple, int, Iterator], Iterable], schema,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Call ``consumer(key, first, chunks)`` with the rows of each group in ``order``.
+
+    ``chunks`` is an iterator of Arrow batches, so values keep their exact
+    types; the consumer yields Arrow batches matching ``schema``.  A group
+    within one task's range arrives in one call with ``first`` = 1.  A larger
+    one arrives in consecutive slices from several tasks, each told the
+    position of its first row, so no task gets a hot group whole.  Use
+    ``map_sorted_groups`` where a consumer must see a whole group in one call.
+    """
+    keys, at = list(groups), "__first"
+
+    def run(batches: Iterator) -> Iterator:
+        import itertools
+
+        def runs() -> Iterator:
+            previous, number = None, 0
+            for rb in batches:
+                if rb.num_rows == 0:
+                    continue
+                cuts = _arrow_run_starts(rb, keys, previous).nonzero()[0].tolist()
+                previous = tuple(_plain_arrow(rb.column(k)[rb.num_rows - 1]) for k in keys)
+                if not cuts or cuts[0]:
+                    # The batch goes on with the group of the one before.
+                    cuts.insert(0, 0)
+                    number -= 1
+                for a, b in zip(cuts, cuts[1:] + [rb.num_rows]):
+                    number += 1
+                    yield number, rb.slice(a, b - a)
+
+        for _, parts in itertools.groupby(runs(), key=lambda part: part[0]):
+            head = next(parts)[1]
+            key = tuple(_plain_arrow(head.column(k)[0]) for k in keys)
+            chunks = (rb.drop_columns([at]) for rb in itertools.chain([head], (part[1] for part in parts)))
+            yield from consumer(key, head.column(at)[0].as_py(), chunks)
+
+    return positions_within_groups(df, keys, order, at, num_partitions).mapInArrow(run, schema)
+
+
+def numbered_rows(key: tuple, first: int, chunks: Iterator) -> Iterator:
+    """Consumer for ``map_group_slices``: each row with its position ``pos`` in its group."""
+    import numpy as np
+    import pyarrow as pa
+
+    for rb in chunks:
+        yield rb.append_column("pos", pa.array(np.arange(first, first + rb.num_rows)))
+        first += rb.num_rows
+
+
 def _forward_fill(keys: Sequence[str], flag: str, values: Sequence[str], pid_col: str,
                   lpos_col: str, found_col: str, prefix: str):
     """mapInArrow function: latest flagged row's values within each group run of a task."""

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.sql import register_sql_function, register_sql_functions
+from linemill.functions.text import lower_case
 from linemill.operators import cells as co
 from linemill.operators.history import row_history
-from linemill.operators.ordering import positions_within_groups
+from linemill.operators.ordering import map_group_slices, numbered_rows
+from linemill.operators.related import related_labels
 from linemill.session import new_work_dir
 from linemill.sources.cells import open_cells
 from linemill.sources.tables import read_table, table_path
@@ -170,13 +172,14 @@ FROM (SELECT DISTINCT row_key, family, qualifier, version, value FROM blog_cells
 def cell_history_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's distinct cells numbered by column, newest version first.
 
-    The hot row is split over many tasks by the skew-safe positions
-    operator instead of being sorted by one task.
+    A consumer numbers each row's cells as it gets them in order; the hot
+    row reaches it in slices from many tasks.
     """
-    cells = co.dedupe_cells(_cells(spark, data_dir))
-    ranked = positions_within_groups(
-        cells, ["row_key"], [F.col("family"), F.col("qualifier"), F.col("version").desc()])
-    return ranked.select("row_key", "pos", "family", "qualifier", "version", "value")
+    cells = co.dedupe_cells(_cells(spark, data_dir)).select("row_key", "family", "qualifier", "version", "value")
+    return map_group_slices(
+        cells, ["row_key"], [F.col("family"), F.col("qualifier"), F.col("version").desc()], numbered_rows,
+        "row_key string, family string, qualifier string, version bigint, value string, pos bigint",
+    ).select("row_key", "pos", "family", "qualifier", "version", "value")
 
 
 def sql_lower_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +289,12 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         GROUP BY tag""")
 
 
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag, whatever its case, the ten tags most often found on the same rows."""
+    terms = read_table(spark, data_dir, "tag_terms")
+    return related_labels(terms.select(lower_case("term").alias("tag"), "row_key"))
+
+
 def user_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slugs of all tag terms through a SQL function of the user's own."""
     register_sql_functions(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.records import age_band, field, format_report, split_fields, strict_int
 from linemill.operators import scores as sc
-from linemill.operators.ordering import positions_within_groups
+from linemill.operators.ordering import map_group_slices, numbered_rows, positions_within_groups
 from linemill.plans.deliveries import ScoreDeliveries
 from linemill.plans.jobs import read_report_output, top_scorer_lines_job
 from linemill.session import new_work_dir
@@ -195,13 +195,13 @@ FROM valid
 def scores_sorted_within_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary sort: position of each record within its sex, by score desc.
 
-    Uses the skew-safe positions operator: a sex value holding half of all
-    records is split over many tasks.
+    A consumer numbers the records of each sex as it gets them in order; a
+    sex value holding half of all records reaches it in slices from many tasks.
     """
     recs = _records(spark, data_dir).select("name", "age", "sex", "score")
-    ranked = positions_within_groups(
-        recs, ["sex"], [F.col("score").desc(), F.col("name"), F.col("age")])
-    return ranked.select("sex", "pos", "name", "age", "score")
+    return map_group_slices(
+        recs, ["sex"], [F.col("score").desc(), F.col("name"), F.col("age")], numbered_rows,
+        "name string, age int, sex string, score int, pos bigint").select("sex", "pos", "name", "age", "score")
 
 
 BAND_SEX_SCORE_SUMMARY_SQL = f"""

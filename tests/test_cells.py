@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from linemill.operators import cells as co
 
 SCHEMA = "row_key STRING, family STRING, qualifier STRING, version BIGINT, value STRING"
@@ -174,3 +176,29 @@ def test_user_function_makes_slugs(spark, small_dir):
     assert cq.user_sql_function(spark, small_dir).where("slug LIKE '% %'").isEmpty()
     row = spark.sql("SELECT tag_slug('  Big  RED-fox '), tag_slug('  '), tag_slug(NULL), tag_slug('a\tb')").first()
     assert tuple(row) == ("big-red-fox", "", None, "a\tb")
+
+
+@pytest.mark.parametrize("crowded", [100, 4])
+def test_related_labels_equal_brute_force(spark, small_dir, crowded):
+    import random
+    from collections import Counter
+    from itertools import combinations
+
+    from linemill.operators.related import related_labels
+
+    chance = random.Random(7)
+    # Made-up labels: three rows carry most of them, the others a few.
+    rows = {(f"t{t}", f"hot{h}") for t in range(60) for h in range(3) if chance.random() < 0.7}
+    rows |= {(f"t{chance.randrange(60)}", f"r{k}") for k in range(40) for _ in range(4)}
+    carried, labels = {}, Counter(tag for tag, _ in rows)
+    for tag, key in rows:
+        carried.setdefault(key, set()).add(tag)
+    shared = Counter(pair for tags in carried.values() for pair in combinations(sorted(tags), 2))
+    wanted = set()
+    for tag in labels:
+        near = [(-n / (labels[a] + labels[b] - n), b if a == tag else a, n)
+                for (a, b), n in shared.items() if n > 1 and tag in (a, b)]
+        wanted |= {(tag, i, other, n, -minus) for i, (minus, other, n) in enumerate(sorted(near)[:10], 1)}
+    table = spark.createDataFrame([*rows, *list(rows)[:9], (None, "r1"), ("t1", None)], "tag string, row_key string")
+    assert {tuple(r) for r in related_labels(table, crowded=crowded).collect()} == wanted
+    assert related_labels(table.limit(0), crowded=crowded).count() == 0

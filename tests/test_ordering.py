@@ -189,3 +189,32 @@ def test_positions_survive_coalesce_and_union(spark):
     assert len({(g, p) for g, _, p in wanted}) == 20_000
     for again in (placed.coalesce(1), placed.coalesce(3), placed.unionByName(placed.limit(0))):
         assert {(r["g"], r["id"], r["pos"]) for r in again.collect()} == wanted
+
+
+def test_consumers_get_slices_of_groups_in_order(spark):
+    import pyarrow as pa
+
+    from linemill.operators.ordering import map_group_slices
+
+    big = 2**62 + 1
+    rows = [("hot", i * 7 % 3000 + big) for i in range(3000)] + [(None, 5), (None, None), ("small", 1)]
+    df = spark.createDataFrame(rows, "g string, n bigint").repartition(5)
+
+    def summary(key, first, chunks):
+        values = [v for rb in chunks for v in rb.column("n").to_pylist()]
+        assert values[0] is None or values == sorted(values)
+        yield pa.RecordBatch.from_pydict({"g": pa.array([key[0]], pa.string()), "first": [first],
+                                          "least": pa.array([values[0]], pa.int64()), "size": [len(values)]})
+
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = map_group_slices(df, ["g"], ["n"], summary, "g string, first bigint, least bigint, size bigint",
+                               num_partitions=8).collect()
+    finally:
+        spark.conf.set(name, before)
+    hot = sorted((r["first"], r["least"], r["size"]) for r in got if r["g"] == "hot")
+    assert len(hot) > 2 and sum(size for _, _, size in hot) == 3000
+    assert all(least == big + first - 1 for first, least, _ in hot)
+    assert sum(r["size"] for r in got if r["g"] is None) == 2
