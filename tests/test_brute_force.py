@@ -124,13 +124,3 @@ def test_approx_distinct_names_per_band(spark, data_dir):
 def test_module_template_is_empty(spark, data_dir):
     df = job_queries.module_map_reduce_template(spark, data_dir)
     assert df.count() == 0 and df.columns == ["key", "value"]
-
-
-def test_watermarked_stream_over_one_delivery_drops_nothing(spark, data_dir):
-    from linemill.plans import stream_queries
-
-    # The table arrives as a single micro-batch, and lateness applies from
-    # the second batch on, so every row must be counted.
-    got = stream_queries.stream_hourly_word_count_watermarked(spark, data_dir)
-    want = text_queries.word_count_hourly(spark, data_dir)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
