@@ -34,6 +34,8 @@ from linemill.session import require_checkpoint_dir, ship_package
 TREES, LEVELS = 4, 6
 #: Most vectors in a leaf or in one side of a tile, and in a sample to fit cuts.
 LEAF, SAMPLE = 4096, 4000
+#: Rows of a tile that are compared at a time.
+STRIPE = 256
 
 
 def direction(tree: int, cell: str, attempt: int, dims: int) -> np.ndarray:
@@ -155,17 +157,29 @@ def compare_tile(threshold: float):
         trees, names = leaf.field("tree").to_numpy(), leaf.field("leaf").to_numpy()
         earlier = (trees < tree) | ((trees == tree) & (names < here))
         _, column = np.unique(names[earlier], return_inverse=True)
-        met = np.zeros((len(ids), column.max(initial=-1) + 1), np.float32)
-        met[owner[earlier], column] = 1
+        met = np.zeros((len(ids), column.max(initial=-1) + 1), bool)
+        met[owner[earlier], column] = True
 
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        near = units[a] @ units[b].T >= threshold
-        near &= ids[a][:, None] != ids[b]
-        fresh = near & (met[a] @ met[b].T == 0)
-        links = np.zeros(len(ids), np.int64)
-        links[a] += fresh @ copies[b]
-        if low != high:
-            links[b] += fresh.T @ copies[a]
+        short = units.astype(np.float32)
+        margin = (units.shape[1] + 2) * 2.0 ** -23  # more than rounding can take from a product
+        near, links = np.zeros((len(a), len(b)), bool), np.zeros(len(ids), np.int64)
+        for start in range(0, len(a), STRIPE):
+            some = a[start:start + STRIPE]
+            likely = short[some] @ short[b].T >= threshold - margin
+            if low == high:
+                np.fill_diagonal(likely[:, start:], False)
+            # Few vectors have links: only those are compared precisely and looked up in other leaves.
+            rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+            if not len(rows):
+                continue
+            x, y = some[rows], b[columns]
+            close = (units[x] @ units[y].T >= threshold) & likely[np.ix_(rows, columns)]
+            near[np.ix_(start + rows, columns)] = close
+            fresh = (close & (met[x].astype(np.float32) @ met[y].astype(np.float32).T == 0)).astype(np.float64)
+            links[x] += (fresh @ copies[y]).astype(np.int64)
+            if low != high:
+                links[y] += (copies[x] @ fresh).astype(np.int64)
         root = ids.copy()
         linked = spread_least(root, a, b, near)
         return pa.table({"vec_id": ids[linked], "root": root[linked], "links": links[linked]})

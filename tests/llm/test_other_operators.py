@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linemill.llm.chat import chat_digests, fold_events, format_chats, read_turns
 from linemill.llm.components import connected_components
-from linemill.llm.forest import link_near_vectors
+from linemill.llm.forest import compare_tile, link_near_vectors
 from linemill.llm.nearest import nearest_neighbours
 from linemill.llm.warc import derive_records, page_links, page_text, page_title, write_warc
 
@@ -131,3 +133,28 @@ def test_long_broken_pages_take_linear_time(part):
 
 def test_no_responses(spark):
     assert derive_records(spark.createDataFrame([], "headers map<string,string>, block binary")).count() == 0
+
+
+def test_a_tile_of_unlinked_vectors_is_compared_in_stripes():
+    n, rng = 4096, np.random.default_rng(0)
+    vectors = rng.standard_normal((n, 64))
+    vectors[:50] = vectors[0] + 0.1 * rng.standard_normal((50, 64))
+    leaf = pa.struct([("tree", pa.int32()), ("leaf", pa.int64())])
+    tile = pa.table({
+        "block": pa.array([0] * n, pa.int32()), "vec_id": pa.array(range(n), pa.int64()),
+        "copies": pa.array([1] * n, pa.int64()), "embedding": pa.array(list(vectors), pa.list_(pa.float64())),
+        "leaves": pa.array([[{"tree": 0, "leaf": i % 2}, {"tree": 1, "leaf": 7}] for i in range(n)], pa.list_(leaf))})
+    tracemalloc.start()
+    try:
+        found = compare_tile(0.9)([pa.scalar(x) for x in (1, 7, 0, 0)], tile).to_pydict()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    units = vectors[:50] / np.linalg.norm(vectors[:50], axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    np.fill_diagonal(near, False)
+    # Pairs that met in the leaf of the first tree were counted there.
+    near &= np.arange(50)[:, None] % 2 != np.arange(50) % 2
+    assert found["vec_id"] == list(range(50)) and set(found["root"]) == {0}
+    assert found["links"] == near.sum(1).tolist()
+    assert peak < 64e6
