@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.records import strict_int
 from linemill.functions.text import epoch_millis, hour_start
 from linemill.operators.ordering import fill_forward_within_groups
-from linemill.operators.skew import hot_keys, salted_join
+from linemill.operators.skew import SALT, hot_keys, repeat, salted_join, spread
 
 COLUMN_KEY = ("row_key", "family", "qualifier")
 
@@ -46,10 +46,40 @@ def lookup_row_as_of(cells: DataFrame, row_key: str, as_of_ms: int) -> DataFrame
     return latest_cells(row).select("row_key", "family", "qualifier", "version", "value")
 
 
-def _requested_cells(req: DataFrame, cells: DataFrame, tasks: int | None) -> DataFrame:
+def _requested_cells(req: DataFrame, cells: DataFrame, hot_rows: Mapping) -> DataFrame:
     """Cells of the requested rows; the cells of a hot row stay spread over many tasks."""
     return salted_join(cells, req.select("row_key").distinct(), "row_key",
-                       ["family", "qualifier", "version"], hot_keys(cells, "row_key", tasks), "left_semi")
+                       ["family", "qualifier", "version"], hot_rows, "left_semi")
+
+
+def _lists_with_columns(lists: DataFrame, columns: DataFrame, hot_requests: Mapping, hot_rows: Mapping,
+                        matching: Column | None = None) -> DataFrame:
+    """Lists of requests (``row_key``, ``__list``, ...) joined with the columns of their row.
+
+    A hot key's answers are requests times columns, so both are dealt out: each
+    task gets some of its lists and a slice of its columns.
+    """
+    dealt = repeat(lists, "row_key", hot_rows).withColumnRenamed(SALT, "__slice")
+    sliced = spread(columns, "row_key", hot_rows, ["family", "qualifier"]).withColumnRenamed(SALT, "__slice")
+    sliced = repeat(sliced, "row_key", hot_requests).withColumnRenamed(SALT, "__list")
+    # A merge join takes list after list, and for each one column after column.
+    met = dealt.join(sliced.hint("merge"), ["row_key", "__list", "__slice"])
+    return met if matching is None else met.where(matching)
+
+
+def answer_requests(req: DataFrame, snapshot: DataFrame, hot_requests: Mapping, hot_rows: Mapping,
+                    request_id: str = "request_id") -> DataFrame:
+    """Each request (``request_id, row_key``) with all current columns of its row.
+
+    Requests for a key travel and are joined as lists, and are told apart last.
+    Answers with the same value then follow one another, and a columnar file
+    stores the value once for all of them.
+    """
+    lists = (spread(req, "row_key", hot_requests, [request_id]).withColumnRenamed(SALT, "__list")
+             .groupBy("row_key", "__list").agg(F.collect_list(F.struct(request_id)).alias("__requests")))
+    return (_lists_with_columns(lists, snapshot, hot_requests, hot_rows)
+            .select(F.explode("__requests").alias("__r"), "row_key", "family", "qualifier", "version", "value")
+            .select(F.col("__r")[request_id].alias(request_id), "row_key", "family", "qualifier", "version", "value"))
 
 
 def lookup_rows(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
@@ -62,12 +92,12 @@ def lookup_rows(requests: DataFrame, cells: DataFrame, request_id: str = "reques
     have more than one task's fair share of the requests or of the cells
     are salted (see ``linemill.operators.skew``), so many tasks produce
     one hot key's answers.  Finding them counts the keys of both tables
-    when the plan is built.
+    when the plan is built.  See ``answer_requests`` for the order of the answers.
     """
     req = requests.where(F.col(key).isNotNull()).select(request_id, F.col(key).alias("row_key"))
-    snapshot = latest_cells(_requested_cells(req, cells, tasks))
-    return salted_join(req, snapshot, "row_key", [request_id], hot_keys(req, "row_key", tasks)).select(
-        request_id, "row_key", "family", "qualifier", "version", "value")
+    hot_rows = hot_keys(cells, "row_key", tasks)
+    snapshot = latest_cells(_requested_cells(req, cells, hot_rows))
+    return answer_requests(req, snapshot, hot_keys(req, "row_key", tasks), hot_rows, request_id)
 
 
 def missing_keys(requests: DataFrame, cells: DataFrame, request_id: str = "request_id",
@@ -119,7 +149,7 @@ def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requeste
     """
     req = (requests.where(F.col(key).isNotNull())
            .select(request_id, F.col(key).alias("row_key"), epoch_millis(at).alias("__t")))
-    versions = dedupe_cells(_requested_cells(req, cells, tasks))
+    versions = dedupe_cells(_requested_cells(req, cells, hot_keys(cells, "row_key", tasks)))
     columns = versions.select(*COLUMN_KEY).distinct()
     probes = salted_join(req, columns, "row_key", [request_id], hot_keys(req, "row_key", tasks))
     events = probes.select(

@@ -202,3 +202,17 @@ def test_related_labels_equal_brute_force(spark, small_dir, crowded):
     table = spark.createDataFrame([*rows, *list(rows)[:9], (None, "r1"), ("t1", None)], "tag string, row_key string")
     assert {tuple(r) for r in related_labels(table, crowded=crowded).collect()} == wanted
     assert related_labels(table.limit(0), crowded=crowded).count() == 0
+
+
+def test_answers_with_the_same_value_follow_one_another(spark):
+    cells = spark.createDataFrame([("hot", "f", f"q{i}", 1, f"v{i}") for i in range(30)], SCHEMA)
+    req = spark.range(200).selectExpr("id AS request_id", "'hot' AS row_key")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        values = [r["value"] for r in co.lookup_rows(req, cells, tasks=2).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(values) == 200 * 30
+    # Each column's value is handed out once for each of the two lists of requests.
+    assert sum(a != b for a, b in zip(values, values[1:])) < 2 * 30
