@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from linemill.functions.records import strict_int
 from linemill.functions.text import epoch_millis, hour_start
-from linemill.operators.ordering import fill_forward_within_groups
+from linemill.operators.ordering import fill_forward_within_groups, positions_within_groups
 from linemill.operators.skew import SALT, hot_keys, repeat, salted_join, spread
 
 COLUMN_KEY = ("row_key", "family", "qualifier")
+#: Most requests in a list that is looked up as of their times together.
+TIME_LIST = 1024
 
 
 def latest_cells(cells: DataFrame, keys: tuple[str, ...] = COLUMN_KEY) -> DataFrame:
@@ -132,39 +134,50 @@ def lookup_rows_as_of(requests: DataFrame, cells: DataFrame, at: str = "requeste
                       tasks: int | None = None) -> DataFrame:
     """Point-in-time lookup: each request sees its row as of its own time.
 
-    The request time is truncated to whole epoch milliseconds.  This is an
-    as-of merge, not a range join:
+    The request time is truncated to whole epoch milliseconds.  Neither side is
+    multiplied before the answers are made:
 
-    1. each request is fanned out to the distinct columns of its row (a
-       salted join, so a hot row's requests are spread over many tasks);
-    2. these probes are unioned with the cell versions of the requested
-       rows and ordered per column by time, cells before probes at equal
-       time (a version equal to the request time is visible);
-    3. a skew-safe forward fill (``fill_forward_within_groups``) hands
-       every probe the newest version at or before it.
+    1. each version gets the time of the next version of its column, by a
+       skew-safe forward fill (``fill_forward_within_groups``), so that no
+       column's history is funnelled through a single task;
+    2. the requests for a row are numbered by time and cut into lists of at most
+       ``TIME_LIST`` neighbours;
+    3. a list meets the versions that were current at some time in it.  Most were
+       so for all of it and answer the list as it is; the others answer the
+       requests made while they were current.
 
-    Work grows with (requests x columns + versions), never with
-    requests x versions, and no column's history is funnelled through a
-    single task.
+    Work grows with the answers and the versions, never with requests x versions.
     """
     req = (requests.where(F.col(key).isNotNull())
-           .select(request_id, F.col(key).alias("row_key"), epoch_millis(at).alias("__t")))
-    versions = dedupe_cells(_requested_cells(req, cells, hot_keys(cells, "row_key", tasks)))
-    columns = versions.select(*COLUMN_KEY).distinct()
-    probes = salted_join(req, columns, "row_key", [request_id], hot_keys(req, "row_key", tasks))
-    events = probes.select(
-        *COLUMN_KEY, F.col("__t").alias("__ts"), F.lit(False).alias("__cell"), request_id,
-        F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"),
-    ).unionByName(versions.select(
-        *COLUMN_KEY, F.col("version").alias("__ts"), F.lit(True).alias("__cell"),
-        F.lit(None).cast("bigint").alias(request_id), "version", "value",
-    ))
-    order = [F.col("__ts"), F.when(F.col("__cell"), 0).otherwise(1)]
-    filled = fill_forward_within_groups(events, list(COLUMN_KEY), order, "__cell",
-                                        ["version", "value"], prefix="__last_")
-    return (filled.where(~F.col("__cell") & F.col("__last_version").isNotNull())
-            .select(request_id, "family", "qualifier",
-                    F.col("__last_version").alias("version"), F.col("__last_value").alias("value")))
+           .select(request_id, F.col(key).alias("row_key"), epoch_millis(at).alias("__t"))
+           .where(F.col("__t").isNotNull()))
+    hot_rows, hot_requests = hot_keys(cells, "row_key", tasks), hot_keys(req, "row_key", tasks)
+    versions = (_requested_cells(req, cells, hot_rows).where(F.col("version").isNotNull())
+                .groupBy(*COLUMN_KEY, "version").agg(F.max("value").alias("value")))
+    # Newest first, a version asks for the one before it in this order.
+    events = versions.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("__known")).withColumn(
+        "__next", F.when(F.col("__known"), F.col("version"))).withColumn(
+        "value", F.when(~F.col("__known"), F.col("value")))
+    spans = fill_forward_within_groups(
+        events, list(COLUMN_KEY), [F.col("version").desc(), F.col("__known").cast("int")], "__known",
+        ["__next"], prefix="__last_").where(~F.col("__known")).select(
+        *COLUMN_KEY, "version", "value", F.col("__last___next").alias("__until"))
+
+    place = F.floor((F.col("__pos") - 1) / TIME_LIST)
+    numbered = positions_within_groups(req, ["row_key"], [F.col("__t")], "__pos").withColumn("__place", place)
+    lists = spread(
+        numbered.groupBy("row_key", "__place").agg(
+            F.min("__t").alias("__from"), F.max("__t").alias("__to"),
+            F.collect_list(F.struct("__t", request_id)).alias("__requests")),
+        "row_key", hot_requests, ["__place"]).withColumnRenamed(SALT, "__list")
+    until = F.coalesce("__until", F.lit(2 ** 63 - 1))
+    met = _lists_with_columns(lists, spans, hot_requests, hot_rows,
+                              (F.col("version") <= F.col("__to")) & (until > F.col("__from")))
+    whole = (F.col("version") <= F.col("__from")) & (until > F.col("__to"))
+    asked = F.when(whole, F.col("__requests")).otherwise(
+        F.filter("__requests", lambda r: (r["__t"] >= F.col("version")) & (r["__t"] < until)))
+    return (met.select(F.explode(asked).alias("__r"), "family", "qualifier", "version", "value")
+            .select(F.col("__r")[request_id].alias(request_id), "family", "qualifier", "version", "value"))
 
 
 def dedupe_cells(cells: DataFrame) -> DataFrame:

@@ -216,3 +216,25 @@ def test_answers_with_the_same_value_follow_one_another(spark):
     assert len(values) == 200 * 30
     # Each column's value is handed out once for each of the two lists of requests.
     assert sum(a != b for a, b in zip(values, values[1:])) < 2 * 30
+
+
+def test_requests_do_not_multiply_what_is_sorted_by_time(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(events, *args, fill=co.fill_forward_within_groups, **named):
+        sorted_rows.append(events.count())
+        return fill(events, *args, **named)
+
+    monkeypatch.setattr(co, "fill_forward_within_groups", counted)
+    monkeypatch.setattr(co, "TIME_LIST", 16, raising=False)
+    cells = [("hot", "f", f"q{i % 5}", 1000 * (i + 1), None if i == 7 else f"v{i}") for i in range(40)]
+    asked = [(i, "hot", 250 * i) for i in range(200)]
+    req = spark.createDataFrame(asked, "request_id BIGINT, row_key STRING, ms BIGINT").selectExpr(
+        "request_id", "row_key", "timestamp_millis(ms) AS requested_at")
+    got = co.lookup_rows_as_of(req, spark.createDataFrame(cells, SCHEMA), tasks=3).collect()
+    want = set()
+    for i, _, ms in asked:
+        newest = {q: (f, q, version, value) for _, f, q, version, value in cells if version <= ms}
+        want |= {(i, *answer) for answer in newest.values()}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert sorted_rows[0] <= 2 * len(cells)
