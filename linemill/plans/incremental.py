@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.wordcount import dedup_deliveries, word_count
+from linemill.session import new_work_dir
 
 LINE_ID = ("file_path", "byte_offset")
 DELTA, BASE = "delta", "base"
@@ -72,18 +73,20 @@ class IncrementalWordCount:
         committed = self._committed(spark)
         run = committed[-1][0] + 1 if committed else 1
         attempt = uuid.uuid4().hex
-        fresh = dedup_deliveries(lines.select(*LINE_ID, "line"))
+        fresh = lines.select(*LINE_ID, "line")
         if committed:
             seen_paths = [f"{self.state_dir}/seen/run={r}/attempt={a}" for r, a, _ in committed
                           if self._exists(spark, f"{self.state_dir}/seen/run={r}/attempt={a}")]
             if seen_paths:
                 seen = spark.read.schema("file_path STRING, byte_offset BIGINT").parquet(*seen_paths)
                 fresh = fresh.join(seen, list(LINE_ID), "left_anti")
-        fresh_path = f"{self.state_dir}/seen/run={run}/attempt={attempt}"
-        fresh.select(*LINE_ID).write.parquet(fresh_path)
-        # Count only the ids just recorded, so the delta and the ids agree.
-        recorded = spark.read.parquet(fresh_path)
-        delta = word_count(fresh.join(recorded, list(LINE_ID), "left_semi"))
+        # Stored once, the new lines give both the ids and the counts, so the two agree
+        # and the text is shuffled a single time.
+        stage = f"{new_work_dir(spark, 'merged-lines')}/lines"
+        dedup_deliveries(fresh).write.parquet(stage)
+        staged = spark.read.schema("file_path STRING, byte_offset BIGINT, line STRING").parquet(stage)
+        staged.select(*LINE_ID).write.parquet(f"{self.state_dir}/seen/run={run}/attempt={attempt}")
+        delta = word_count(staged)
         delta.write.parquet(f"{self.state_dir}/counts/run={run}/attempt={attempt}")
         self._commit(spark, run, attempt, DELTA)
         return run

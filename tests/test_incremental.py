@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from linemill.operators.wordcount import dedup_deliveries, word_count
 from linemill.plans.incremental import IncrementalWordCount
 
@@ -63,3 +65,20 @@ def test_a_broken_off_commit_does_not_block_the_next_merge(spark, scratch_dir):
     more = spark.createDataFrame([("f", 4, "b")], lines.schema)
     assert state.merge(spark, more) == 2
     assert {(r["word"], r["cnt"]) for r in state.counts(spark).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_a_merge_reads_its_lines_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    job = IncrementalWordCount(f"{scratch_dir}/state")
+    lines = spark.createDataFrame(
+        [("a", i, f"w{i % 3} x") for i in range(20)], "file_path STRING, byte_offset BIGINT, line STRING")
+    job.merge(spark, lines.where("byte_offset < 5"))
+    job.merge(spark, lines.withColumn("line", counted("line")))
+    assert read.value <= 20
+    assert {r["word"]: r["cnt"] for r in job.counts(spark).collect()} == {"w0": 7, "w1": 7, "w2": 6, "x": 20}
