@@ -98,6 +98,15 @@ def test_overlapping_and_short_phrases(spark, scratch_dir):
     assert {tuple(r)[:3]: r.n for r in got.collect()} == want
 
 
+def test_a_search_joins_only_places_of_asked_pairs(spark, scratch_dir):
+    lines = [("f", i, "a x b y " * 20 + ("a b" if i == 7 else "")) for i in range(50)]
+    write_phrase_index(spark.createDataFrame(lines, "file_path STRING, byte_offset BIGINT, line STRING"), f"{scratch_dir}/index")
+    got = find_phrases(spark, f"{scratch_dir}/index", spark.createDataFrame([("a b",)], "phrase STRING"))
+    assert [tuple(r) for r in got.collect()] == [("a b", "f", 7, 1)]
+    # Both words are in every line, but next to each other only once.
+    assert sum(spark.read.parquet(file).count() for file in got.inputFiles()) <= 2
+
+
 def test_collocations(spark, data_dir):
     pairs = Counter()
     for line in {(r["file_path"], r["byte_offset"]): r["line"] for r in table(data_dir, "text_lines")}.values():
