@@ -16,10 +16,12 @@ Neighbouring windows mostly share their anchor and travel as one run.
   what still shares a prefix there goes into blind tries, which look only at bytes
   where strings part.  Equal windows end up in one leaf.
 * A passage that very many documents share has very many runs of one anchor at its
-  edge.  They are sorted in slices; the first window of each content in a slice
-  then meets those of the other slices by a digest.
+  edge.  They are sorted in slices by the text after the anchor, so a window meets
+  its equals in other slices only if its text there is also that of the slice's first
+  or last run.  Such windows are sorted again by the text before the anchor.  The few
+  that both orders leave open then meet by a digest.
 
-All three steps deal sorted ranges to the tasks, so an anchor, a run or a window may
+All steps deal sorted ranges to the tasks, so an anchor, a run or a window may
 be as common as it likes.  What a border between tasks leaves open, a later step settles.
 """
 
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.arrow import add_columns
@@ -67,13 +69,13 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: hashes, text, place and number of windows."""
+    """Runs of windows with one anchor: hashes, text, place, number of windows and bytes before the anchor."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     begins = ends - [len(t) for t in texts]
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return dict.fromkeys(("anchor", "run", "text", "start", "windows", "at"), none)
+        return dict.fromkeys(("anchor", "run", "text", "start", "windows", "lead"), none)
     with np.errstate(over="ignore"):
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
             (data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)))])
@@ -84,7 +86,7 @@ def anchored_runs(texts: list[bytes]) -> dict[str, np.ndarray]:
         owner = np.repeat(np.arange(len(texts)), ends - begins)[:len(least)]
         starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= ends[owner])
         if not len(starts):
-            return dict.fromkeys(("anchor", "run", "text", "start", "windows", "at"), none)
+            return dict.fromkeys(("anchor", "run", "text", "start", "windows", "lead"), none)
         chosen, text = least[starts], owner[starts]
         new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])]))
         first, windows = starts[new], np.diff(new, append=len(starts))
@@ -92,7 +94,8 @@ def anchored_runs(texts: list[bytes]) -> dict[str, np.ndarray]:
         last = first + windows + LENGTH - 1
         run = mix((total[last] - total[first]) * back[first] + offset * np.uint64(LENGTH) + windows.astype(np.uint64))
     return {"anchor": anchors[first + offset.astype(np.int64)].view(np.int64), "run": run.view(np.int64),
-            "text": text[new], "start": first - begins[text[new]], "windows": windows, "at": first}
+            "text": text[new], "start": first - begins[text[new]], "windows": windows,
+            "lead": offset.astype(np.int64)}
 
 
 def texts_of(batch: pa.RecordBatch) -> list[bytes]:
@@ -179,9 +182,9 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found(rows: np.ndarray, repeated: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
             "anchor": rows[:, 0], "doc_id": rows[:, 2], "start": rows[:, 3],
-            "stop": rows[:, 3] + rows[:, 4] + LENGTH - 1, "repeated": np.full(len(rows), repeated)})
+            "stop": rows[:, 3] + rows[:, 4] + LENGTH - 1, "lead": rows[:, 5], "repeated": np.full(len(rows), repeated)})
 
-    held, open_ended = np.zeros((0, 5), np.int64), True
+    held, open_ended = np.zeros((0, 6), np.int64), True
     for rows in after_previous(batches):
         same = rows[1:] == rows[:-1]
         rows, equal = rows[1:], same[:, 0] & same[:, 1]
@@ -201,17 +204,18 @@ def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, lists = batch.column("doc_id").to_pylist(), batch.column("runs")
         for i, text in enumerate(texts_of(batch)):
             runs = lists[i].values
-            anchors, starts, stops = (runs.field(k).to_numpy() for k in range(3))
+            anchors, starts, stops, leads = (runs.field(k).to_numpy() for k in range(4))
             # Another text under the same id may end before a run does.
             inside = stops <= len(text)
             starts, stops = starts[inside], stops[inside]
             yield pa.RecordBatch.from_pydict({
                 "anchor": anchors[inside], "doc_id": np.full(len(starts), ids[i]), "start": starts,
+                "lead": leads[inside],
                 "bytes": pa.array([text[a:b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary())})
 
 
-def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that repeat one of the same slice, and the first ones of anchors that go on in another slice."""
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Runs to sort together, and their anchors that may go on in another slice."""
     held, size, open_anchor = [], 0, None
     for batch in batches:
         if not batch.num_rows:
@@ -227,39 +231,109 @@ def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = int(np.searchsorted(names, names[-1]))
             if not cut:
                 cut, open_anchor = len(names), int(names[-1])
-            yield repeats_among(rows.slice(0, cut), [open_anchor])
+            yield rows.slice(0, cut), [open_anchor]
             held = rows.slice(cut).to_batches()
             size = sum(b.column("bytes").nbytes for b in held)
     if held:
         rows = pa.Table.from_batches(held)
-        yield repeats_among(rows, [open_anchor, rows.column("anchor")[-1].as_py()])
+        yield rows, [open_anchor, rows.column("anchor")[-1].as_py()]
+
+
+class SortedWindows:
+    """All windows of some runs, which stand in order of their places, and the first equal one of each."""
+
+    def __init__(self, rows: pa.Table):
+        self.texts = rows.column("bytes").to_pylist()
+        lengths = np.array([len(t) for t in self.texts], np.int64)
+        windows = lengths - LENGTH + 1
+        begins = np.cumsum(lengths) - lengths
+        self.row = np.repeat(np.arange(len(self.texts)), windows)
+        self.inside = np.arange(len(self.row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        self.data, self.at = b"".join(self.texts), begins[self.row] + self.inside
+        same = first_equal(self.data, self.at)
+        self.ids = rows.column("doc_id").to_numpy()[self.row]
+        self.start = rows.column("start").to_numpy()[self.row] + self.inside
+        self.first = same == np.arange(len(same))
+        self.repeated = (self.ids != self.ids[same]) | (self.start != self.start[same])
+
+    def stretches(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last window of each unbroken stretch of chosen windows of a run."""
+        chosen = np.flatnonzero(chosen)
+        new = np.ones(len(chosen) + 1, bool)
+        new[1:-1] = (np.diff(chosen) != 1) | (np.diff(self.row[chosen]) != 0)
+        return chosen[new[:-1]], chosen[new[1:]]
+
+
+def shared_with_ends(rows: pa.Table, open_anchors: list[int], ahead: bool) -> np.ndarray:
+    """Bytes that each run has in common with the first or last run of its anchor, and -1 where that is not open.
+
+    They are counted from the anchor on, or backwards from it.  As the runs are sorted
+    by these bytes, a run in another slice has no more of them in common.
+    """
+    names, shared = rows.column("anchor").to_numpy(), np.full(len(rows), -1)
+    for name in set(open_anchors):
+        a, b = np.searchsorted(names, name), np.searchsorted(names, name, "right")
+        if a == b:
+            continue
+        some = rows.slice(a, b - a)
+        pairs = zip(some.column("bytes").to_pylist(), some.column("lead").to_pylist())
+        sides = [text[lead:] if ahead else text[:lead][::-1] for text, lead in pairs]
+        lengths = np.array([len(side) for side in sides])
+        table = np.frombuffer(b"".join(side.ljust(LENGTH, b"\0") for side in sides), np.uint8).reshape(-1, LENGTH)
+        for end in (0, -1):
+            equal = np.logical_and.accumulate(table == table[end], axis=1).sum(axis=1)
+            shared[a:b] = np.maximum(shared[a:b], np.minimum(equal, np.minimum(lengths, lengths[end])))
+    return shared
+
+
+def settle_windows(ahead: bool):
+    """Windows that repeat one of the same slice, and the parts of runs that may have equals in another slice.
+
+    The runs of an anchor come in order of their text from the anchor on, or of
+    that before it, read backwards.  What is left of a run keeps its bytes.
+    """
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, open_anchors in slices(batches):
+            rows = rows.append_column("shared", pa.array(shared_with_ends(rows, open_anchors, ahead))).sort_by(
+                [("doc_id", "ascending"), ("start", "ascending")])
+            found = SortedWindows(rows)
+            anchors, leads, shared = (rows.column(c).to_numpy() for c in ("anchor", "lead", "shared"))
+            before = leads[found.row] - found.inside
+            left = found.first & ((LENGTH - before if ahead else before) <= shared[found.row])
+            (a, b), (c, d) = found.stretches(found.repeated), found.stretches(left)
+            none = pa.nulls(len(a), pa.int64())
+            yield pa.RecordBatch.from_pydict({
+                "anchor": pa.concat_arrays([none, pa.array(anchors[found.row[c]])]),
+                "doc_id": np.concatenate([found.ids[a], found.ids[c]]),
+                "start": np.concatenate([found.start[a], found.start[c]]),
+                "stop": np.concatenate([found.start[b], found.start[d]]) + LENGTH,
+                "lead": pa.concat_arrays([none, pa.array(before[c])]),
+                "bytes": pa.array([None] * len(a) + [
+                    found.data[i:j + LENGTH] for i, j in zip(found.at[c].tolist(), found.at[d].tolist())], pa.binary())})
+
+    return settle
+
+
+def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that repeat one of the same slice, and the first ones of anchors that go on in another slice."""
+    for rows, open_anchors in slices(batches):
+        yield repeats_among(rows, open_anchors)
 
 
 def repeats_among(rows: pa.Table, open_anchors: list[int]) -> pa.RecordBatch:
     """Spans of repeated windows, without a digest, and first windows of ``open_anchors``, with one."""
-    texts = rows.column("bytes").to_pylist()
-    lengths = np.array([len(t) for t in texts], np.int64)
-    windows = lengths - LENGTH + 1
-    begins = np.cumsum(lengths) - lengths
-    row = np.repeat(np.arange(len(texts)), windows)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    data, at = b"".join(texts), begins[row] + inside
-    same = first_equal(data, at)
-    ids, start = rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row] + inside
-    later = np.flatnonzero((ids != ids[same]) | (start != start[same]))
-    new = np.concatenate([[True], (np.diff(later) != 1) | (np.diff(row[later]) != 0)])[:len(later)]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(later)) - 1 if len(first) else first
-    left = np.flatnonzero((same == np.arange(len(same))) & np.isin(rows.column("anchor").to_numpy(), open_anchors)[row])
+    found = SortedWindows(rows)
+    a, b = found.stretches(found.repeated)
+    left = np.flatnonzero(found.first & np.isin(rows.column("anchor").to_numpy(), open_anchors)[found.row])
     digests = np.frombuffer(b"".join(
-        hashlib.blake2b(data[a:a + LENGTH], digest_size=16).digest() for a in at[left].tolist()), np.int64)
-    none = pa.nulls(len(first), pa.int64())
+        hashlib.blake2b(found.data[i:i + LENGTH], digest_size=16).digest() for i in found.at[left].tolist()), np.int64)
+    none = pa.nulls(len(a), pa.int64())
     return pa.RecordBatch.from_pydict({
         "one": pa.concat_arrays([none, pa.array(digests[::2])]),
         "two": pa.concat_arrays([none, pa.array(digests[1::2])]),
-        "doc_id": np.concatenate([ids[later[first]], ids[left]]),
-        "start": np.concatenate([start[later[first]], start[left]]),
-        "stop": np.concatenate([start[later[last]], start[left]]) + LENGTH})
+        "doc_id": np.concatenate([found.ids[a], found.ids[left]]),
+        "start": np.concatenate([found.start[a], found.start[left]]),
+        "stop": np.concatenate([found.start[b], found.start[left]]) + LENGTH})
 
 
 def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,22 +370,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 runs = anchored_runs(texts)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": runs["anchor"], "run": runs["run"], "doc_id": ids[runs["text"] + first],
-                    "start": runs["start"], "windows": runs["windows"]})
+                    "start": runs["start"], "windows": runs["windows"], "lead": runs["lead"]})
 
-    def in_order(frame: DataFrame, *columns: str) -> DataFrame:
+    def in_order(frame: DataFrame, *columns: str | Column) -> DataFrame:
         return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    runs = docs.mapInArrow(hashes, "anchor long, run long, doc_id long, start long, windows long")
+    runs = docs.mapInArrow(hashes, "anchor long, run long, doc_id long, start long, windows long, lead long")
     runs = stored(in_order(runs, "anchor", "run", "doc_id", "start").mapInArrow(
-        compare_runs, "anchor long, doc_id long, start long, stop long, repeated boolean"), "runs")
+        compare_runs, "anchor long, doc_id long, start long, stop long, lead long, repeated boolean"), "runs")
     different = runs.where("not repeated").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
+        F.collect_list(F.struct("anchor", "start", "stop", "lead")).alias("runs"))
     pieces = docs.join(different.hint("merge"), "doc_id").mapInArrow(
-        cut_runs, "anchor long, doc_id long, start long, bytes binary")
+        cut_runs, "anchor long, doc_id long, start long, lead long, bytes binary")
+    settled = []
+    # Hexadecimal digits, as only strings can be reversed.
+    for name, side in (("after", "substring(bytes, lead + 1)"), ("before", "reverse(hex(substring(bytes, 1, lead)))")):
+        rows = stored(in_order(pieces, "anchor", F.expr(side), "doc_id", "start").mapInArrow(
+            settle_windows(name == "after"),
+            "anchor long, doc_id long, start long, stop long, lead long, bytes binary"), name)
+        settled.append(rows.where("anchor is null").select("doc_id", "start", "stop"))
+        pieces = rows.where("anchor is not null").drop("stop")
     windows = stored(in_order(pieces, "anchor", "doc_id", "start").mapInArrow(
         sort_windows, "one long, two long, doc_id long, start long, stop long"), "windows")
     left = windows.where("one is not null").drop("stop")
@@ -326,6 +408,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     later = compared.where("edge is null").unionByName(borders.drop("before"))
     return (
         runs.where("repeated").select("doc_id", "start", "stop")
+        .unionByName(settled[0]).unionByName(settled[1])
         .unionByName(windows.where("one is null").select("doc_id", "start", "stop"))
         .unionByName(later.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))))
 

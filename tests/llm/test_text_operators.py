@@ -188,3 +188,37 @@ def test_a_crowded_anchor_is_sorted_in_slices(monkeypatch):
     # A window is left over once from each slice at most.
     left = [runs[r["doc_id"]][r["start"]:r["stop"]] for r in found if r["one"] is not None]
     assert max(map(left.count, left)) == len(sizes)
+
+
+def test_windows_at_the_edges_of_a_common_passage_are_settled_in_their_slice(monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE", 3000)
+    # Before, after or around the anchor the texts differ; some are the same again.
+    anchor, chance = words(0, 6)[:32].encode(), random.Random(8)
+    sides = [(words(chance.randrange(40), 12)[:68], words(chance.randrange(40) + 99, 12)[:68]) for _ in range(100)]
+    sides += [(words(i + 200, 12)[:68], words(1, 12)[:68]) for i in range(200)]
+    sides += [(words(1, 12)[:68], words(i + 500, 12)[:68]) for i in range(200)]
+    chance.shuffle(sides)
+    texts = [a.encode() + anchor + b.encode() for a, b in sides]
+    runs = [{"anchor": 7, "doc_id": i, "start": 0, "lead": 68, "bytes": text} for i, text in enumerate(texts)]
+    seen, wanted = {}, set()
+    for i, text in enumerate(texts):
+        for k in range(69):
+            if seen.setdefault(text[k:k + 100], (i, k)) != (i, k):
+                wanted.add((i, k))
+
+    found = set()
+    for ahead in (True, False):
+        runs.sort(key=lambda r: r["bytes"][r["lead"]:] if ahead else r["bytes"][:r["lead"]][::-1])
+        batches = [pa.RecordBatch.from_pylist(runs[i:i + 10]) for i in range(0, len(runs), 10)]
+        rows = [r for b in repeats.settle_windows(ahead)(iter(batches)) for r in b.to_pylist()]
+        found |= {(r["doc_id"], k) for r in rows if r["anchor"] is None for k in range(r["start"], r["stop"] - 99)}
+        runs = [r for r in rows if r["anchor"] is not None]
+        assert all(texts[r["doc_id"]][r["start"]:r["stop"]] == r["bytes"] for r in runs)
+    left = {}
+    for r in sorted(runs, key=lambda r: (r["doc_id"], r["start"])):
+        for k in range(r["start"], r["stop"] - 99):
+            if left.setdefault(texts[r["doc_id"]][k:k + 100], (r["doc_id"], k)) != (r["doc_id"], k):
+                found.add((r["doc_id"], k))
+    assert found == wanted
+    # Of 34,500 windows, nearly all different, no more are left than the first and last runs of the 25 slices have.
+    assert sum(len(r["bytes"]) - 99 for r in runs) <= 25 * 2 * 69
