@@ -89,10 +89,12 @@ def page_title(page: str) -> str | None:
 
 def page_links(page: str) -> Iterator[str]:
     """Targets of the links of a page, in one pass from tag to tag."""
-    at, page = 0, page + ">"  # a tag that is cut off ends with the page
+    at, end, page = 0, -1, page + ">"  # a tag that is cut off ends with the page
     unclosed = set()  # quotation marks that don't occur again
     while tag := ANCHOR.search(page, at):
-        at, end = tag.end(), page.find(">", tag.end())
+        at = tag.end()
+        if end < at:  # else tags that never end would each search the rest of the page
+            end = page.find(">", at)
         while href := HREF.search(page, at, end):
             at = href.end()
             mark = page[at]
